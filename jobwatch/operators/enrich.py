@@ -21,6 +21,15 @@ from jobwatch.functions import (
     seconds_between,
     status_label,
 )
+from jobwatch.functions.sqltext import (
+    duration_sql,
+    elapsed_text_sql,
+    exec_date_sql,
+    failed_command_sql,
+    recorded_text_sql,
+    run_start_sql,
+    running_command_sql,
+)
 
 
 def with_run_start(history: DataFrame) -> DataFrame:
@@ -104,3 +113,33 @@ def summarize_failed_commands(steps: DataFrame) -> DataFrame:
         "step_id",
         failed_command_summary("subsystem", "command").alias("command_summary"),
     )
+
+
+# Reference SQL of each enrichment over the stored tables.
+WITH_RUN_START_SQL = f"SELECT *, {run_start_sql('run_date', 'run_time')} AS run_start FROM job_history"
+WITH_DURATION_SECONDS_SQL = (
+    f"SELECT *, {duration_sql('run_duration')} AS duration_seconds FROM job_history"
+)
+WITH_ELAPSED_TEXT_SQL = f"""
+SELECT instance_id, seconds, {elapsed_text_sql('seconds')} AS elapsed_text
+FROM (SELECT instance_id, {duration_sql('run_duration')} AS seconds FROM job_history)
+"""
+WITH_RECORDED_ELAPSED_SQL = f"""
+SELECT instance_id, CAST(run_duration AS BIGINT) AS recorded_seconds,
+       {recorded_text_sql('run_duration')} AS recorded_text
+FROM job_history
+"""
+LABEL_HISTORY_SQL = f"""
+SELECT *, CASE run_status WHEN 0 THEN 'Failed' WHEN 1 THEN 'Succeeded' WHEN 2 THEN 'Retry'
+                          WHEN 3 THEN 'Canceled' WHEN 4 THEN 'In progress' END AS run_status_label,
+       {exec_date_sql('run_date', 'run_time')} AS exec_date
+FROM job_history
+"""
+SUMMARIZE_RUNNING_COMMANDS_SQL = (
+    f"SELECT job_id, step_id, {running_command_sql('subsystem', 'command')} AS command_summary "
+    "FROM job_steps"
+)
+SUMMARIZE_FAILED_COMMANDS_SQL = (
+    f"SELECT job_id, step_id, {failed_command_sql('subsystem', 'command')} AS command_summary "
+    "FROM job_steps"
+)

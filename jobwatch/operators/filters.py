@@ -15,6 +15,7 @@ from jobwatch.functions import (
     request_message,
     retired_name,
 )
+from jobwatch.functions.sqltext import description_sql
 
 IDLE = 4
 
@@ -69,3 +70,31 @@ def exclude_job_names(jobs: DataFrame) -> DataFrame:
     A NULL name is dropped as well.
     """
     return jobs.where(~retired_name("name"))
+
+
+# Reference SQL of each filter over the stored tables.
+ACTIVE_JOBS_SQL = "SELECT * FROM live_state WHERE state IS NOT NULL AND state <> 4"
+IDLE_JOBS_SQL = "SELECT * FROM live_state WHERE state = 4"
+OPEN_RUNS_SQL = (
+    "SELECT * FROM job_activity WHERE run_requested_date IS NOT NULL AND stop_execution_date IS NULL"
+)
+JOB_OUTCOMES_SQL = "SELECT * FROM job_history WHERE step_id = 0"
+STEP_FAILURES_SQL = "SELECT * FROM job_history WHERE step_id > 0 AND run_status = 0"
+CLEAN_DESCRIPTIONS_SQL = f"""
+SELECT job_id, name, {description_sql('description')} AS description, enabled, category_name,
+       owner_login, date_created, date_modified
+FROM jobs
+"""
+NORMALIZE_STEPS_SQL = """
+SELECT job_id, step_id, step_name, coalesce(lower(subsystem), '') AS subsystem,
+       coalesce(lower(database_name), '') AS database_name, command, on_success_action,
+       on_success_step_id, on_fail_action, on_fail_step_id, retry_attempts, retry_interval,
+       output_file_name
+FROM job_steps
+"""
+WITH_REQUEST_MESSAGE_SQL = (
+    "SELECT *, '[requestSourceID]: ' || request_source_id AS message FROM live_state"
+)
+EXCLUDE_JOB_NAMES_SQL = (
+    "SELECT * FROM jobs WHERE NOT (lower(name) LIKE 'zz_%' OR lower(name) LIKE 'zzz_%')"
+)

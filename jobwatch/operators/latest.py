@@ -67,3 +67,37 @@ def last_failed_steps(history: DataFrame) -> DataFrame:
 def still_failing_steps(history: DataFrame) -> DataFrame:
     """Latest log row of every job step (step 0 included), kept if it failed."""
     return latest_row(history, ["job_id", "step_id"]).where(F.col("run_status") == 0)
+
+
+# Reference SQL of each reduction, written as aggregate-then-join-back.
+LATEST_SESSION_SQL = (
+    "SELECT * FROM agent_sessions WHERE agent_start_date = (SELECT max(agent_start_date) FROM agent_sessions)"
+)
+LATEST_OUTCOME_IDS_SQL = (
+    "SELECT job_id, max(instance_id) AS instance_id FROM job_history WHERE step_id = 0 GROUP BY job_id"
+)
+LATEST_FAILED_STEP_IDS_SQL = (
+    "SELECT job_id, max(instance_id) AS instance_id FROM job_history "
+    "WHERE step_id > 0 AND run_status = 0 GROUP BY job_id"
+)
+LAST_FAILED_RUNS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM job_history)
+SELECT h.* FROM log h
+JOIN (SELECT job_id, max(instance_id) AS iid FROM log WHERE step_id = 0 GROUP BY job_id) m
+  ON h.instance_id = m.iid
+WHERE h.run_status = 0
+"""
+LAST_FAILED_STEPS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM job_history)
+SELECT h.* FROM log h
+JOIN (SELECT job_id, max(instance_id) AS iid FROM log WHERE step_id > 0 AND run_status = 0
+      GROUP BY job_id) m
+  ON h.instance_id = m.iid
+"""
+STILL_FAILING_STEPS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM job_history)
+SELECT h.* FROM log h
+JOIN (SELECT job_id, step_id, max(instance_id) AS iid FROM log GROUP BY job_id, step_id) m
+  ON h.instance_id = m.iid
+WHERE h.run_status = 0
+"""

@@ -22,7 +22,7 @@ from jobwatch.operators.filters import exclude_job_names
 from jobwatch.operators.joins import with_job_and_step
 from jobwatch.operators.latest import still_failing_steps
 from jobwatch.operators.ranking import rank_failures
-from jobwatch.plans.sqltext import exec_date_sql, run_start_sql
+from jobwatch.functions.sqltext import exec_date_sql, run_start_sql
 from jobwatch.sources.tables import JobTables
 
 AUDIT_COLUMNS = [

@@ -213,3 +213,35 @@ def load_summary(tables: JobTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# The landed live state named and typed, job ids lower-cased, in plain SQL.
+LOAD_LIVE_STATE_SQL = """
+SELECT lower(job_id) AS job_id, last_run_date, last_run_time, next_run_date, next_run_time,
+       next_run_schedule_id, requested_to_run, request_source, request_source_id, running,
+       current_step, current_retry_attempt, state
+FROM live_state
+"""
+
+# Rows loaded and quarantined per table, in plain SQL.
+LOAD_JOB_TABLES_SQL = """
+SELECT 'jobs' AS table_name, CAST(count(*) FILTER (WHERE job_id IS NOT NULL) AS BIGINT) AS rows_loaded,
+       CAST(count(*) FILTER (WHERE job_id IS NULL) AS BIGINT) AS rows_quarantined FROM jobs
+UNION ALL
+SELECT 'job_steps', CAST(count(*) FILTER (WHERE job_id IS NOT NULL AND step_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE job_id IS NULL OR step_id IS NULL) AS BIGINT) FROM job_steps
+UNION ALL
+SELECT 'job_history',
+       CAST(count(DISTINCT instance_id) FILTER (WHERE job_id IS NOT NULL AND step_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE instance_id IS NULL OR job_id IS NULL OR step_id IS NULL) AS BIGINT)
+FROM job_history
+UNION ALL
+SELECT 'job_activity', CAST(count(*) FILTER (WHERE session_id IS NOT NULL AND job_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE session_id IS NULL OR job_id IS NULL) AS BIGINT) FROM job_activity
+UNION ALL
+SELECT 'agent_sessions', CAST(count(*) FILTER (WHERE session_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE session_id IS NULL) AS BIGINT) FROM agent_sessions
+UNION ALL
+SELECT 'live_state', CAST(count(*) FILTER (WHERE job_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE job_id IS NULL) AS BIGINT) FROM live_state
+"""

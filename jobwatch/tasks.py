@@ -18,11 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import enrich, filters, joins, latest, ranking
+from jobwatch.plans import catalog, health, risk, runs, stats
 from jobwatch.plans.attention import jobs_needing_attention as _attention
 from jobwatch.plans.attention import one_reading
 from jobwatch.plans.audit import failed_step_audit as _audit
 from jobwatch.plans.executing import executing_jobs as _executing
 from jobwatch.plans.failed import failed_jobs as _failed
+from jobwatch.session import new_output_dir
+from jobwatch.sources import publish
+from jobwatch.streaming import captures, landing, refresh
 from jobwatch.sources.tables import (
     JobTables,
     load_job_tables as _load_job_tables,
@@ -305,3 +309,197 @@ def tagged_union(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) ->
     """Executing and failed reports tagged and merged."""
     t = one_reading(tables(spark, path))
     return ranking.tagged_union(_executing(t, as_of), _failed(t))
+
+
+# SQL surface ----------------------------------------------------------------
+
+
+def register_report_views(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
+    """Registers the executing and failed reports as SQL views; returns their row counts."""
+    names = catalog.register_report_views(spark, tables(spark, path), as_of)
+    return catalog.row_counts(spark, {n: n for n in names})
+
+
+def register_report_table_functions(
+    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT
+) -> DataFrame:
+    """Registers the attention and live-state table functions; returns their row counts."""
+    names = catalog.register_report_table_functions(spark, tables(spark, path), as_of)
+    return catalog.row_counts(spark, {n: f"{n}()" for n in names})
+
+
+# Publishing and streams -----------------------------------------------------
+
+
+def captures_source(path: str) -> str:
+    """File pattern of the landed live-state captures under ``path``.
+
+    A stream needs a folder or a pattern; the one-character class makes the
+    table's own file or folder a pattern that matches exactly it.
+    """
+    return f"{path.rstrip('/')}/state_snapshots.parque[t]"
+
+
+def publish_attention_snapshot(
+    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT, target: str | None = None
+) -> DataFrame:
+    """Publishes the attention report for ``as_of`` to ``target``; returns the rows written."""
+    target = target or new_output_dir(spark, "attention")
+    report = _attention(tables(spark, path), as_of)
+    return publish.publish_snapshot(report, target, as_of)
+
+
+def refresh_attention_stream(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Runs the refresh stream over the landed captures until caught up; returns the published rows."""
+    target = target or new_output_dir(spark, "attention-live")
+    checkpoint = checkpoint or f"{target}/_checkpoint"
+    query = refresh.refresh_attention(
+        spark, captures_source(path), lambda: tables(spark, path), target, checkpoint
+    )
+    query.awaitTermination()
+    return publish.read_published(spark, target)
+
+
+def land_state_snapshots(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Lands the captures into a day-partitioned table; returns its rows."""
+    target = target or new_output_dir(spark, "captures")
+    checkpoint = checkpoint or f"{target}_checkpoint"
+    landing.land_state_snapshots(spark, captures_source(path), target, checkpoint).awaitTermination()
+    return landing.read_landed(spark, target).drop(landing.DAY)
+
+
+def snapshot_state_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Each capture at which a job's state changed, from the landed captures."""
+    return captures.snapshot_state_changes(land_state_snapshots(spark, path))
+
+
+def executing_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Active, executing and idle job counts per capture, from the landed captures."""
+    return captures.executing_timeline(land_state_snapshots(spark, path))
+
+
+def attention_changes_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Jobs entering or leaving the attention report between captures."""
+    return captures.attention_changes(land_state_snapshots(spark, path), tables(spark, path))
+
+
+# Runs and statistics --------------------------------------------------------
+
+
+def history_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Runs rebuilt from the log."""
+    return runs.history_runs(tables(spark, path).history)
+
+
+def run_durations(spark: SparkSession, path: str) -> DataFrame:
+    """Completed runs with decoded start, duration and end."""
+    return runs.run_durations(tables(spark, path).history)
+
+
+def concurrency_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Runs in progress per clock hour."""
+    return runs.concurrency_profile(tables(spark, path).history)
+
+
+def current_failure_streaks(spark: SparkSession, path: str) -> DataFrame:
+    """Consecutive failed latest runs per failing job."""
+    return runs.current_failure_streaks(tables(spark, path).history)
+
+
+def failures_hidden_by_restart(spark: SparkSession, path: str) -> DataFrame:
+    """Failed latest runs from before the newest scheduler start."""
+    t = tables(spark, path)
+    return runs.failures_hidden_by_restart(t.history, t.jobs, t.sessions)
+
+
+def long_running_now(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
+    """Running jobs already longer than any past successful run."""
+    t = tables(spark, path)
+    return runs.long_running_now(_executing(t, as_of), t.history)
+
+
+def expected_finish_of_running_jobs(
+    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT
+) -> DataFrame:
+    """Expected finish of each running job from its median successful run."""
+    t = tables(spark, path)
+    return runs.expected_finish_of_running_jobs(_executing(t, as_of), t.history, as_of)
+
+
+def step_duration_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Successful step durations per job step."""
+    return stats.step_duration_stats(tables(spark, path).history)
+
+
+def job_failure_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Runs, failures and failure rate per job."""
+    t = tables(spark, path)
+    return stats.job_failure_rates(t.history, t.jobs)
+
+
+def daily_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Completed runs per start day and status."""
+    return stats.daily_outcome_summary(tables(spark, path).history)
+
+
+def retry_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Steps that needed retries and how they ended."""
+    return stats.retry_summary(tables(spark, path).history)
+
+
+def step_duration_quantiles_approx(spark: SparkSession, path: str) -> DataFrame:
+    """Sketched median and 95th percentile of successful step durations."""
+    return stats.step_duration_quantiles_approx(tables(spark, path).history)
+
+
+def distinct_failing_jobs_approx(spark: SparkSession, path: str) -> DataFrame:
+    """Sketched distinct failing jobs per day."""
+    return stats.distinct_failing_jobs_approx(tables(spark, path).history)
+
+
+def top_failing_steps(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
+    """The k steps with the most failed attempts."""
+    return stats.top_failing_steps(tables(spark, path).history, k)
+
+
+# Consistency checks and estimates ---------------------------------------------
+
+
+def stale_open_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Runs a restart left open in older sessions."""
+    t = tables(spark, path)
+    return health.stale_open_runs(t.activity, t.sessions, t.jobs)
+
+
+def state_activity_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    """Live states that contradict the newest session's activity."""
+    t = tables(spark, path)
+    return health.state_activity_mismatches(t.live_state, t.activity, t.sessions)
+
+
+def validate_history(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Checks the run log, writing its quarantine and clean copy; returns the check counts."""
+    t = tables(spark, path)
+    out_dir = out_dir or new_output_dir(spark, "validated-history")
+    return health.validate_history(t.history, t.jobs, t.steps, out_dir)
+
+
+def step_flow_reachability(spark: SparkSession, path: str) -> DataFrame:
+    """Steps reachable from step 1 and their distance."""
+    return health.step_flow_reachability(tables(spark, path).steps)
+
+
+def next_run_failure_risk(spark: SparkSession, path: str) -> DataFrame:
+    """Learned chance that each job's next run fails."""
+    t = tables(spark, path)
+    return risk.next_run_failure_risk(t.history, t.jobs)
+
+
+def run_duration_forecast(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
+    """Forecast total duration of each running job, with overrun flags."""
+    t = tables(spark, path)
+    return risk.run_duration_forecast(t.history, t.activity, t.sessions, t.live_state, as_of)
