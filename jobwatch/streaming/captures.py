@@ -2,15 +2,16 @@
 
 The captures are landed by :mod:`jobwatch.streaming.landing` (a stream,
 de-duplicated and idempotent) and analysed here as a table, so late
-captures fall into place by ``captured_at`` rather than by arrival. Windows
-are partitioned per job and ordered by capture time; a job contributes one
-row per capture, so every window partition is bounded by the number of
-captures, however skewed the run log is.
+captures fall into place by ``captured_at`` rather than by arrival. Each
+capture of a job is compared with the job's previous capture through
+:func:`jobwatch.operators.sequence.with_previous`, which works per (job,
+capture day), so a job captured far more often than others still spreads
+over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.functions import job_key
@@ -22,6 +23,7 @@ from jobwatch.operators.joins import (
     keyed,
     with_step_definition,
 )
+from jobwatch.operators.sequence import with_previous
 from jobwatch.sources.tables import JobTables
 from jobwatch.streaming.landing import normalize_captures
 
@@ -33,13 +35,8 @@ def snapshot_state_changes(captures: DataFrame) -> DataFrame:
     A job's first capture is not a change.
     """
     rows = normalize_captures(captures).select("job_id", "captured_at", "state")
-    w = Window.partitionBy("job_id").orderBy("captured_at")
-    rows = rows.select(
-        "job_id",
-        "captured_at",
-        F.lag("captured_at").over(w).alias("previous_captured_at"),
-        F.lag("state").over(w).alias("previous_state"),
-        "state",
+    rows = with_previous(rows, "job_id", "captured_at", ["state"], F.to_date("captured_at")).select(
+        "job_id", "captured_at", "previous_captured_at", "previous_state", "state"
     )
     return rows.where(
         F.col("previous_captured_at").isNotNull() & ~F.col("state").eqNullSafe(F.col("previous_state"))
@@ -110,14 +107,7 @@ def attention_changes(captures: DataFrame, t: JobTables) -> DataFrame:
     or ``changed`` (executing to failed or back).
     """
     member = attention_membership(captures, t)
-    w = Window.partitionBy("job_id").orderBy("captured_at")
-    rows = member.select(
-        "job_id",
-        "captured_at",
-        F.lag("captured_at").over(w).alias("previous_captured_at"),
-        F.lag("status").over(w).alias("previous_status"),
-        "status",
-    ).where(F.col("previous_captured_at").isNotNull() & ~F.col("status").eqNullSafe(F.col("previous_status")))
+    rows = with_previous(member, "job_id", "captured_at", ["status"], F.to_date("captured_at")).where(F.col("previous_captured_at").isNotNull() & ~F.col("status").eqNullSafe(F.col("previous_status")))
     change = (
         F.when(F.col("previous_status").isNull(), F.lit("entered"))
         .when(F.col("status").isNull(), F.lit("left"))
