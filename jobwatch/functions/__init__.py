@@ -21,6 +21,7 @@ from jobwatch.functions.text import (
     failed_command_summary,
     job_key,
     lower_or_empty,
+    message_pattern,
     name_key,
     request_message,
     retired_name,
@@ -40,6 +41,7 @@ __all__ = [
     "idiv",
     "job_key",
     "lower_or_empty",
+    "message_pattern",
     "name_key",
     "recorded_text",
     "request_message",

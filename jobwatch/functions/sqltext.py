@@ -98,3 +98,13 @@ def exec_date_sql(d: str, t: str) -> str:
         f"substr({ds}, 5, 2) || '/' || substr({ds}, 7, 2) || '/' || substr({ds}, 1, 4) || ' ' || "
         f"substr({ts}, 1, 2) || ':' || substr({ts}, 3, 2) || ':' || substr({ts}, 5, 2)"
     )
+
+
+def message_pattern_sql(m: str) -> str:
+    """The failure message pattern: the same rules, as nested regexp_replace calls."""
+    from jobwatch.functions.text import MESSAGE_PATTERN_RULES
+
+    out = m
+    for pattern, replacement in MESSAGE_PATTERN_RULES:
+        out = f"regexp_replace({out}, '{pattern}', '{replacement}', 'g')"
+    return f"trim({out})"

@@ -114,3 +114,31 @@ def retired_name(name: Column | str) -> Column:
     """
     n = F.lower(_col(name))
     return n.like("zz_%") | n.like("zzz_%")
+
+
+# Rules that reduce a step's failure message to its recurring pattern, applied
+# in order as (regular expression, replacement). They drop the run-specific
+# prefix naming the account, the start/finish/elapsed clock readings and the
+# row counts, then stand '#' for every hexadecimal and decimal number, and
+# finally fold runs of white space into one space.
+MESSAGE_PATTERN_RULES = [
+    (r"^Executed as user: [^.]*\.", ""),
+    (r"Started: +[0-9:]+ +Finished: +[0-9:]+ +Elapsed: +[0-9.]+ seconds\.", ""),
+    (r"\([0-9]+ rows? affected\)\.?", ""),
+    (r"0x[0-9A-Fa-f]+", "#"),
+    (r"[0-9]+", "#"),
+    (r"\s+", " "),
+]
+
+
+def message_pattern(message: Column | str) -> Column:
+    """The failure message with account, clock readings, counts and numbers blanked.
+
+    Two failures of the same kind (the same deadlock, the same truncated
+    column, the same expired login) give the same pattern even when their
+    times, row counts and codes differ. NULL stays NULL.
+    """
+    m = _col(message)
+    for pattern, replacement in MESSAGE_PATTERN_RULES:
+        m = F.regexp_replace(m, pattern, replacement)
+    return F.trim(m)

@@ -12,11 +12,13 @@ a few kilobytes regardless of group size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.functions import duration_seconds, job_key, run_start
-from jobwatch.functions.sqltext import duration_sql, run_start_sql
+from jobwatch.functions import duration_seconds, job_key, message_pattern, run_start
+from jobwatch.functions.sqltext import REPORT_MOMENT_SQL, duration_sql, message_pattern_sql, run_start_sql
 from jobwatch.operators.joins import KEY, keyed
 from jobwatch.plans.runs import distinct_outcomes
 
@@ -150,6 +152,121 @@ def top_failing_steps(history: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+
+def step_failure_messages(history: DataFrame) -> DataFrame:
+    """Failed step attempts grouped by job step and message pattern.
+
+    Each attempt (one ``instance_id``) counts once per pattern, however
+    often its row is repeated. ``jobs_with_pattern`` says in how many jobs
+    the same pattern occurs, so errors that recur across jobs stand out.
+    Both groupings aggregate map-side first, so a pattern that fills a third
+    of the log still sends one partial row per task to the shuffle.
+    """
+    attempts = (
+        history.where((F.col("step_id") > 0) & (F.col("run_status") == 0))
+        .select("instance_id", "job_id", "step_id", "message", message_pattern("message").alias("message_pattern"))
+        .groupBy("instance_id", "job_id", "step_id", "message_pattern")
+        .agg(F.min("message").alias("message"))
+    )
+    per_step = attempts.groupBy("job_id", "step_id", "message_pattern").agg(
+        F.count(F.lit(1)).cast("long").alias("failures"),
+        F.min("instance_id").alias("first_instance_id"),
+        F.max("instance_id").alias("last_instance_id"),
+        F.min("message").alias("sample_message"),
+    )
+    spread = per_step.groupBy(F.col("message_pattern").alias("_p")).agg(
+        F.count_distinct("job_id").cast("long").alias("jobs_with_pattern")
+    )
+    return per_step.join(spread, F.col("message_pattern").eqNullSafe(F.col("_p"))).select(
+        "job_id",
+        "step_id",
+        "message_pattern",
+        "failures",
+        "jobs_with_pattern",
+        "first_instance_id",
+        "last_instance_id",
+        "sample_message",
+    )
+
+
+# Length of each of the two compared periods, in days.
+DRIFT_PERIOD_DAYS = 7
+# Successful runs each period needs before a job can be flagged as slowing.
+DRIFT_MIN_RUNS = 3
+# Ratio of mean durations (latest period over the one before) that flags a job.
+DRIFT_SLOWING_RATIO = 1.5
+
+
+def _packed_day(moment: dt.datetime) -> int:
+    return moment.year * 10000 + moment.month * 100 + moment.day
+
+
+def _moment(moment: dt.datetime) -> Column:
+    return F.lit(moment).cast("timestamp_ntz")
+
+
+def run_duration_drift(
+    history: DataFrame,
+    jobs: DataFrame,
+    as_of: str,
+    days: int = DRIFT_PERIOD_DAYS,
+    min_runs: int = DRIFT_MIN_RUNS,
+    ratio: float = DRIFT_SLOWING_RATIO,
+) -> DataFrame:
+    """Per job, successful run durations of the latest period against the one before.
+
+    The latest period is the ``days`` before ``as_of``, the previous one the
+    ``days`` before that; a run belongs to the period holding its start. A
+    job is ``slowing`` when both periods have at least ``min_runs`` runs and
+    the latest mean is at least ``ratio`` times the previous one. The packed
+    start day is bounded first, so the Parquet scan skips row groups outside
+    the two periods before any timestamp is decoded.
+    """
+    end = dt.datetime.fromisoformat(as_of)
+    middle = end - dt.timedelta(days=days)
+    begin = middle - dt.timedelta(days=days)
+    outcomes = distinct_outcomes(
+        history.where(
+            (F.col("step_id") == 0)
+            & (F.col("run_status") == 1)
+            & (F.col("run_date") >= _packed_day(begin))
+            & (F.col("run_date") <= _packed_day(end))
+        )
+    )
+    start = run_start("run_date", "run_time")
+    rows = outcomes.select(
+        "job_id",
+        duration_seconds("run_duration").alias("secs"),
+        F.when((start >= _moment(middle)) & (start < _moment(end)), F.lit(True))
+        .when((start >= _moment(begin)) & (start < _moment(middle)), F.lit(False))
+        .alias("recent"),
+    ).where(F.col("recent").isNotNull())
+    per_job = rows.groupBy("job_id").agg(
+        F.count(F.when(F.col("recent"), F.lit(1))).cast("long").alias("recent_runs"),
+        F.avg(F.when(F.col("recent"), F.col("secs"))).alias("recent_mean_seconds"),
+        F.count(F.when(~F.col("recent"), F.lit(1))).cast("long").alias("previous_runs"),
+        F.avg(F.when(~F.col("recent"), F.col("secs"))).alias("previous_mean_seconds"),
+    )
+    change = F.when(
+        F.col("previous_mean_seconds") > 0, F.col("recent_mean_seconds") / F.col("previous_mean_seconds")
+    )
+    names = keyed(jobs).select(F.col(KEY).alias("_n_key"), F.col("name").alias("job_name"))
+    return per_job.join(names, job_key("job_id") == F.col("_n_key"), "left").select(
+        "job_id",
+        "job_name",
+        "recent_runs",
+        "recent_mean_seconds",
+        "previous_runs",
+        "previous_mean_seconds",
+        change.alias("mean_change_ratio"),
+        (
+            (F.col("recent_runs") >= min_runs)
+            & (F.col("previous_runs") >= min_runs)
+            & F.coalesce(change >= ratio, F.lit(False))
+        ).alias("slowing"),
+    )
+
+
 # How long each job step takes when it succeeds.
 STEP_DURATION_STATS_SQL = f"""
 WITH s AS (SELECT DISTINCT instance_id, job_id, step_id, {duration_sql('run_duration')} AS d
@@ -206,3 +323,47 @@ SELECT CAST(row_number() OVER (ORDER BY failures DESC, job_id, step_id) AS INTEG
        job_id, step_id, failures, last_failed_instance_id
 FROM c ORDER BY rank LIMIT 20
 """
+
+# Failed step attempts per job step and message pattern, with the pattern's spread over jobs.
+STEP_FAILURE_MESSAGES_SQL = f"""
+WITH a AS (SELECT instance_id, job_id, step_id, {message_pattern_sql('message')} AS message_pattern,
+                  min(message) AS message
+           FROM job_history WHERE step_id > 0 AND run_status = 0 GROUP BY 1, 2, 3, 4),
+p AS (SELECT job_id, step_id, message_pattern, CAST(count(*) AS BIGINT) AS failures,
+             min(instance_id) AS first_instance_id, max(instance_id) AS last_instance_id,
+             min(message) AS sample_message
+      FROM a GROUP BY 1, 2, 3)
+SELECT job_id, step_id, message_pattern, failures,
+       CAST((SELECT count(DISTINCT q.job_id) FROM p q
+             WHERE q.message_pattern IS NOT DISTINCT FROM p.message_pattern) AS BIGINT)
+           AS jobs_with_pattern,
+       first_instance_id, last_instance_id, sample_message
+FROM p
+"""
+
+# Successful run durations per job over the 7 days before the report moment and the 7 before those.
+RUN_DURATION_DRIFT_SQL = f"""
+WITH o AS (SELECT DISTINCT instance_id, job_id, run_status, run_date, run_time, run_duration
+           FROM job_history WHERE step_id = 0 AND run_status = 1),
+r AS (SELECT job_id, {duration_sql('run_duration')} AS secs,
+             {run_start_sql('run_date', 'run_time')} AS st FROM o),
+k AS (SELECT job_id, secs,
+             CASE WHEN st >= {REPORT_MOMENT_SQL} - INTERVAL 7 DAY AND st < {REPORT_MOMENT_SQL} THEN 1
+                  WHEN st >= {REPORT_MOMENT_SQL} - INTERVAL 14 DAY
+                       AND st < {REPORT_MOMENT_SQL} - INTERVAL 7 DAY THEN 0 END AS recent
+      FROM r),
+j AS (SELECT job_id,
+             CAST(count(*) FILTER (WHERE recent = 1) AS BIGINT) AS recent_runs,
+             avg(secs) FILTER (WHERE recent = 1) AS recent_mean_seconds,
+             CAST(count(*) FILTER (WHERE recent = 0) AS BIGINT) AS previous_runs,
+             avg(secs) FILTER (WHERE recent = 0) AS previous_mean_seconds
+      FROM k WHERE recent IS NOT NULL GROUP BY job_id)
+SELECT j.job_id, b.name AS job_name, recent_runs, recent_mean_seconds, previous_runs,
+       previous_mean_seconds,
+       CASE WHEN previous_mean_seconds > 0 THEN recent_mean_seconds / previous_mean_seconds END
+           AS mean_change_ratio,
+       recent_runs >= 3 AND previous_runs >= 3
+           AND coalesce(recent_mean_seconds / nullif(previous_mean_seconds, 0) >= 1.5, false)
+           AS slowing
+FROM j LEFT JOIN jobs b ON lower(b.job_id) = lower(j.job_id)
+"""

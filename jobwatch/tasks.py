@@ -466,6 +466,17 @@ def top_failing_steps(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
     return stats.top_failing_steps(tables(spark, path).history, k)
 
 
+def step_failure_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Failed step attempts per job step and message pattern."""
+    return stats.step_failure_messages(tables(spark, path).history)
+
+
+def run_duration_drift(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
+    """Successful run durations per job, latest week against the week before."""
+    t = tables(spark, path)
+    return stats.run_duration_drift(t.history, t.jobs, as_of)
+
+
 # Consistency checks and estimates ---------------------------------------------
 
 
