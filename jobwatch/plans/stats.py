@@ -189,6 +189,72 @@ def step_failure_messages(history: DataFrame) -> DataFrame:
     )
 
 
+
+def retry_effectiveness(history: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per job step: how its finished attempts used retries, against its retry settings.
+
+    A finished attempt is a step row that succeeded or failed (retry rows
+    and cancellations are left out); each ``instance_id`` counts once. An
+    attempt *exhausted* its retries when it failed after as many retries as
+    the step allows (and it allows some). The attempts are first reduced to
+    one row per (job, step, status, retries), a handful per step, before the
+    step settings are joined, so the join never sees the log itself. Steps
+    whose definition is gone keep NULL settings; a step defined twice gets
+    a row per definition.
+    """
+    finished = _distinct_steps(history, "run_status", "retries_attempted").where(
+        F.col("run_status").isin(0, 1)
+    )
+    counted = finished.groupBy("job_id", "step_id", "run_status", "retries_attempted").agg(
+        F.count(F.lit(1)).cast("long").alias("_n")
+    )
+    settings = keyed(steps).select(
+        F.col(KEY).alias("_s_key"),
+        F.col("step_id").alias("_s_step"),
+        "step_name",
+        "retry_attempts",
+        "retry_interval",
+    )
+    joined = counted.join(
+        settings,
+        (job_key("job_id") == F.col("_s_key")) & (F.col("step_id") == F.col("_s_step")),
+        "left",
+    )
+    n = F.col("_n")
+    ok = F.col("run_status") == 1
+    failed = F.col("run_status") == 0
+    retried = F.col("retries_attempted") > 0
+    exhausted = failed & (F.col("retry_attempts") > 0) & (F.col("retries_attempted") >= F.col("retry_attempts"))
+    per_step = joined.groupBy("job_id", "step_id", "step_name", "retry_attempts", "retry_interval").agg(
+        F.sum(n).cast("long").alias("finished_attempts"),
+        F.sum(F.when(retried, n).otherwise(0)).cast("long").alias("retried_attempts"),
+        F.sum(F.when(ok & retried, n).otherwise(0)).cast("long").alias("succeeded_after_retry"),
+        F.sum(F.when(failed & retried, n).otherwise(0)).cast("long").alias("failed_after_retry"),
+        F.sum(F.when(exhausted, n).otherwise(0)).cast("long").alias("exhausted_retries"),
+        F.sum(F.when(failed & ~retried, n).otherwise(0)).cast("long").alias("failed_without_retry"),
+        F.sum(F.when(ok & retried, n * F.col("retries_attempted"))).alias("_retries_to_succeed"),
+    )
+    return per_step.select(
+        "job_id",
+        "step_id",
+        "step_name",
+        "retry_attempts",
+        "retry_interval",
+        "finished_attempts",
+        "retried_attempts",
+        "succeeded_after_retry",
+        "failed_after_retry",
+        "exhausted_retries",
+        "failed_without_retry",
+        F.when(
+            F.col("retried_attempts") > 0, F.col("succeeded_after_retry") / F.col("retried_attempts")
+        ).alias("retry_success_rate"),
+        F.when(
+            F.col("succeeded_after_retry") > 0, F.col("_retries_to_succeed") / F.col("succeeded_after_retry")
+        ).alias("mean_retries_to_succeed"),
+    )
+
+
 # Length of each of the two compared periods, in days.
 DRIFT_PERIOD_DAYS = 7
 # Successful runs each period needs before a job can be flagged as slowing.
@@ -367,3 +433,33 @@ SELECT j.job_id, b.name AS job_name, recent_runs, recent_mean_seconds, previous_
            AS slowing
 FROM j LEFT JOIN jobs b ON lower(b.job_id) = lower(j.job_id)
 """
+
+# Finished step attempts per job step, how they used retries, and the step's retry settings.
+RETRY_EFFECTIVENESS_SQL = """
+WITH a AS (SELECT DISTINCT instance_id, job_id, step_id, run_status, retries_attempted
+           FROM job_history WHERE step_id > 0 AND run_status IN (0, 1)),
+j AS (SELECT a.*, s.step_name, s.retry_attempts, s.retry_interval
+      FROM a LEFT JOIN job_steps s ON lower(s.job_id) = lower(a.job_id) AND s.step_id = a.step_id),
+g AS (SELECT job_id, step_id, step_name, retry_attempts, retry_interval,
+             CAST(count(*) AS BIGINT) AS finished_attempts,
+             CAST(count(*) FILTER (WHERE retries_attempted > 0) AS BIGINT) AS retried_attempts,
+             CAST(count(*) FILTER (WHERE run_status = 1 AND retries_attempted > 0) AS BIGINT)
+                 AS succeeded_after_retry,
+             CAST(count(*) FILTER (WHERE run_status = 0 AND retries_attempted > 0) AS BIGINT)
+                 AS failed_after_retry,
+             CAST(count(*) FILTER (WHERE run_status = 0 AND retry_attempts > 0
+                                   AND retries_attempted >= retry_attempts) AS BIGINT)
+                 AS exhausted_retries,
+             CAST(count(*) FILTER (WHERE run_status = 0 AND NOT retries_attempted > 0) AS BIGINT)
+                 AS failed_without_retry,
+             avg(retries_attempted) FILTER (WHERE run_status = 1 AND retries_attempted > 0)
+                 AS mean_retries_to_succeed
+      FROM j GROUP BY job_id, step_id, step_name, retry_attempts, retry_interval)
+SELECT job_id, step_id, step_name, retry_attempts, retry_interval, finished_attempts,
+       retried_attempts, succeeded_after_retry, failed_after_retry, exhausted_retries,
+       failed_without_retry,
+       CASE WHEN retried_attempts > 0 THEN succeeded_after_retry / retried_attempts END
+           AS retry_success_rate,
+       mean_retries_to_succeed
+FROM g
+"""

@@ -466,6 +466,12 @@ def top_failing_steps(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
     return stats.top_failing_steps(tables(spark, path).history, k)
 
 
+def retry_effectiveness(spark: SparkSession, path: str) -> DataFrame:
+    """How each step's retries ended, beside its retry settings."""
+    t = tables(spark, path)
+    return stats.retry_effectiveness(t.history, t.steps)
+
+
 def step_failure_messages(spark: SparkSession, path: str) -> DataFrame:
     """Failed step attempts per job step and message pattern."""
     return stats.step_failure_messages(tables(spark, path).history)

@@ -123,3 +123,38 @@ def test_duration_drift_periods_and_flag(spark):
     assert (f.mean_change_ratio, f.slowing) == (None, False)
     z = got["Z"]
     assert (z.previous_mean_seconds, z.mean_change_ratio, z.slowing) == (0.0, None, False)
+
+
+def test_retry_effectiveness_counts_and_settings(spark):
+    rows = [
+        # (instance_id, job, step, message, status, date, time, duration) with retries set below
+        (1, "R", 1, None, 1, 20240101, 0, 5),
+        (2, "R", 1, None, 1, 20240102, 0, 5),
+        (3, "R", 1, None, 1, 20240103, 0, 5),
+        (3, "R", 1, None, 1, 20240103, 0, 5),  # the same row landed twice
+        (4, "R", 1, None, 0, 20240104, 0, 5),
+        (5, "R", 1, None, 0, 20240105, 0, 5),
+        (6, "R", 1, None, 2, 20240105, 0, 5),  # a retry row: not a finished attempt
+        (7, "R", 1, None, 3, 20240105, 0, 5),  # cancelled: not a finished attempt
+        (8, "G", 4, None, 0, 20240105, 0, 5),  # step no longer defined
+    ]
+    retries = {1: 0, 2: 1, 3: 2, 4: 2, 5: 0, 6: 1, 7: 0, 8: 1}
+    full = [
+        (i, j, s, None, None, None, msg, st, d, t, dur, retries[i], "srv")
+        for i, j, s, msg, st, d, t, dur in rows
+    ]
+    history = spark.createDataFrame(full, schemas.JOB_HISTORY)
+    steps = spark.createDataFrame(
+        [("r", 1, "load", "TSQL", None, "exec p", 1, 0, 2, 0, 2, 5, None)], schemas.JOB_STEPS
+    )
+    got = {(r.job_id, r.step_id): r for r in stats.retry_effectiveness(history, steps).collect()}
+    assert set(got) == {("R", 1), ("G", 4)}
+    r = got[("R", 1)]
+    assert (r.step_name, r.retry_attempts, r.retry_interval) == ("load", 2, 5)
+    assert (r.finished_attempts, r.retried_attempts, r.succeeded_after_retry) == (5, 3, 2)
+    assert (r.failed_after_retry, r.exhausted_retries, r.failed_without_retry) == (1, 1, 1)
+    assert r.retry_success_rate == pytest.approx(2 / 3)
+    assert r.mean_retries_to_succeed == pytest.approx(1.5)
+    g = got[("G", 4)]
+    assert (g.step_name, g.retry_attempts, g.finished_attempts, g.exhausted_retries) == (None, None, 1, 0)
+    assert (g.retried_attempts, g.failed_after_retry, g.retry_success_rate) == (1, 1, 0.0)
