@@ -46,22 +46,30 @@ def latest_failed_step_ids(history: DataFrame) -> DataFrame:
     return step_failures(history).groupBy("job_id").agg(F.max("instance_id").alias("instance_id"))
 
 
-def last_failed_runs(history: DataFrame) -> DataFrame:
+def _narrowed(rows: DataFrame, columns: list[str] | None) -> DataFrame:
+    return rows if columns is None else rows.select(*columns)
+
+
+def last_failed_runs(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each job's latest outcome row, kept only when that run failed.
 
     The reduction comes first and the status filter second: a later
-    successful or cancelled outcome clears an earlier failure.
+    successful or cancelled outcome clears an earlier failure. ``columns``
+    (which must include ``instance_id``, ``job_id`` and ``run_status``)
+    narrows the rows before the reduction, so the scan reads only those.
     """
-    return latest_row(job_outcomes(history), ["job_id"]).where(F.col("run_status") == 0)
+    rows = _narrowed(job_outcomes(history), columns)
+    return latest_row(rows, ["job_id"]).where(F.col("run_status") == 0)
 
 
-def last_failed_steps(history: DataFrame) -> DataFrame:
+def last_failed_steps(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each job's latest failed step row anywhere in its log.
 
     Here the status filter comes first, so the row may belong to an older
-    run than the job's latest.
+    run than the job's latest. ``columns`` (which must include
+    ``instance_id`` and ``job_id``) narrows the rows before the reduction.
     """
-    return latest_row(step_failures(history), ["job_id"])
+    return latest_row(_narrowed(step_failures(history), columns), ["job_id"])
 
 
 def still_failing_steps(history: DataFrame) -> DataFrame:
