@@ -66,6 +66,38 @@ def job_failure_rates(history: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+
+def category_failure_summary(history: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per job category: jobs that ran, completed runs, failures and jobs failing now.
+
+    A job is *failing now* when its latest outcome failed. Each job first
+    collapses to one row (a map-side partial aggregate, so a job owning a
+    third of the log sends one row per task); only those rows meet the
+    catalog. A job id listed more than once in the catalog takes its
+    smallest category; jobs missing from the catalog and jobs without a
+    category form the NULL category.
+    """
+    per_job = distinct_outcomes(history).groupBy("job_id").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.count(F.when(F.col("run_status") == 0, F.lit(1))).cast("long").alias("failed_runs"),
+        F.count(F.when(F.col("run_status") == 3, F.lit(1))).cast("long").alias("cancelled_runs"),
+        F.max_by("run_status", "instance_id").alias("_latest_status"),
+    )
+    categories = (
+        keyed(jobs)
+        .groupBy(F.col(KEY).alias("_c_key"))
+        .agg(F.min("category_name").alias("category_name"))
+    )
+    joined = per_job.join(categories, job_key("job_id") == F.col("_c_key"), "left")
+    return joined.groupBy("category_name").agg(
+        F.count(F.lit(1)).cast("long").alias("jobs_with_runs"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("failed_runs").cast("long").alias("failed_runs"),
+        F.sum("cancelled_runs").cast("long").alias("cancelled_runs"),
+        F.count(F.when(F.col("_latest_status") == 0, F.lit(1))).cast("long").alias("jobs_failing_now"),
+    ).withColumn("failure_rate", F.col("failed_runs") / F.col("runs"))
+
+
 def daily_outcome_summary(history: DataFrame) -> DataFrame:
     """Completed runs and distinct jobs per start day and outcome status."""
     outcomes = distinct_outcomes(history).withColumn(
@@ -463,3 +495,25 @@ SELECT job_id, step_id, step_name, retry_attempts, retry_interval, finished_atte
        mean_retries_to_succeed
 FROM g
 """
+
+# Completed runs, failures and jobs failing now per job category.
+CATEGORY_FAILURE_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT instance_id, job_id, run_status FROM job_history WHERE step_id = 0),
+latest AS (SELECT o.job_id, o.run_status FROM o
+           JOIN (SELECT job_id, max(instance_id) AS iid FROM o GROUP BY job_id) m
+             ON o.job_id = m.job_id AND o.instance_id = m.iid),
+j AS (SELECT job_id, CAST(count(*) AS BIGINT) AS runs,
+             CAST(count(*) FILTER (WHERE run_status = 0) AS BIGINT) AS failed_runs,
+             CAST(count(*) FILTER (WHERE run_status = 3) AS BIGINT) AS cancelled_runs
+      FROM o GROUP BY job_id),
+c AS (SELECT lower(job_id) AS k, min(category_name) AS category_name FROM jobs
+      WHERE job_id IS NOT NULL GROUP BY 1)
+SELECT c.category_name, CAST(count(*) AS BIGINT) AS jobs_with_runs,
+       CAST(sum(j.runs) AS BIGINT) AS runs, CAST(sum(j.failed_runs) AS BIGINT) AS failed_runs,
+       CAST(sum(j.cancelled_runs) AS BIGINT) AS cancelled_runs,
+       CAST(count(*) FILTER (WHERE l.run_status = 0) AS BIGINT) AS jobs_failing_now,
+       CAST(sum(j.failed_runs) AS DOUBLE) / sum(j.runs) AS failure_rate
+FROM j JOIN latest l ON l.job_id = j.job_id
+LEFT JOIN c ON c.k = lower(j.job_id)
+GROUP BY c.category_name
+"""

@@ -441,6 +441,12 @@ def job_failure_rates(spark: SparkSession, path: str) -> DataFrame:
     return stats.job_failure_rates(t.history, t.jobs)
 
 
+def category_failure_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Runs, failures and jobs failing now per job category."""
+    t = tables(spark, path)
+    return stats.category_failure_summary(t.history, t.jobs)
+
+
 def daily_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
     """Completed runs per start day and status."""
     return stats.daily_outcome_summary(tables(spark, path).history)

@@ -158,3 +158,34 @@ def test_retry_effectiveness_counts_and_settings(spark):
     g = got[("G", 4)]
     assert (g.step_name, g.retry_attempts, g.finished_attempts, g.exhausted_retries) == (None, None, 1, 0)
     assert (g.retried_attempts, g.failed_after_retry, g.retry_success_rate) == (1, 1, 0.0)
+
+
+def test_category_failure_summary_per_category(spark):
+    history = _history(
+        spark,
+        [
+            (1, "A", 0, None, 0, 20240101, 0, 5),
+            (2, "A", 0, None, 1, 20240102, 0, 5),  # A recovered: not failing now
+            (3, "B", 0, None, 0, 20240101, 0, 5),
+            (4, "B", 0, None, 3, 20240102, 0, 5),
+            (5, "B", 0, None, 0, 20240103, 0, 5),  # B failing now
+            (5, "B", 0, None, 0, 20240103, 0, 5),  # the same outcome landed twice
+            (6, "B", 1, None, 0, 20240103, 0, 5),  # a step row: not a run
+            (7, "U", 0, None, 0, 20240103, 0, 5),  # not in the catalog
+        ],
+    )
+    jobs = spark.createDataFrame(
+        [
+            ("a", "job a", None, 1, "ETL", None, None, None),
+            ("b", "job b", None, 1, "ETL", None, None, None),
+            ("c", "job c", None, 1, "Maintenance", None, None, None),  # never ran
+        ],
+        schemas.JOBS,
+    )
+    got = {r.category_name: r for r in stats.category_failure_summary(history, jobs).collect()}
+    assert set(got) == {"ETL", None}
+    etl = got["ETL"]
+    assert (etl.jobs_with_runs, etl.runs, etl.failed_runs, etl.cancelled_runs, etl.jobs_failing_now) == (2, 5, 3, 1, 1)
+    assert etl.failure_rate == pytest.approx(3 / 5)
+    unknown = got[None]
+    assert (unknown.jobs_with_runs, unknown.runs, unknown.failed_runs, unknown.jobs_failing_now) == (1, 1, 1, 1)
