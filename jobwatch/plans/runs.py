@@ -6,7 +6,8 @@ outcome. Finding each step row's outcome is an as-of lookup ("the next
 outcome of the same job"), which a window over each job's whole log would
 answer, but one job may own a third of the log and that window would put a
 third of the log into one task. :func:`history_runs` instead splits every
-job's log into ranges of ``instance_id`` (at most ``bucket_ids`` ids each),
+job's log into ranges of ``instance_id`` (``bucket_ids`` ids wide, by default
+sized from the log so a range holds about ``ROWS_PER_RANGE`` rows of all jobs),
 resolves the lookup inside each range, and carries the answer across
 ranges with a window over one summary row per (job, range), which is tiny.
 """
@@ -30,8 +31,23 @@ from jobwatch.operators.joins import KEY, keyed
 from jobwatch.operators.latest import latest_row, latest_session
 from jobwatch.plans.executing import EXECUTING_JOBS_SQL
 
-# Width of the instance_id ranges that split each job's log.
-DEFAULT_BUCKET_IDS = 1 << 20
+# Rows of the whole log that one instance_id range should hold on average.
+# Ids are sparse (they rise with the write moment, not by one per row), so the
+# range width is derived from the observed id span and row count.
+ROWS_PER_RANGE = 1 << 20
+
+
+def range_width(history: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """Width of the instance_id ranges that give about ``rows_per_range`` rows each.
+
+    One global aggregate (min, max, count) whose single row reaches the
+    driver. A job's rows within one range are then at most the range's rows,
+    however much of the log the job owns.
+    """
+    lo, hi, n = history.agg(F.min("instance_id"), F.max("instance_id"), F.count("instance_id")).first()
+    if not n:
+        return 1
+    return max(1, -(-(hi - lo + 1) * rows_per_range // n))
 
 
 def distinct_outcomes(history: DataFrame) -> DataFrame:
@@ -43,15 +59,23 @@ def distinct_outcomes(history: DataFrame) -> DataFrame:
     )
 
 
-def history_runs(history: DataFrame, bucket_ids: int = DEFAULT_BUCKET_IDS) -> DataFrame:
+def history_runs(history: DataFrame, bucket_ids: int | None = None) -> DataFrame:
     """One row per run: outcome, start and counts of its step attempts.
 
     Step rows after a job's last outcome form one open run (NULL outcome).
+    ``bucket_ids`` is the width of the id ranges; by default
+    :func:`range_width` sizes it from the log.
     """
+    if bucket_ids is None:
+        bucket_ids = range_width(history)
+    # One hash partitioning on (job, id range) serves the de-duplication, the
+    # window inside each range and the join with the carried answers, so the
+    # log crosses the network once; a hot job still spreads over its ranges.
     rows = (
         history.select("instance_id", "job_id", "step_id", "run_status", "run_date", "run_time")
-        .distinct()
         .withColumn("_bucket", idiv(F.col("instance_id"), bucket_ids))
+        .repartition("job_id", "_bucket")
+        .distinct()
     )
     outcome_id = F.when(F.col("step_id") == 0, F.col("instance_id"))
     in_bucket = (
@@ -79,23 +103,23 @@ def history_runs(history: DataFrame, bucket_ids: int = DEFAULT_BUCKET_IDS) -> Da
     runs = rows.groupBy("job_id", "_run").agg(
         F.max(F.when(~is_step, F.col("run_status"))).alias("run_status"),
         F.max(F.when(~is_step, start)).alias("_outcome_start"),
-        F.min(F.when(is_step, F.struct(F.col("instance_id"), start.alias("s")))).alias("_first_step"),
+        F.min_by(start, F.when(is_step, F.col("instance_id"))).alias("_first_step_start"),
         F.count(F.when(is_step, F.lit(1))).alias("step_attempts"),
         F.count(F.when(is_step & (F.col("run_status") == 0), F.lit(1))).alias("failed_attempts"),
         F.count(F.when(is_step & (F.col("run_status") == 2), F.lit(1))).alias("retry_attempts"),
-        F.max(F.when(is_step, F.struct(F.col("instance_id"), F.col("step_id").alias("s")))).alias("_last_step"),
+        F.max_by(F.col("step_id"), F.when(is_step, F.col("instance_id"))).alias("last_step_id"),
     )
     return runs.select(
         "job_id",
         F.col("_run").alias("outcome_instance_id"),
         "run_status",
-        F.when(F.col("_run").isNull(), F.col("_first_step.s"))
+        F.when(F.col("_run").isNull(), F.col("_first_step_start"))
         .otherwise(F.col("_outcome_start"))
         .alias("run_start"),
         F.col("step_attempts").cast("long"),
         F.col("failed_attempts").cast("long"),
         F.col("retry_attempts").cast("long"),
-        F.col("_last_step.s").alias("last_step_id"),
+        "last_step_id",
     )
 
 

@@ -6,6 +6,8 @@ wording but name no real account or server.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from jobwatch import schemas
@@ -189,3 +191,25 @@ def test_category_failure_summary_per_category(spark):
     assert etl.failure_rate == pytest.approx(3 / 5)
     unknown = got[None]
     assert (unknown.jobs_with_runs, unknown.runs, unknown.failed_runs, unknown.jobs_failing_now) == (1, 1, 1, 1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_runs_do_not_depend_on_the_id_range_width(spark, folder):
+    from jobwatch.plans import runs
+    from jobwatch.tasks import tables
+    from tests.conftest import data_dir
+
+    history = tables(spark, data_dir(folder)).history
+    expected = Counter(runs.history_runs(history).collect())
+    assert expected
+    for width in [1, 2, 7]:
+        assert Counter(runs.history_runs(history, bucket_ids=width).collect()) == expected
+
+
+def test_range_width_follows_the_id_span(spark):
+    from jobwatch.plans.runs import range_width
+
+    ids = spark.createDataFrame([(i * 1000,) for i in range(100)], "instance_id bigint")
+    # 100 rows over 99001 ids: ranges of 10 rows are 9901 ids wide (rounded up).
+    assert range_width(ids, rows_per_range=10) == 9901
+    assert range_width(ids.where("instance_id < 0"), rows_per_range=10) == 1
