@@ -81,11 +81,11 @@ def _flat(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.cumsum([0, *map(len, rows)])[:-1]
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], fairness: float = 10, steps: int = 60, rate: float = 0.1, decay: float = 1e-4) -> Toxicity:
+def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], fairness: float = 10, certain: int = 10, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> Toxicity:
     """Weights for labelled ``rows`` of features; ``pairs`` hold a text's features before and after a swap.
 
-    Rare features and those as frequent under both labels start and stay
-    small: each is scaled by the smoothed log ratio of its frequencies.
+    A feature is scaled by the log ratio of its frequencies under the two
+    labels, less if it is in under ``certain`` texts.
     With one label only, or no rows, every text gets that label's share.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
@@ -95,7 +95,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray
     (flat, starts), row = _flat(rows), np.repeat(np.arange(len(rows)), [max(1, len(r)) for r in rows])
     seen = [np.bincount(flat[labels[row] == y], minlength=PLACES + 1) for y in (0, 1)]
     ratio = np.log((seen[1] + 1) / ((labels == 1).sum() + 2)) - np.log((seen[0] + 1) / ((labels == 0).sum() + 2))
-    scale = ratio * np.minimum(1, (seen[0] + seen[1]) / 10)
+    scale = ratio * np.minimum(1, (seen[0] + seen[1]) / certain)
     scale[PLACES] = 0
     balance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     values = scale[flat]
@@ -119,7 +119,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray
     return Toxicity(weights * scale, float(bias))
 
 
-def train_toxicity(labelled: DataFrame, most: int = 20_000, fairness: float = 10) -> Toxicity:
+def train_toxicity(labelled: DataFrame, most: int = 10_000, fairness: float = 10) -> Toxicity:
     """Fit the classifier to ``labelled`` (doc_id, text, toxic).
 
     At most ``most`` rows are used, those whose ids have the smallest
