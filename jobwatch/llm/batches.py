@@ -21,7 +21,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     whole lineage, and several readers don't compute ``df`` again.
     """
     folder = new_output_dir(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from jobwatch.llm.batches import by_size, materialize, slices
 
 #: Characters of text in a block.
-BLOCK = 4_000_000
+BLOCK = 16_000_000
 #: The end of a text, counted as a token; no word holds a line feed.
 END = b"\n"
 #: Tokens per piece when states are trained; scoring never cuts a text.
 WINDOW = 1024
 #: Tokens times texts that are scored or counted at once, to bound memory.
-CELLS = 200_000
+CELLS = 400_000
 
 
 @dataclass
@@ -95,8 +95,8 @@ def expected_counts(states: States, texts: list[np.ndarray]) -> States:
                 beta = np.where(alive, seen @ states.move.T, 1)
         total.start += alpha[0].sum(0)
         inside = matrix >= 0
-        for k in range(len(states.start)):
-            total.emit[:, k] += np.bincount(matrix[inside], alpha[..., k][inside], len(states.emit))
+        cell = matrix[inside][:, None] * len(states.start) + np.arange(len(states.start))
+        total.emit += np.bincount(cell.ravel(), alpha[inside].ravel(), states.emit.size).reshape(states.emit.shape)
     return total
 
 
@@ -123,7 +123,7 @@ def _read(docs: DataFrame) -> DataFrame:
         def listed() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{"block": block, "words": list(places), "learned": learned}], arrow)
 
-        for batch, texts in slices(batches, "text", BLOCK // 4):
+        for batch, texts in slices(batches, "text", BLOCK // 8):
             rows, counted = [], []
             for doc_id, held_out, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(), texts, strict=True):
                 words = text.encode().lower().split()  # of bytes: only A-Z and ASCII white space
@@ -143,8 +143,8 @@ def _read(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "held_out").mapInArrow(run, schema)
 
 
-def _vocabulary(lists: DataFrame, frequent: int, endings: int) -> tuple[DataFrame, DataFrame]:
-    """Each block's words by place, with count, class and log10 share of their class; and the corpus totals."""
+def _vocabulary(lists: DataFrame, frequent: int, endings: int) -> tuple[DataFrame, np.ndarray]:
+    """Each block's words by place, with count and class; and how many tokens and types each class has."""
     spark = lists.sparkSession
     words = lists.select("block", F.explode(F.arrays_zip("words", "learned")).alias("w")).where("w.learned > 0").groupBy("w.words").agg(F.sum("w.learned").alias("n"))
     counts = materialize(words.withColumnRenamed("words", "word"), "word-counts")
@@ -152,22 +152,23 @@ def _vocabulary(lists: DataFrame, frequent: int, endings: int) -> tuple[DataFram
     own = F.broadcast(spark.createDataFrame(top, "word binary, own int"))
     ending = F.lit(frequent) + F.pmod(F.xxhash64(F.expr("substring(word, -2, 2)")), F.lit(endings)).cast("int")
     classed = counts.join(own, "word", "left").withColumn("class", F.coalesce("own", ending))
-    sizes = F.broadcast(classed.groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("types")))
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("train_tokens"), F.count("*").alias("types"))
+    sizes = np.zeros((2, frequent + endings))
+    for row in classed.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        sizes[:, row[0]] = row[1:]
     listed = lists.select("block", F.posexplode("words").alias("place", "word")).join(counts, "word", "left").join(own, "word", "left")
-    listed = listed.withColumn("class", F.coalesce("own", ending)).join(sizes, "class", "left").fillna(0, ["n", "tokens", "types"])
-    share = F.when(F.col("class") < frequent, 0.0).otherwise(F.log10((F.col("n") + 1) / (F.col("tokens") + F.col("types") + 1)))
-    return listed.select("block", "place", "n", "class", share.alias("share")), totals
+    return listed.select("block", "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("own", ending).alias("class")), sizes
 
 
-def _resolve(found: DataFrame, words: DataFrame, tokens: int, types: int) -> DataFrame:
+def _resolve(found: DataFrame, words: DataFrame, sizes: np.ndarray, frequent: int) -> DataFrame:
     """Each text's classes, number of known tokens, base score and share of its classes."""
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, share double, classes binary"
 
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("place").to_numpy())
-        n, class_, share = (words.column(c).to_numpy()[order] for c in ("n", "class", "share"))
-        base, class_ = np.log10((n + 1) / (tokens + types + 1)), class_.astype("<u2")
+        n, class_ = (words.column(c).to_numpy()[order] for c in ("n", "class"))
+        base = np.log10((n + 1) / (sizes.sum() + 1))
+        share = np.where(class_ < frequent, 0, np.log10((n + 1) / (sizes[:, class_].sum(0) + 1)))
+        class_ = class_.astype("<u2")
         read = [np.frombuffer(x, "<u4") for x in texts.column("tokens").to_pylist()]
         return pa.table(
             {
@@ -194,7 +195,7 @@ def _counts(texts: DataFrame, states: States) -> States:
         total = np.zeros((classes + k + 1, k))
         for batch in batches:
             read = _classes(batch.column("classes"))
-            for held in by_size(read, [len(x) for x in read], 10 * CELLS):
+            for held in by_size(read, [len(x) for x in read], 4 * CELLS):
                 found = expected_counts(states, held)
                 total += np.concatenate([found.emit, found.move, found.start[None]])
         used = np.nonzero(total.sum(1))[0]
@@ -214,7 +215,8 @@ def train_states(texts: DataFrame, classes: int, states: int, rounds: int, seed_
     rounds: the parameters come from counts over every text.
     """
     random = np.random.default_rng(0)
-    sample = [np.frombuffer(r.classes, "<u2") for r in texts.orderBy(F.xxhash64("doc_id"), "doc_id").select("classes").limit(seed_texts).collect()]
+    ids = [r.doc_id for r in texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(seed_texts).collect()]
+    sample = [np.frombuffer(r.classes, "<u2") for r in texts.where(F.col("doc_id").isin(ids)).select("classes").limit(seed_texts).collect()]
     found = estimate(States(np.ones(states), np.ones((states, states)) + 20 * np.eye(states), random.random((classes, states))))
     for _ in range(20 if sample else 0):
         found = estimate(expected_counts(found, sample))
@@ -237,18 +239,17 @@ def score_texts(docs: DataFrame, states: int = 8, frequent: int = 2000, endings:
     words are unknown. Other columns are left out.
     """
     found = materialize(_read(docs), "blocks")
-    words, totals = _vocabulary(found.where("words IS NOT NULL"), frequent, endings)
-    tokens, types = totals.first()
-    texts = materialize(_resolve(found, words, tokens, types), "word-classes")
+    words, sizes = _vocabulary(found.where("words IS NOT NULL"), frequent, endings)
+    texts = materialize(_resolve(found, words, sizes, frequent), "word-classes")
     model = train_states(texts.where("NOT held_out"), frequent + endings, states, rounds, seed_texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read = _classes(batch.column("classes"))
-            likely = [x for held in by_size(read, [len(x) for x in read], 10 * CELLS) for x in log_likelihoods(model, held)]
+            likely = [x for held in by_size(read, [len(x) for x in read], 4 * CELLS) for x in log_likelihoods(model, held)]
             score = np.array(likely) + batch.column("share").to_numpy()
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(score, pa.float64())], [*batch.schema.names[:5], "score"])
 
     scored = texts.select("doc_id", "held_out", "n_tokens", "n_known", "base_score", "share", "classes")
     scored = scored.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(sizes[0].sum())).cast("long").alias("train_tokens"), "base_score", "score")
