@@ -127,19 +127,21 @@ class BytePairs:
             self.db.execute("DELETE FROM encoded WHERE word IN (SELECT word FROM ready); INSERT INTO encoded FROM ready")
         return [(tokens, ids, bytes.fromhex(back)) for _, tokens, ids, back in self.db.execute(DECODE_SQL).fetchall()]
 
-    def digest(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, SHA-256 of the ids joined by commas, and of the decoded bytes."""
-        found = [self.known[w] for w in self.words.findall(text)]
-        ids, back = sha256(",".join(x[1] for x in found).encode()), sha256(b"".join(x[2] for x in found))
-        return sum(x[0] for x in found), ids.hexdigest(), back.hexdigest()
-
-    def learn(self, texts: list[str], most: int = 400_000) -> None:
-        """Make ``digest`` ready for ``texts``; forget earlier words beyond ``most``."""
+    def digests(self, texts: list[str], most: int = 600_000) -> Iterator[tuple[int, str, str]]:
+        """For each text the number of its ids, SHA-256 of the ids joined by commas, and of the decoded bytes.
+
+        Words met are remembered, and forgotten once there are more than ``most``.
+        """
+        split = [self.words.findall(t) for t in texts]
         if len(self.known) > most:
             self.known = {}
-        words = [w.encode() for w in {w for t in texts for w in self.words.findall(t)} - self.known.keys()]
-        for held in by_size(words, [len(w) for w in words], QUERY_BYTES):
+        new = [w.encode() for w in set().union(*split) - self.known.keys()]
+        for held in by_size(new, [len(w) for w in new], QUERY_BYTES):
             self.known.update(zip([w.decode() for w in held], self.round_trip(held), strict=True))
+        for words in split:
+            found = [self.known[w] for w in words]
+            ids, back = sha256(",".join([x[1] for x in found]).encode()), sha256(b"".join([x[2] for x in found]))
+            yield sum([x[0] for x in found]), ids.hexdigest(), back.hexdigest()
 
 
 @cache
@@ -161,8 +163,7 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _tokenizer(ranks)
         for batch, texts in slices(batches, "text", 2_000_000):
-            pairs.learn(texts)
-            counts, ids, back = zip(*map(pairs.digest, texts), strict=True)
+            counts, ids, back = zip(*pairs.digests(texts), strict=True)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()), "n_tokens": pa.array(counts, pa.int64()), "ids_sha256": ids, "decoded_sha256": back})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
