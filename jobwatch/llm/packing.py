@@ -152,7 +152,7 @@ def pack_documents(
 
     def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _Rows(SECOND | TaskContext.get().partitionId() << 32)
-        bins = OpenSequences(capacity, places, rows.close)
+        bins = OpenSequences(capacity, max(places, 2 * TOKENS_PER_TASK // capacity), rows.close)  # the longest come first and wait for the shortest
         for batch in batches:
             columns = [batch.column(f.name).to_pylist() for f in list(_ARROW)[:5]]
             for piece in zip(*columns, strict=True):
