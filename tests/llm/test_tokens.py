@@ -26,9 +26,9 @@ def real(spark):
     return spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
 
 
-def check_packing(docs, capacity: int) -> list:
+def check_packing(docs, capacity: int, places: int = 512) -> list:
     path = file("byte_bpe_50k.json")
-    rows = pack_documents(docs, path, capacity, places=4).collect()
+    rows = pack_documents(docs, path, capacity, places).collect()
     library = Tokenizer.from_file(path)
     texts = [(r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect()]
     expected = Counter((i, tuple(library.encode(t, add_special_tokens=False).ids) + (0,)) for i, t in texts)
@@ -52,7 +52,7 @@ def check_packing(docs, capacity: int) -> list:
 
 
 def test_packed_pieces_hold_every_token_once(spark):
-    check_packing(documents(spark), 2048)
+    check_packing(documents(spark), 2048, places=4)
 
 
 def test_packing_real_texts_leaves_little_room(spark):
