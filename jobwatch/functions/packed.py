@@ -34,12 +34,12 @@ def run_start(run_date: Column | str, run_time: Column | str) -> Column:
     """Timestamp (without zone) of a packed date and time; NULL when invalid.
 
     An invalid packed value (``run_date`` 0, 29 February of a common year,
-    hour 24) yields NULL rather than failing the whole job.
+    hour 24, second 60) yields NULL rather than failing the whole job.
     """
     d = F.col(run_date) if isinstance(run_date, str) else run_date
     t = F.col(run_time) if isinstance(run_time, str) else run_time
     year = idiv(d, 10000)
-    valid = (year >= 1) & (year <= 9999) & (t >= 0) & (d >= 0)
+    valid = (year >= 1) & (year <= 9999) & (t >= 0) & (t % 100 <= 59) & (d >= 0)
     ts = F.try_make_timestamp_ntz(
         year.cast("int"),
         (idiv(d, 100) % 100).cast("int"),

@@ -18,7 +18,7 @@ REPORT_MOMENT_SQL = "TIMESTAMP '2026-06-05 12:00:00'"
 def run_start_sql(d: str, t: str) -> str:
     """Timestamp of packed ``yyyyMMdd`` and ``HHmmss`` integers, NULL if invalid."""
     return (
-        f"CASE WHEN {d} >= 10000 AND {t} >= 0 AND {t} <= 999999 THEN try_strptime("
+        f"CASE WHEN {d} >= 10000 AND {t} >= 0 AND {t} <= 999999 AND {t} % 100 <= 59 THEN try_strptime("
         f"lpad(CAST({d} AS VARCHAR), 8, '0') || lpad(CAST({t} AS VARCHAR), 6, '0'), "
         f"'%Y%m%d%H%M%S') END"
     )

@@ -12,13 +12,14 @@ never change which row wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobwatch.functions import job_key
 from jobwatch.operators.filters import job_outcomes, step_failures
 
 
-def latest_row(df: DataFrame, keys: list[str], order: str = "instance_id") -> DataFrame:
+def latest_row(df: DataFrame, keys: list[Column | str], order: str = "instance_id") -> DataFrame:
     """The row with the highest ``order`` value in each ``keys`` group."""
     return (
         df.groupBy(*keys)
@@ -59,7 +60,7 @@ def last_failed_runs(history: DataFrame, columns: list[str] | None = None) -> Da
     narrows the rows before the reduction, so the scan reads only those.
     """
     rows = _narrowed(job_outcomes(history), columns)
-    return latest_row(rows, ["job_id"]).where(F.col("run_status") == 0)
+    return latest_row(rows, [job_key("job_id")]).where(F.col("run_status") == 0)
 
 
 def last_failed_steps(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -69,12 +70,12 @@ def last_failed_steps(history: DataFrame, columns: list[str] | None = None) -> D
     run than the job's latest. ``columns`` (which must include
     ``instance_id`` and ``job_id``) narrows the rows before the reduction.
     """
-    return latest_row(_narrowed(step_failures(history), columns), ["job_id"])
+    return latest_row(_narrowed(step_failures(history), columns), [job_key("job_id")])
 
 
 def still_failing_steps(history: DataFrame) -> DataFrame:
     """Latest log row of every job step (step 0 included), kept if it failed."""
-    return latest_row(history, ["job_id", "step_id"]).where(F.col("run_status") == 0)
+    return latest_row(history, [job_key("job_id"), "step_id"]).where(F.col("run_status") == 0)
 
 
 # Reference SQL of each reduction, written as aggregate-then-join-back.
@@ -88,24 +89,3 @@ LATEST_FAILED_STEP_IDS_SQL = (
     "SELECT job_id, max(instance_id) AS instance_id FROM job_history "
     "WHERE step_id > 0 AND run_status = 0 GROUP BY job_id"
 )
-LAST_FAILED_RUNS_SQL = """
-WITH log AS (SELECT DISTINCT * FROM job_history)
-SELECT h.* FROM log h
-JOIN (SELECT job_id, max(instance_id) AS iid FROM log WHERE step_id = 0 GROUP BY job_id) m
-  ON h.instance_id = m.iid
-WHERE h.run_status = 0
-"""
-LAST_FAILED_STEPS_SQL = """
-WITH log AS (SELECT DISTINCT * FROM job_history)
-SELECT h.* FROM log h
-JOIN (SELECT job_id, max(instance_id) AS iid FROM log WHERE step_id > 0 AND run_status = 0
-      GROUP BY job_id) m
-  ON h.instance_id = m.iid
-"""
-STILL_FAILING_STEPS_SQL = """
-WITH log AS (SELECT DISTINCT * FROM job_history)
-SELECT h.* FROM log h
-JOIN (SELECT job_id, step_id, max(instance_id) AS iid FROM log GROUP BY job_id, step_id) m
-  ON h.instance_id = m.iid
-WHERE h.run_status = 0
-"""

@@ -46,3 +46,20 @@ def with_previous(
         ],
     )
     return out
+
+
+#: Tasks that one key's rows are spread over in :func:`spread_join`.
+PARTS = 64
+
+
+def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined on ``key`` to ``per_key`` (one row per key), each key's rows spread over many tasks.
+
+    Both sides are also matched on a part of the key, given by the hash of
+    the column ``spread``; ``per_key`` is repeated for every part. An
+    aggregate by ``key`` after it combines the parts map-side first, so a key
+    that owns a third of the rows never meets in one task.
+    """
+    part = F.pmod(F.xxhash64(spread), F.lit(PARTS)).cast("int")
+    repeated = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")

@@ -22,7 +22,6 @@ from jobwatch.operators.filters import exclude_job_names
 from jobwatch.operators.joins import with_job_and_step
 from jobwatch.operators.latest import still_failing_steps
 from jobwatch.operators.ranking import rank_failures
-from jobwatch.functions.sqltext import exec_date_sql, run_start_sql
 from jobwatch.sources.tables import JobTables
 
 AUDIT_COLUMNS = [
@@ -67,40 +66,3 @@ def failed_step_audit(t: JobTables, source_name: str, corrected: bool = False) -
         "server",
         "output_file_name",
     )
-
-
-def _audit_sql(corrected: bool) -> str:
-    if corrected:
-        order = (
-            f"{run_start_sql('h.run_date', 'h.run_time')} DESC NULLS LAST, h.instance_id DESC"
-        )
-    else:
-        order = "exec_date DESC, h.instance_id DESC"
-    return f"""
-WITH log AS (SELECT DISTINCT * FROM job_history),
-last_per_step AS (
-    SELECT job_id, step_id, max(instance_id) AS iid FROM log GROUP BY job_id, step_id
-),
-failing AS (
-    SELECT h.* FROM log h JOIN last_per_step l ON h.instance_id = l.iid WHERE h.run_status = 0
-),
-rows AS (
-    SELECT h.*, j.name AS job_name, s.step_name AS def_step_name, s.output_file_name,
-           {exec_date_sql('h.run_date', 'h.run_time')} AS exec_date
-    FROM failing h
-    JOIN jobs j ON lower(j.job_id) = lower(h.job_id)
-    JOIN job_steps s ON lower(s.job_id) = lower(h.job_id) AND s.step_id = h.step_id
-    WHERE NOT (lower(j.name) LIKE 'zz_%' OR lower(j.name) LIKE 'zzz_%')
-)
-SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS sequence,
-       'scheduler' AS monitor_source_server, job_name, def_step_name AS step_name,
-       'Failed' AS run_status, exec_date, run_duration, instance_id, job_id,
-       sql_message_id, sql_severity, message, server, output_file_name
-FROM rows h
-"""
-
-
-# The per-step failure audit numbered by date text, in plain SQL.
-FAILED_STEP_AUDIT_SQL = _audit_sql(corrected=False)
-# The audit numbered by real start time, in plain SQL.
-FAILED_STEP_AUDIT_CORRECTED_SQL = _audit_sql(corrected=True)

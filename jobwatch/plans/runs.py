@@ -29,6 +29,7 @@ from jobwatch.functions.sqltext import REPORT_MOMENT_SQL, duration_sql, run_star
 from jobwatch.operators.filters import job_outcomes
 from jobwatch.operators.joins import KEY, keyed
 from jobwatch.operators.latest import latest_row, latest_session
+from jobwatch.operators.sequence import spread_join
 from jobwatch.plans.executing import EXECUTING_JOBS_SQL
 
 # Rows of the whole log that one instance_id range should hold on average.
@@ -38,16 +39,18 @@ ROWS_PER_RANGE = 1 << 20
 
 
 def range_width(history: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> int:
-    """Width of the instance_id ranges that give about ``rows_per_range`` rows each.
+    """Width of the instance_id ranges that hold about ``rows_per_range`` rows each at most.
 
-    One global aggregate (min, max, count) whose single row reaches the
-    driver. A job's rows within one range are then at most the range's rows,
-    however much of the log the job owns.
+    The width follows the densest hundredth of the log, found from the ids'
+    approximate percentiles, so neither an outlying id nor uneven ids put
+    more into one range. One row reaches the driver.
     """
-    lo, hi, n = history.agg(F.min("instance_id"), F.max("instance_id"), F.count("instance_id")).first()
+    steps = [k / 100 for k in range(101)]
+    ids, n = history.agg(F.percentile_approx("instance_id", steps, 10_000), F.count("instance_id")).first()
     if not n:
         return 1
-    return max(1, -(-(hi - lo + 1) * rows_per_range // n))
+    densest = min(b - a for a, b in zip(ids, ids[1:]))
+    return max(1, -(-max(1, densest) * 100 * rows_per_range // n))
 
 
 def distinct_outcomes(history: DataFrame) -> DataFrame:
@@ -178,13 +181,10 @@ def current_failure_streaks(history: DataFrame) -> DataFrame:
             F.max(F.when(F.col("run_status") != 0, F.col("instance_id"))).alias("_last_other"),
         )
         .where(F.col("_latest_status") == 0)
-        .select(F.col("job_id").alias("_s_job"), "_last_other")
-    )
-    streak = outcomes.where(F.col("run_status") == 0).join(
-        per_job,
-        (F.col("job_id") == F.col("_s_job"))
-        & (F.col("instance_id") > F.coalesce(F.col("_last_other"), F.lit(-(2**63)))),
+        .select("job_id", F.coalesce("_last_other", F.lit(-(2**63))).alias("_last_other"))
     )
+    failures = outcomes.where(F.col("run_status") == 0)
+    streak = spread_join(failures, per_job, "job_id", "instance_id").where("instance_id > _last_other")
     return streak.groupBy("job_id").agg(
         F.count(F.lit(1)).cast("long").alias("failed_runs_in_a_row"),
         F.min(F.struct("instance_id", run_start("run_date", "run_time").alias("s"))).alias("_first"),

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
+from jobwatch.operators import joins, latest, ranking
+from jobwatch.plans import runs
 from jobwatch.plans.attention import jobs_needing_attention
 from jobwatch.plans.audit import failed_step_audit
 from jobwatch.plans.executing import executing_jobs
@@ -75,3 +80,49 @@ def test_corrected_executing_text_past_one_day(spark):
     rows = {r.job_id: r for r in executing_jobs(t, AS_OF, corrected=True).collect()}
     assert rows["j02"].job_elapsed_time == "1:01:00:00"
     assert rows["j03"].job_elapsed_time == "0"
+
+
+def test_reductions_of_the_log(spark):
+    log = golden_tables(spark).history
+    ids = lambda df: sorted(r.instance_id for r in df.collect())
+    assert ids(latest.last_failed_runs(log)) == [8, 10, 12, 13, 15, 16, 23]
+    assert ids(latest.last_failed_steps(log)) == [1, 3, 7, 9, 11, 14, 22]
+    assert ids(latest.still_failing_steps(log)) == [1, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 22, 23]
+    ranked = ranking.rank_failures(latest.still_failing_steps(log)).orderBy("sequence").collect()
+    assert [r.instance_id for r in ranked] == [22, 23, 16, 15, 14, 13, 12, 11, 10, 9, 8, 7, 1]
+
+
+def test_failures_meet_their_job_state_and_step(spark):
+    t = golden_tables(spark)
+    pairs = lambda df: sorted((r.run_instance_id, r.step_instance_id) for r in df.collect())
+    details = joins.failure_details(t.jobs, t.history)
+    assert pairs(details) == [(8, 7), (10, 9), (12, 11), (15, 14), (16, 1), (23, 22)]
+    idle = joins.only_idle(details, t.live_state)
+    assert pairs(idle) == [(10, 9), (15, 14), (16, 1), (23, 22)]
+    assert pairs(joins.with_step_definition(idle, t.steps)) == [(15, 14), (16, 1), (23, 22)]
+    both = joins.with_job_and_step(latest.still_failing_steps(t.history), t.jobs, t.steps)
+    assert sorted(r.instance_id for r in both.collect()) == [1, 7, 9, 11, 14, 22]
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_a_success_logged_in_another_case_clears_the_failure(spark, corrected):
+    t = golden_tables(spark)
+    success = t.history.where("instance_id = 6").withColumn("job_id", F.lit("J05")).withColumn("instance_id", F.lit(99).cast("long"))
+    later = replace(t, history=t.history.union(success))
+    assert "j05" in {r.job_id for r in failed_jobs(t, corrected).collect()}
+    assert "j05" not in {r.job_id for r in failed_jobs(later, corrected).collect()}
+
+
+def test_a_hot_job_is_spread_over_tasks(spark):
+    """Without broadcasts, one job's failures are dealt by job and part."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (runs.current_failure_streaks(golden_tables(spark).history), failed_jobs(golden_tables(spark), corrected=True)):
+            assert "_part" in df._jdf.queryExecution().executedPlan().toString()
+        rows = {r.job_id: r for r in runs.current_failure_streaks(golden_tables(spark).history).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert {k: (r.failed_runs_in_a_row, r.first_failure_instance_id, r.last_failure_instance_id) for k, r in rows.items()} == {
+        "j05": (1, 23, 23), "j07": (1, 8, 8), "j08": (1, 10, 10), "j09": (2, 2, 16), "j10": (1, 13, 13), "j11": (1, 15, 15), "j13": (1, 12, 12),
+    }

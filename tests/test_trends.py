@@ -209,7 +209,9 @@ def test_runs_do_not_depend_on_the_id_range_width(spark, folder):
 def test_range_width_follows_the_id_span(spark):
     from jobwatch.plans.runs import range_width
 
-    ids = spark.createDataFrame([(i * 1000,) for i in range(100)], "instance_id bigint")
-    # 100 rows over 99001 ids: ranges of 10 rows are 9901 ids wide (rounded up).
-    assert range_width(ids, rows_per_range=10) == 9901
-    assert range_width(ids.where("instance_id < 0"), rows_per_range=10) == 1
+    ids = [(i * 1000,) for i in range(1000)]
+    for outliers in ([], [(10**15,)], [(-(10**15),)]):
+        table = spark.createDataFrame(ids + outliers, "instance_id bigint")
+        # A range holds about 100 rows, a thousand ids apart, whatever the outlier.
+        assert 90_000 <= range_width(table, rows_per_range=100) <= 110_000
+    assert range_width(table.limit(0), rows_per_range=10) == 1
