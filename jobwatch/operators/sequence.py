@@ -63,3 +63,17 @@ def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread: str, how:
     part = F.pmod(F.xxhash64(spread), F.lit(PARTS)).cast("int")
     repeated = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     return rows.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
+
+
+def with_next(rows: DataFrame, key: str, marked: Column, order: str = "instance_id") -> DataFrame:
+    """``rows`` with ``_next``: the smallest ``marked`` value of the key at or after the row.
+
+    ``marked`` is the row's own ``order`` value or NULL. The column
+    ``_bucket`` must hold a truncation of ``order``: the lookup works within
+    each (key, bucket), and one summary row per bucket carries answers on.
+    """
+    here = Window.partitionBy(key, "_bucket").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("_here", F.min(marked).over(here))
+    carried = rows.groupBy(key, "_bucket").agg(F.min(marked).alias("_first")).select(key, "_bucket", F.min("_first").over(later).alias("_later"))
+    return found.join(carried, [key, "_bucket"]).withColumn("_next", F.coalesce("_here", "_later")).drop("_here", "_later")

@@ -7,7 +7,10 @@ cannot be right, and steps that no path through a job can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobwatch.functions import idiv, job_key, run_start
@@ -32,7 +35,7 @@ def stale_open_runs(activity: DataFrame, sessions: DataFrame, jobs: DataFrame) -
     names = keyed(jobs).select(F.col(KEY).alias("_n_key"), F.col("name").alias("job_name"))
     return (
         open_runs(activity)
-        .join(F.broadcast(older), F.col("session_id") == F.col("_sid"))
+        .join(older, F.col("session_id") == F.col("_sid"))
         .join(names, job_key("job_id") == F.col("_n_key"), "left")
         .select("session_id", "job_id", "job_name", "start_execution_date", "agent_start_date")
     )
@@ -96,31 +99,24 @@ def flag_history(history: DataFrame, jobs: DataFrame, steps: DataFrame) -> DataF
 def validate_history(
     history: DataFrame, jobs: DataFrame, steps: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Checks the run log and writes its quarantine and its clean copy.
+    """Checks the run log and writes it to ``out_dir``, divided by ``outcome``.
 
-    Under ``out_dir``: ``quarantine`` holds every row failing a check other
-    than being a repeat; ``clean`` holds the log without repeats or failing
-    rows. Returns one row per check with the number of log rows failing it
-    (``repeated_row`` counts the copies beyond the first).
+    ``outcome=quarantine`` holds every row failing a check other than being a
+    repeat, ``outcome=clean`` the log without repeats or failing rows, and
+    ``outcome=repeat`` the further copies of clean rows; each row has its
+    checks beside it. Returns one row per check with the number of log rows
+    failing it (``repeated_row`` counts the copies beyond the first).
     """
-    flagged = cut_lineage(flag_history(history, jobs, steps))
     checks = [c for c in CHECKS if c != "repeated_row"]
-    any_bad = F.lit(False)
-    for c in checks:
-        any_bad = any_bad | F.coalesce(F.col(c), F.lit(False))
-    flagged.where(any_bad).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    (
-        flagged.where(~any_bad)
-        .select(*history.columns)
-        .dropDuplicates(["instance_id"])
-        .write.mode("errorifexists")
-        .parquet(f"{out_dir}/clean")
-    )
-    counts = flagged.agg(
-        (F.count(F.lit(1)) - F.count_distinct("instance_id")).alias("repeated_row"),
-        *[F.count(F.when(F.col(c), F.lit(1))).alias(c) for c in checks],
-    )
-    stacked = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in CHECKS)
+    flagged = flag_history(history, jobs, steps).fillna(False, checks)
+    copy = F.row_number().over(Window.partitionBy("instance_id").orderBy("instance_id"))
+    flagged = flagged.withColumn("repeated_row", copy > 1)
+    bad = reduce(or_, map(F.col, checks))
+    outcome = F.when(bad, "quarantine").when(F.col("repeated_row"), "repeat").otherwise("clean")
+    flagged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out_dir)
+    written = history.sparkSession.read.schema(flagged.schema).parquet(out_dir)
+    counts = written.agg(*(F.count_if(c).alias(c) for c in CHECKS))
+    stacked = ", ".join(f"'{c}', `{c}`" for c in CHECKS)
     return counts.selectExpr(f"stack({len(CHECKS)}, {stacked}) AS (check_name, bad_rows)")
 
 
@@ -157,10 +153,10 @@ def step_flow_reachability(steps: DataFrame) -> DataFrame:
             "left_semi",
         ).distinct()
     )
-    reached = cut_lineage(
+    frontier = cut_lineage(
         defined.where(F.col("step_id") == 1).select("job_id", "step_id", F.lit(0).alias("hops"))
     )
-    frontier = reached
+    levels = [frontier]
     level = 0
     while not frontier.isEmpty():
         level += 1
@@ -169,10 +165,11 @@ def step_flow_reachability(steps: DataFrame) -> DataFrame:
             .select(frontier.job_id, F.col("_to").alias("step_id"))
             .distinct()
         )
+        reached = reduce(DataFrame.union, levels)
         new = step_up.join(reached, ["job_id", "step_id"], "left_anti").withColumn("hops", F.lit(level))
         frontier = cut_lineage(new)
-        reached = cut_lineage(reached.unionByName(frontier))
-    return defined.join(reached, ["job_id", "step_id"], "left").select(
+        levels.append(frontier)
+    return defined.join(reduce(DataFrame.union, levels), ["job_id", "step_id"], "left").select(
         "job_id",
         "step_id",
         F.col("hops").isNotNull().alias("reachable"),

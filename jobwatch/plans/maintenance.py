@@ -5,36 +5,37 @@ export into an accumulated table keyed by ``instance_id``. A row whose id is
 already present is neither replaced nor added again (copies of a row are
 identical), so merging the same export twice changes nothing.
 
-The merge writes a new version of the table (accumulated rows plus the
-export's new rows) into a fresh folder and returns it; the caller points
-readers at the new folder, and the accumulated table is never rewritten in
-place. De-duplication and the anti-join are both keyed on ``instance_id``,
-which is unique per row and so spreads evenly over the shuffle however
+A merge appends the export's new rows and leaves the table's files as they
+are. It compares ids within the export's range only, so its cost follows the
+export. Both steps are keyed on ``instance_id``, which spreads evenly however
 skewed the jobs are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.schemas import HISTORY_COLUMNS
+from jobwatch.schemas import HISTORY_COLUMNS, JOB_HISTORY
 
 
-def new_log_rows(accumulated: DataFrame, export: DataFrame) -> DataFrame:
-    """Rows of ``export`` whose ``instance_id`` the accumulated log lacks, once each."""
-    known = accumulated.select("instance_id").alias("known")
-    fresh = export.select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"]).alias("fresh")
-    return fresh.join(known, F.col("fresh.instance_id") == F.col("known.instance_id"), "left_anti")
+def accumulated_log(spark: SparkSession, target: str) -> DataFrame:
+    """The accumulated log in the folder ``target``; no rows if it is new."""
+    try:
+        return spark.read.schema(JOB_HISTORY).parquet(target)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], JOB_HISTORY)
+        raise
 
 
-def merge_history_export(accumulated: DataFrame, export: DataFrame, out_path: str) -> DataFrame:
-    """Write accumulated log ∪ new export rows to ``out_path`` and return it.
-
-    Identical copies already inside the accumulated log are kept once.
-    """
-    spark = accumulated.sparkSession
-    base = accumulated.select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"])
-    merged = base.unionByName(new_log_rows(accumulated, export))
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+def merge_history_export(export: DataFrame, target: str) -> DataFrame:
+    """Append the rows of ``export`` that the log in ``target`` lacks, once each; returns the log."""
+    spark = export.sparkSession
+    first, last = export.agg(F.min("instance_id"), F.max("instance_id")).first()
+    if first is not None:
+        known = accumulated_log(spark, target).where(F.col("instance_id").between(first, last)).select("instance_id")
+        fresh = export.select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"])
+        fresh.join(known, "instance_id", "left_anti").select(*HISTORY_COLUMNS).write.mode("append").parquet(target)
+    return accumulated_log(spark, target)

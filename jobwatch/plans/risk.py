@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from jobwatch.functions import as_timestamp, duration_seconds, epoch_seconds, job_key, run_start, seconds_between
 from jobwatch.operators.filters import active_jobs, open_runs
 from jobwatch.operators.joins import KEY, current_activity, keyed
+from jobwatch.operators.sequence import spread_join
 from jobwatch.plans.runs import distinct_outcomes
 
 # Candidate half-lives of the recency weight, in days.
@@ -129,17 +130,29 @@ def next_run_failure_risk(
     )
 
 
-def duration_profiles(history: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per job (by key): successful runs and their median and 90th-percentile seconds."""
-    runs = distinct_outcomes(history).where(F.col("run_status") == 1)
-    q = F.percentile_approx(duration_seconds("run_duration"), [0.5, 0.9], accuracy)
-    return runs.groupBy(job_key("job_id").alias("_p_key")).agg(
-        F.count(F.lit(1)).cast("long").alias("past_runs"), q.alias("_q")
-    ).select(
-        "_p_key",
-        "past_runs",
-        F.col("_q")[0].cast("long").alias("forecast_seconds"),
-        F.col("_q")[1].cast("long").alias("upper_seconds"),
+def remaining_forecast(running: DataFrame, history: DataFrame, usual: float = 0.9, accuracy: int = 10_000) -> DataFrame:
+    """``running`` (job key, elapsed_seconds) with a forecast of each run's total duration.
+
+    Only successful runs that lasted longer than the time already gone tell
+    how long this one will take: ``forecast_seconds`` is their median and
+    ``upper_seconds`` their ``usual`` percentile. ``overrun_risk`` is the
+    share of them beyond the ``usual`` percentile of all runs. A run longer
+    than any before has risk one and its own time as forecast; a job without
+    past runs has NULL for all three.
+    """
+    runs = keyed(distinct_outcomes(history)).where("run_status = 1").select(KEY, "instance_id", duration_seconds("run_duration").alias("_lasted"))
+    past = spread_join(runs, running.select(KEY, "elapsed_seconds").distinct(), KEY, "instance_id")
+    longer = F.when(F.col("_lasted") > F.col("elapsed_seconds"), F.col("_lasted"))
+    told = past.groupBy(KEY, "elapsed_seconds").agg(
+        F.count("*").alias("past_runs"), F.count(longer).alias("_longer"), F.percentile_approx(longer, [0.5, usual], accuracy).alias("_q")
+    )
+    unusual = F.least(F.lit(1.0), (1 - usual) * F.col("past_runs") / F.col("_longer"))
+    seen = F.col("past_runs").isNotNull()
+    return running.join(told, [KEY, "elapsed_seconds"], "left").select(
+        *running.columns,
+        F.coalesce("past_runs", F.lit(0)).alias("past_runs"),
+        *(F.when(seen, F.coalesce(F.col("_q")[k], "elapsed_seconds")).cast("long").alias(n) for k, n in enumerate(("forecast_seconds", "upper_seconds"))),
+        F.when(F.col("_longer") > 0, unusual).when(seen, 1.0).alias("overrun_risk"),
     )
 
 
@@ -149,27 +162,29 @@ def run_duration_forecast(
     sessions: DataFrame,
     live_state: DataFrame,
     as_of: str | Column | None = None,
+    warn_from: float = 0.5,
 ) -> DataFrame:
-    """Forecast each running job's total duration and flag likely overruns."""
-    now = as_timestamp(as_of)
+    """Forecast each running job's total duration and warn of likely overruns.
+
+    ``warning`` turns true once a run is at least ``warn_from`` likely to
+    last longer than nine of ten past runs, which is before it has.
+    """
     running = (
         keyed(open_runs(current_activity(activity, sessions)))
         .where(F.col("start_execution_date").isNotNull())
-        .select(KEY, "job_id", "start_execution_date")
         .join(keyed(active_jobs(live_state)).select(KEY), KEY, "left_semi")
+        .select(KEY, "job_id", "start_execution_date", seconds_between("start_execution_date", as_timestamp(as_of)).alias("elapsed_seconds"))
     )
-    profiles = duration_profiles(history)
-    joined = running.join(profiles, F.col(KEY) == F.col("_p_key"))
-    elapsed = seconds_between("start_execution_date", now)
-    return joined.select(
+    end = lambda seconds: F.timestamp_add("SECOND", F.col(seconds), F.col("start_execution_date"))
+    return remaining_forecast(running, history).select(
         "job_id",
         "start_execution_date",
-        elapsed.alias("elapsed_seconds"),
+        "elapsed_seconds",
         "past_runs",
         "forecast_seconds",
         "upper_seconds",
-        F.timestamp_add("SECOND", F.col("forecast_seconds"), F.col("start_execution_date")).alias("expected_end"),
-        F.timestamp_add("SECOND", F.col("upper_seconds"), F.col("start_execution_date")).alias("latest_usual_end"),
-        (elapsed > F.col("forecast_seconds")).alias("past_usual_duration"),
-        (elapsed > F.col("upper_seconds")).alias("overrunning"),
+        end("forecast_seconds").alias("expected_end"),
+        end("upper_seconds").alias("latest_usual_end"),
+        "overrun_risk",
+        (F.col("overrun_risk") >= warn_from).alias("warning"),
     )

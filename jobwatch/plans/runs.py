@@ -14,7 +14,7 @@ ranges with a window over one summary row per (job, range), which is tiny.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobwatch.functions import (
@@ -29,7 +29,7 @@ from jobwatch.functions.sqltext import REPORT_MOMENT_SQL, duration_sql, run_star
 from jobwatch.operators.filters import job_outcomes
 from jobwatch.operators.joins import KEY, keyed
 from jobwatch.operators.latest import latest_row, latest_session
-from jobwatch.operators.sequence import spread_join
+from jobwatch.operators.sequence import spread_join, with_next
 from jobwatch.plans.executing import EXECUTING_JOBS_SQL
 
 # Rows of the whole log that one instance_id range should hold on average.
@@ -80,27 +80,7 @@ def history_runs(history: DataFrame, bucket_ids: int | None = None) -> DataFrame
         .repartition("job_id", "_bucket")
         .distinct()
     )
-    outcome_id = F.when(F.col("step_id") == 0, F.col("instance_id"))
-    in_bucket = (
-        Window.partitionBy("job_id", "_bucket")
-        .orderBy(F.col("instance_id").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rows = rows.withColumn("_next_here", F.min(outcome_id).over(in_bucket))
-    later = (
-        Window.partitionBy("job_id")
-        .orderBy(F.col("_bucket").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    summary = (
-        rows.groupBy("job_id", "_bucket")
-        .agg(F.min(outcome_id).alias("_first"))
-        .withColumn("_next_later", F.min("_first").over(later))
-        .drop("_first")
-    )
-    rows = rows.join(summary, ["job_id", "_bucket"]).withColumn(
-        "_run", F.coalesce("_next_here", "_next_later")
-    )
+    rows = with_next(rows, "job_id", F.when(F.col("step_id") == 0, F.col("instance_id"))).withColumnRenamed("_next", "_run")
     is_step = F.col("step_id") > 0
     start = run_start("run_date", "run_time")
     runs = rows.groupBy("job_id", "_run").agg(
@@ -126,6 +106,34 @@ def history_runs(history: DataFrame, bucket_ids: int | None = None) -> DataFrame
     )
 
 
+def failure_recovery_times(history: DataFrame, bucket_ids: int | None = None) -> DataFrame:
+    """Every outage of every job: from its first failed run to the next success.
+
+    A failed run belongs to the outage that the job's next success ends, so
+    grouping by that success gives the outages; those still going have none.
+    """
+    if bucket_ids is None:
+        bucket_ids = range_width(history)
+    runs = run_durations(history).where("run_status IN (0, 1)").withColumn("job_id", job_key("job_id"))
+    runs = runs.withColumn("_bucket", idiv(F.col("instance_id"), bucket_ids))
+    success, failure = (F.when(F.col("run_status") == s, F.col("instance_id")) for s in (1, 0))
+    outages = with_next(runs, "job_id", success).groupBy("job_id", "_next").agg(
+        F.min(failure).alias("first_failure_instance_id"),
+        F.min_by("run_end", failure).alias("failed_at"),
+        F.count(failure).alias("failed_runs"),
+        F.max_by("run_end", success).alias("recovered_at"),
+    )
+    return outages.where("failed_runs > 0").select(
+        "first_failure_instance_id",
+        "job_id",
+        "failed_at",
+        "failed_runs",
+        F.col("_next").alias("recovered_instance_id"),
+        "recovered_at",
+        (epoch_seconds("recovered_at") - epoch_seconds("failed_at")).cast("long").alias("seconds_to_recover"),
+    )
+
+
 def run_durations(history: DataFrame) -> DataFrame:
     """Every completed run with its decoded start, duration and end."""
     outcomes = distinct_outcomes(history)

@@ -12,17 +12,19 @@ lower-cased on load, and every join between tables compares ids through
 :func:`jobwatch.functions.job_key`, so ids match ignoring case while each
 table keeps its own values for display.
 
-The run log may hold identical copies of a row (same ``instance_id``). The
-reports are built so that copies never change an answer: per-job reductions
-pick the latest row with ``max_by``, and where rows are counted the log is
-first reduced, then de-duplicated. The full log is therefore never shuffled
-only to drop copies; :meth:`JobTables.distinct_history` does it when a
-caller wants the collapsed log itself.
+The run log may hold identical copies of a row (same ``instance_id``).
+Loading keeps one of them and adds a normalized job key to every table with
+job ids. The reports are built so that copies never change an answer:
+per-job reductions pick the latest row, and where rows are counted the log
+is first reduced, then de-duplicated. They read the rows as stored
+(``stored=True``), so the full log isn't shuffled only to drop copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ from pyspark.sql.types import (
 )
 
 from jobwatch import schemas
+from jobwatch.functions import job_key
 
 _WIDENS_TO = {
     IntegerType(): {ByteType(), ShortType(), IntegerType()},
@@ -120,99 +123,78 @@ def _split_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class JobTables:
-    """The six tables one scheduler exposes, ready for the reports.
+    """The tables one scheduler exposes, ready for the reports; those not loaded are None.
 
     All belong to one scheduler: sessions and ``instance_id`` are only
     meaningful within it, so tables of several schedulers must never be
     concatenated (see :func:`jobwatch.plans.attention.attention_across_schedulers`).
     """
 
-    jobs: DataFrame
-    steps: DataFrame
-    history: DataFrame
-    activity: DataFrame
-    sessions: DataFrame
-    live_state: DataFrame
+    jobs: DataFrame | None = None
+    steps: DataFrame | None = None
+    history: DataFrame | None = None
+    activity: DataFrame | None = None
+    sessions: DataFrame | None = None
+    live_state: DataFrame | None = None
     quarantined: dict[str, DataFrame] = field(default_factory=dict)
 
     def with_live_state(self, live_state: DataFrame) -> "JobTables":
         """The same tables with another reading of the live state."""
         return replace(self, live_state=live_state)
 
-    def distinct_history(self) -> DataFrame:
-        """The run log with identical copies of a row kept once.
 
-        Copies share their ``instance_id``; the shuffle is keyed on it, which
-        spreads evenly however skewed the jobs are.
-        """
-        return self.history.dropDuplicates(["instance_id"])
+#: The name of each table in :class:`JobTables`.
+FIELDS = {
+    "jobs": "jobs",
+    "job_steps": "steps",
+    "job_history": "history",
+    "job_activity": "activity",
+    "agent_sessions": "sessions",
+    "live_state": "live_state",
+}
+#: The column that holds a job's id in one case.
+JOB_KEY = "job_key"
 
 
 def load_job_tables(
-    spark: SparkSession, path: str, fmt: str = "parquet", suffix: str = ".parquet"
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    suffix: str = ".parquet",
+    names: Iterable[str] = tuple(FIELDS),
+    stored: bool = False,
 ) -> JobTables:
-    """Read a scheduler's six tables from a folder under fixed schemas.
+    """Read a scheduler's tables ``names`` from a folder under fixed schemas.
 
     Rows with a NULL key are quarantined and available in
-    ``JobTables.quarantined`` by table name.
+    ``JobTables.quarantined`` by table name. Identical copies of a run-log
+    row are kept once, and tables with job ids get the column ``job_key``;
+    ``stored=True`` gives the rows and columns as they are stored.
     """
     loaded: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
-    for name in schemas.TABLES:
+    for name in names:
         if name == "live_state":
-            raw = spark.read.format(fmt).load(table_path(path, name, suffix))
-            df = load_live_state(raw)
+            df = load_live_state(spark.read.format(fmt).load(table_path(path, name, suffix)))
         else:
             df = read_table(spark, path, name, fmt, suffix)
-        loaded[name], quarantined[name] = _split_keys(df, schemas.KEY_COLUMNS[name])
-    return JobTables(
-        jobs=loaded["jobs"],
-        steps=loaded["job_steps"],
-        history=loaded["job_history"],
-        activity=loaded["job_activity"],
-        sessions=loaded["agent_sessions"],
-        live_state=loaded["live_state"],
-        quarantined=quarantined,
-    )
+        df, quarantined[name] = _split_keys(df, schemas.KEY_COLUMNS[name])
+        if not stored:
+            # The shuffle is keyed on instance_id, which spreads evenly however skewed the jobs are.
+            df = df.dropDuplicates(["instance_id"]) if name == "job_history" else df
+            df = df.withColumn(JOB_KEY, job_key("job_id")) if "job_id" in df.columns else df
+        loaded[FIELDS[name]] = df
+    return JobTables(**loaded, quarantined=quarantined)
 
 
 def load_summary(tables: JobTables) -> DataFrame:
-    """One row per table: rows available to reports and rows quarantined.
-
-    The run log counts each distinct ``instance_id`` once, since identical
-    copies of a log row are one row to every report.
-    """
-    named = {
-        "jobs": tables.jobs,
-        "job_steps": tables.steps,
-        "job_history": tables.history,
-        "job_activity": tables.activity,
-        "agent_sessions": tables.sessions,
-        "live_state": tables.live_state,
-    }
+    """One row per loaded table: rows available to reports and rows quarantined."""
     parts = []
-    for name, df in named.items():
-        ident = F.col("instance_id") if name == "job_history" else F.lit(None).cast("long")
-        both = df.select(ident.alias("instance_id"), F.lit(False).alias("bad"))
-        bad = tables.quarantined.get(name)
-        if bad is not None:
-            both = both.unionByName(bad.select(ident.alias("instance_id"), F.lit(True).alias("bad")))
-        loaded = (
-            F.count_distinct(F.when(~F.col("bad"), F.col("instance_id")))
-            if name == "job_history"
-            else F.count(F.when(~F.col("bad"), F.lit(1)))
-        )
-        parts.append(
-            both.agg(
-                F.lit(name).alias("table_name"),
-                loaded.cast("long").alias("rows_loaded"),
-                F.count(F.when(F.col("bad"), F.lit(1))).cast("long").alias("rows_quarantined"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, bad in tables.quarantined.items():
+        rows = getattr(tables, FIELDS[name]).select(F.lit(False).alias("bad")).unionByName(bad.select(F.lit(True).alias("bad")))
+        counts = (F.count_if(~F.col("bad")).alias("rows_loaded"), F.count_if("bad").alias("rows_quarantined"))
+        parts.append(rows.agg(*counts).select(F.lit(name).alias("table_name"), "rows_loaded", "rows_quarantined"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # The landed live state named and typed, job ids lower-cased, in plain SQL.

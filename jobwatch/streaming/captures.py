@@ -11,18 +11,12 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.functions import job_key
-from jobwatch.operators.filters import IDLE, open_runs
-from jobwatch.operators.joins import (
-    KEY,
-    current_activity,
-    failure_details_keyed,
-    keyed,
-    with_step_definition,
-)
+from jobwatch.functions import duration_seconds, name_key, run_start
+from jobwatch.operators.filters import IDLE
+from jobwatch.operators.joins import KEY, keyed
 from jobwatch.operators.sequence import with_previous
 from jobwatch.sources.tables import JobTables
 from jobwatch.streaming.landing import normalize_captures
@@ -55,47 +49,47 @@ def executing_timeline(captures: DataFrame) -> DataFrame:
     )
 
 
+def failures_at(captures: DataFrame, history: DataFrame) -> DataFrame:
+    """Each capture with its job's latest outcome and latest failed step known by then.
+
+    A log row is known once it has ended. ``captures`` has the job key and
+    ``captured_at``; added are ``outcome`` (instance_id, run_status) and
+    ``failed_step`` (instance_id, step_id, step_name), NULL if there is none.
+    Rows meet per job and day, and one summary row a day carries the latest
+    ones on, so a job with a long log still spreads over its days.
+    """
+    log = keyed(history).where((F.col("step_id") == 0) | (F.col("run_status") == 0))
+    ended = F.timestamp_add("SECOND", duration_seconds("run_duration"), run_start("run_date", "run_time"))
+    outcome = F.when(F.col("step_id") == 0, F.struct("instance_id", "run_status"))
+    failed_step = F.when(F.col("step_id") > 0, F.struct("instance_id", "step_id", "step_name"))
+    latest = {"outcome": outcome, "failed_step": failed_step}
+    log = log.select(KEY, ended.alias("at"), *(c.alias(n) for n, c in latest.items())).where(F.col("at").isNotNull())
+    rows = captures.withColumn("at", F.col("captured_at")).unionByName(log, allowMissingColumns=True).withColumn("_day", F.to_date("at"))
+    # The default frame takes in rows of the same moment: a run that ended just then is known.
+    today, before = Window.partitionBy(KEY, "_day").orderBy("at"), Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(KEY, "_day").agg(*(F.max(n).alias(n) for n in latest))
+    carried = days.select(KEY, "_day", *(F.max(n).over(before).alias(f"_{n}") for n in latest))
+    rows = rows.select(*captures.columns, "_day", *(F.max(n).over(today).alias(n) for n in latest)).where("captured_at IS NOT NULL")
+    return rows.join(carried, [KEY, "_day"]).select(*captures.columns, *(F.greatest(n, f"_{n}").alias(n) for n in latest))
+
+
 def attention_membership(captures: DataFrame, t: JobTables) -> DataFrame:
     """Per capture and job: 'executing', 'failed' or NULL (not in the report).
 
-    Membership in the attention report depends on the live state only
-    through ``state`` and ``current_step``; everything else it needs (open
-    newest-session runs, step definitions, failed latest runs) is fixed by
-    the other tables. Those parts are computed once as job-key sets and
-    joined to every capture, instead of running the report per capture.
+    A job is executing if its captured state isn't idle and its captured step
+    is defined. It is failed if it was idle and the latest run that had ended
+    by then failed, with a failed step that is still defined under its name.
+    Jobs and steps are taken as they are today.
     """
-    running_keys = (
-        keyed(t.jobs)
-        .select(KEY)
-        .join(
-            keyed(open_runs(current_activity(t.activity, t.sessions))).select(KEY),
-            KEY,
-            "left_semi",
-        )
-        .withColumn("_can_run", F.lit(True))
-    )
-    step_keys = keyed(t.steps).select(
-        F.col(KEY).alias("_s_key"), F.col("step_id").alias("_s_step"), F.lit(True).alias("_has_step")
-    )
-    failed_keys = (
-        with_step_definition(failure_details_keyed(t.jobs, t.history), t.steps)
-        .select(F.col(KEY).alias("_f_key"))
-        .distinct()
-        .withColumn("_failed", F.lit(True))
-    )
-    rows = normalize_captures(captures).select(
-        "captured_at", "job_id", "state", "current_step", job_key("job_id").alias(KEY)
-    )
-    rows = (
-        rows.join(running_keys, KEY, "left")
-        .join(step_keys, (F.col(KEY) == F.col("_s_key")) & (F.col("current_step") == F.col("_s_step")), "left")
-        .join(failed_keys, F.col(KEY) == F.col("_f_key"), "left")
-    )
-    state = F.col("state")
-    status = F.when(
-        state.isNotNull() & (state != IDLE) & F.col("_can_run").isNotNull() & F.col("_has_step").isNotNull(),
-        F.lit("executing"),
-    ).when((state == IDLE) & F.col("_failed").isNotNull(), F.lit("failed"))
+    rows = keyed(normalize_captures(captures)).select(KEY, "captured_at", "job_id", "state", "current_step")
+    rows = failures_at(rows.join(keyed(t.jobs).select(KEY).distinct(), KEY, "left_semi"), t.history)
+    steps = keyed(t.steps).select(KEY, F.col("step_id").alias("_step"), name_key("step_name").alias("_name")).distinct()
+    running = steps.select(KEY, F.col("_step").alias("current_step"), F.lit(True).alias("_runs")).distinct()
+    rows = rows.join(running, [KEY, "current_step"], "left")
+    rows = rows.withColumn("_step", F.col("failed_step.step_id")).withColumn("_name", name_key("failed_step.step_name"))
+    rows = rows.join(steps.withColumn("_defined", F.lit(True)), [KEY, "_step", "_name"], "left")
+    failed = (F.col("state") == IDLE) & (F.col("outcome.run_status") == 0) & F.col("_defined")
+    status = F.when((F.col("state") != IDLE) & F.col("_runs"), "executing").when(failed, "failed")
     return rows.select("captured_at", "job_id", status.alias("status"))
 
 

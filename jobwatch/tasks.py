@@ -4,7 +4,7 @@ Every function here takes a SparkSession and the folder holding the
 scheduler's tables (``jobs``, ``job_steps``, ``job_history``,
 ``job_activity``, ``agent_sessions``, ``live_state`` and, for the streaming
 jobs, ``state_snapshots``, each stored as ``<name>.parquet``), and returns a
-lazy DataFrame. Jobs that write (publishing, landing, merging, validating)
+DataFrame. Jobs that write (publishing, landing, merging, validating)
 write under the session's shared folder (``spark.checkpoint.dir``) unless
 given a target.
 
@@ -15,10 +15,12 @@ gives the same answer; pass ``as_of`` to report on another moment.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import enrich, filters, joins, latest, ranking
-from jobwatch.plans import catalog, health, risk, runs, stats
+from jobwatch.plans import catalog, health, risk, runs, schedules, stats
 from jobwatch.plans.attention import jobs_needing_attention as _attention
 from jobwatch.plans.attention import one_reading
 from jobwatch.plans.audit import failed_step_audit as _audit
@@ -26,8 +28,9 @@ from jobwatch.plans.executing import executing_jobs as _executing
 from jobwatch.plans.failed import failed_jobs as _failed
 from jobwatch.session import new_output_dir
 from jobwatch.sources import publish
-from jobwatch.streaming import captures, landing, refresh
+from jobwatch.streaming import captures, landing, refresh, status
 from jobwatch.sources.tables import (
+    FIELDS,
     JobTables,
     load_job_tables as _load_job_tables,
     load_live_state as _load_live_state,
@@ -41,9 +44,9 @@ REPORT_MOMENT = "2026-06-05 12:00:00"
 DEFAULT_SOURCE_NAME = "scheduler"
 
 
-def tables(spark: SparkSession, path: str) -> JobTables:
-    """The scheduler tables under ``path``."""
-    return _load_job_tables(spark, path)
+def tables(spark: SparkSession, path: str, *names: str) -> JobTables:
+    """The scheduler tables ``names`` (by default all) under ``path``, as they are stored."""
+    return _load_job_tables(spark, path, names=names or FIELDS, stored=True)
 
 
 # Reports -----------------------------------------------------------------
@@ -51,12 +54,12 @@ def tables(spark: SparkSession, path: str) -> JobTables:
 
 def executing_jobs(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Jobs running at ``as_of``, with current step and elapsed times."""
-    return _executing(tables(spark, path), as_of)
+    return _executing(one_reading(tables(spark, path)), as_of)
 
 
 def executing_jobs_corrected(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Running jobs with elapsed text that stays right past one day."""
-    return _executing(tables(spark, path), as_of, corrected=True)
+    return _executing(one_reading(tables(spark, path)), as_of, corrected=True)
 
 
 def failed_jobs(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +103,7 @@ def failed_step_audit_corrected(
 
 def load_job_tables(spark: SparkSession, path: str) -> DataFrame:
     """What each scheduler table holds after loading: rows loaded and quarantined."""
-    return load_summary(tables(spark, path))
+    return load_summary(_load_job_tables(spark, path))
 
 
 def load_live_state(spark: SparkSession, path: str) -> DataFrame:
@@ -113,67 +116,67 @@ def load_live_state(spark: SparkSession, path: str) -> DataFrame:
 
 def active_jobs(spark: SparkSession, path: str) -> DataFrame:
     """Live-state rows of jobs that are not idle."""
-    return filters.active_jobs(tables(spark, path).live_state)
+    return filters.active_jobs(tables(spark, path, "live_state").live_state)
 
 
 def idle_jobs(spark: SparkSession, path: str) -> DataFrame:
     """Live-state rows of idle jobs."""
-    return filters.idle_jobs(tables(spark, path).live_state)
+    return filters.idle_jobs(tables(spark, path, "live_state").live_state)
 
 
 def open_runs(spark: SparkSession, path: str) -> DataFrame:
     """Activity rows of runs requested and not stopped."""
-    return filters.open_runs(tables(spark, path).activity)
+    return filters.open_runs(tables(spark, path, "job_activity").activity)
 
 
 def job_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """Whole-job outcome rows of the run log."""
-    return filters.job_outcomes(tables(spark, path).history)
+    return filters.job_outcomes(tables(spark, path, "job_history").history)
 
 
 def step_failures(spark: SparkSession, path: str) -> DataFrame:
     """Failed step rows of the run log."""
-    return filters.step_failures(tables(spark, path).history)
+    return filters.step_failures(tables(spark, path, "job_history").history)
 
 
 def clean_descriptions(spark: SparkSession, path: str) -> DataFrame:
     """Jobs with the placeholder description blanked."""
-    return filters.clean_descriptions(tables(spark, path).jobs)
+    return filters.clean_descriptions(tables(spark, path, "jobs").jobs)
 
 
 def normalize_steps(spark: SparkSession, path: str) -> DataFrame:
     """Steps with lower-cased subsystem and database name."""
-    return filters.normalize_steps(tables(spark, path).steps)
+    return filters.normalize_steps(tables(spark, path, "job_steps").steps)
 
 
 def with_request_message(spark: SparkSession, path: str) -> DataFrame:
     """Live state with the requester message."""
-    return filters.with_request_message(tables(spark, path).live_state)
+    return filters.with_request_message(tables(spark, path, "live_state").live_state)
 
 
 def exclude_job_names(spark: SparkSession, path: str) -> DataFrame:
     """Jobs that are not retired."""
-    return filters.exclude_job_names(tables(spark, path).jobs)
+    return filters.exclude_job_names(tables(spark, path, "jobs").jobs)
 
 
 def label_history(spark: SparkSession, path: str) -> DataFrame:
     """Run-log rows with status label and date text."""
-    return enrich.label_history(tables(spark, path).history)
+    return enrich.label_history(tables(spark, path, "job_history").history)
 
 
 def with_run_start(spark: SparkSession, path: str) -> DataFrame:
     """Run-log rows with their decoded start."""
-    return enrich.with_run_start(tables(spark, path).history)
+    return enrich.with_run_start(tables(spark, path, "job_history").history)
 
 
 def with_duration_seconds(spark: SparkSession, path: str) -> DataFrame:
     """Run-log rows with their decoded duration."""
-    return enrich.with_duration_seconds(tables(spark, path).history)
+    return enrich.with_duration_seconds(tables(spark, path, "job_history").history)
 
 
 def with_elapsed_text(spark: SparkSession, path: str) -> DataFrame:
     """Elapsed text of each run-log row's decoded duration."""
-    history = enrich.with_duration_seconds(tables(spark, path).history)
+    history = enrich.with_duration_seconds(tables(spark, path, "job_history").history)
     return enrich.with_elapsed_text(
         history.select("instance_id", history["duration_seconds"].alias("seconds")),
         "seconds",
@@ -183,19 +186,19 @@ def with_elapsed_text(spark: SparkSession, path: str) -> DataFrame:
 
 def with_recorded_elapsed(spark: SparkSession, path: str) -> DataFrame:
     """Each run-log row's recorded duration as the failed report reads it."""
-    return enrich.with_recorded_elapsed(tables(spark, path).history).select(
+    return enrich.with_recorded_elapsed(tables(spark, path, "job_history").history).select(
         "instance_id", "recorded_seconds", "recorded_text"
     )
 
 
 def summarize_running_commands(spark: SparkSession, path: str) -> DataFrame:
     """Step commands as the executing report shows them."""
-    return enrich.summarize_running_commands(tables(spark, path).steps)
+    return enrich.summarize_running_commands(tables(spark, path, "job_steps").steps)
 
 
 def summarize_failed_commands(spark: SparkSession, path: str) -> DataFrame:
     """Step commands as the failed report shows them."""
-    return enrich.summarize_failed_commands(tables(spark, path).steps)
+    return enrich.summarize_failed_commands(tables(spark, path, "job_steps").steps)
 
 
 # Reductions ----------------------------------------------------------------
@@ -203,37 +206,37 @@ def summarize_failed_commands(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_session(spark: SparkSession, path: str) -> DataFrame:
     """The newest scheduler session(s) by start time."""
-    return latest.latest_session(tables(spark, path).sessions)
+    return latest.latest_session(tables(spark, path, "agent_sessions").sessions)
 
 
 def latest_outcome_ids(spark: SparkSession, path: str) -> DataFrame:
     """Each job's latest outcome-row id."""
-    return latest.latest_outcome_ids(tables(spark, path).history)
+    return latest.latest_outcome_ids(tables(spark, path, "job_history").history)
 
 
 def latest_failed_step_ids(spark: SparkSession, path: str) -> DataFrame:
     """Each job's latest failed-step-row id."""
-    return latest.latest_failed_step_ids(tables(spark, path).history)
+    return latest.latest_failed_step_ids(tables(spark, path, "job_history").history)
 
 
 def last_failed_runs(spark: SparkSession, path: str) -> DataFrame:
     """Each job's latest outcome row, when it failed."""
-    return latest.last_failed_runs(tables(spark, path).history)
+    return latest.last_failed_runs(tables(spark, path, "job_history").history)
 
 
 def last_failed_steps(spark: SparkSession, path: str) -> DataFrame:
     """Each job's latest failed step row."""
-    return latest.last_failed_steps(tables(spark, path).history)
+    return latest.last_failed_steps(tables(spark, path, "job_history").history)
 
 
 def still_failing_steps(spark: SparkSession, path: str) -> DataFrame:
     """Latest row of every job step, when it failed."""
-    return latest.still_failing_steps(tables(spark, path).history)
+    return latest.still_failing_steps(tables(spark, path, "job_history").history)
 
 
 def rank_failures(spark: SparkSession, path: str) -> DataFrame:
     """Still-failing steps numbered newest first by date text."""
-    return ranking.rank_failures(latest.still_failing_steps(tables(spark, path).history))
+    return ranking.rank_failures(latest.still_failing_steps(tables(spark, path, "job_history").history))
 
 
 # Joins -----------------------------------------------------------------------
@@ -241,26 +244,26 @@ def rank_failures(spark: SparkSession, path: str) -> DataFrame:
 
 def current_activity(spark: SparkSession, path: str) -> DataFrame:
     """Activity rows of the newest scheduler session."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_activity", "agent_sessions")
     return joins.current_activity(t.activity, t.sessions)
 
 
 def running_jobs(spark: SparkSession, path: str) -> DataFrame:
     """Jobs with newest-session activity and a non-idle live state."""
-    t = tables(spark, path)
+    t = tables(spark, path, "jobs", "job_activity", "agent_sessions", "live_state")
     return joins.running_jobs(t.jobs, t.activity, t.sessions, t.live_state)
 
 
 def with_current_step(spark: SparkSession, path: str) -> DataFrame:
     """Running jobs with the step the live state names."""
-    t = tables(spark, path)
+    t = tables(spark, path, "jobs", "job_activity", "agent_sessions", "live_state", "job_steps")
     running = joins.running_jobs_keyed(t.jobs, t.activity, t.sessions, t.live_state)
     return joins.with_current_step(running, t.steps).drop(joins.KEY)
 
 
 def with_previous_step(spark: SparkSession, path: str) -> DataFrame:
     """Running jobs with the log row of their last executed step."""
-    t = tables(spark, path)
+    t = tables(spark, path, "jobs", "job_activity", "agent_sessions", "live_state", "job_history")
     running = joins.running_jobs_keyed(t.jobs, t.activity, t.sessions, t.live_state)
     return joins.with_previous_step(running, t.history).drop(joins.KEY)
 
@@ -282,26 +285,26 @@ def with_job_elapsed(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT)
 
 def failure_details(spark: SparkSession, path: str) -> DataFrame:
     """Failed latest runs paired with the job's latest failed step."""
-    t = tables(spark, path)
+    t = tables(spark, path, "jobs", "job_history")
     return joins.failure_details(t.jobs, t.history)
 
 
 def only_idle(spark: SparkSession, path: str) -> DataFrame:
     """Failure pairs of jobs idle now."""
-    t = tables(spark, path)
+    t = tables(spark, path, "jobs", "job_history", "live_state")
     return joins.only_idle(joins.failure_details(t.jobs, t.history), t.live_state)
 
 
 def with_step_definition(spark: SparkSession, path: str) -> DataFrame:
     """Idle failures with their step definition, by id and name."""
-    t = tables(spark, path)
+    t = tables(spark, path, "jobs", "job_history", "live_state", "job_steps")
     idle = joins.only_idle(joins.failure_details(t.jobs, t.history), t.live_state)
     return joins.with_step_definition(idle, t.steps)
 
 
 def with_job_and_step(spark: SparkSession, path: str) -> DataFrame:
     """Still-failing steps with their job and step definition, by ids."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs", "job_steps")
     return joins.with_job_and_step(latest.still_failing_steps(t.history), t.jobs, t.steps)
 
 
@@ -341,25 +344,50 @@ def captures_source(path: str) -> str:
 
 
 def publish_attention_snapshot(
-    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT, target: str | None = None
+    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT, target: str = "attention_snapshot"
 ) -> DataFrame:
-    """Publishes the attention report for ``as_of`` to ``target``; returns the rows written."""
-    target = target or new_output_dir(spark, "attention")
-    report = _attention(tables(spark, path), as_of)
-    return publish.publish_snapshot(report, target, as_of)
+    """Publishes the attention report for ``as_of`` to ``target``, a table name or folder; returns the rows written."""
+    return publish.publish_snapshot(_attention(tables(spark, path), as_of), target, as_of)
+
+
+def published_report_by_name(
+    spark: SparkSession,
+    path: str,
+    table: str = "attention_report",
+    moments: Sequence[str] = ("2026-06-05 13:00:00", REPORT_MOMENT),
+) -> DataFrame:
+    """Publishes the attention report for each of ``moments`` in turn; returns what plain SQL reads then."""
+    for moment in moments:
+        publish_attention_snapshot(spark, path, moment, table)
+    return spark.sql(f"SELECT * FROM {table}")
 
 
 def refresh_attention_stream(
-    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None, landed: str | None = None
 ) -> DataFrame:
-    """Runs the refresh stream over the landed captures until caught up; returns the published rows."""
-    target = target or new_output_dir(spark, "attention-live")
-    checkpoint = checkpoint or f"{target}/_checkpoint"
-    query = refresh.refresh_attention(
-        spark, captures_source(path), lambda: tables(spark, path), target, checkpoint
+    """Runs the refresh stream over the captures until caught up; returns the published rows.
+
+    To go on from an earlier run, pass its ``target``, ``checkpoint`` and ``landed`` captures.
+    """
+    made = new_output_dir(spark, "attention-live")
+    return refresh.catch_up(
+        spark,
+        captures_source(path),
+        lambda: tables(spark, path),
+        target or f"{made}/report",
+        checkpoint or f"{made}/checkpoint",
+        landed or f"{made}/captures",
     )
-    query.awaitTermination()
-    return publish.read_published(spark, target)
+
+
+def job_status_from_log_stream(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Runs the run log through the status stream until caught up; returns each job's latest outcome and failed step."""
+    made = new_output_dir(spark, "job-status")
+    target = target or f"{made}/status"
+    status.keep_status(spark, f"{path.rstrip('/')}/job_history.parque[t]", target, checkpoint or f"{made}/checkpoint").awaitTermination()
+    return status.read_status(spark, target)
 
 
 def land_state_snapshots(
@@ -372,19 +400,30 @@ def land_state_snapshots(
     return landing.read_landed(spark, target).drop(landing.DAY)
 
 
-def snapshot_state_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Each capture at which a job's state changed, from the landed captures."""
-    return captures.snapshot_state_changes(land_state_snapshots(spark, path))
+def snapshot_state_changes(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Each capture at which a job's state changed.
+
+    Like the other capture jobs, it lands the captures first; given an
+    earlier run's ``target`` and ``checkpoint`` it lands new ones only.
+    """
+    return captures.snapshot_state_changes(land_state_snapshots(spark, path, target, checkpoint))
 
 
-def executing_timeline(spark: SparkSession, path: str) -> DataFrame:
-    """Active, executing and idle job counts per capture, from the landed captures."""
-    return captures.executing_timeline(land_state_snapshots(spark, path))
+def executing_timeline(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Active, executing and idle job counts per capture."""
+    return captures.executing_timeline(land_state_snapshots(spark, path, target, checkpoint))
 
 
-def attention_changes_stream(spark: SparkSession, path: str) -> DataFrame:
+def attention_changes_stream(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Jobs entering or leaving the attention report between captures."""
-    return captures.attention_changes(land_state_snapshots(spark, path), tables(spark, path))
+    landed = land_state_snapshots(spark, path, target, checkpoint)
+    return captures.attention_changes(landed, tables(spark, path, "jobs", "job_steps", "job_history"))
 
 
 # Runs and statistics --------------------------------------------------------
@@ -392,27 +431,32 @@ def attention_changes_stream(spark: SparkSession, path: str) -> DataFrame:
 
 def history_runs(spark: SparkSession, path: str) -> DataFrame:
     """Runs rebuilt from the log."""
-    return runs.history_runs(tables(spark, path).history)
+    return runs.history_runs(tables(spark, path, "job_history").history)
 
 
 def run_durations(spark: SparkSession, path: str) -> DataFrame:
     """Completed runs with decoded start, duration and end."""
-    return runs.run_durations(tables(spark, path).history)
+    return runs.run_durations(tables(spark, path, "job_history").history)
+
+
+def failure_recovery_times(spark: SparkSession, path: str) -> DataFrame:
+    """Every job's outages, with the time until the next success."""
+    return runs.failure_recovery_times(tables(spark, path, "job_history").history)
 
 
 def concurrency_profile(spark: SparkSession, path: str) -> DataFrame:
     """Runs in progress per clock hour."""
-    return runs.concurrency_profile(tables(spark, path).history)
+    return runs.concurrency_profile(tables(spark, path, "job_history").history)
 
 
 def current_failure_streaks(spark: SparkSession, path: str) -> DataFrame:
     """Consecutive failed latest runs per failing job."""
-    return runs.current_failure_streaks(tables(spark, path).history)
+    return runs.current_failure_streaks(tables(spark, path, "job_history").history)
 
 
 def failures_hidden_by_restart(spark: SparkSession, path: str) -> DataFrame:
     """Failed latest runs from before the newest scheduler start."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs", "agent_sessions")
     return runs.failures_hidden_by_restart(t.history, t.jobs, t.sessions)
 
 
@@ -432,97 +476,106 @@ def expected_finish_of_running_jobs(
 
 def step_duration_stats(spark: SparkSession, path: str) -> DataFrame:
     """Successful step durations per job step."""
-    return stats.step_duration_stats(tables(spark, path).history)
+    return stats.step_duration_stats(tables(spark, path, "job_history").history)
 
 
 def job_failure_rates(spark: SparkSession, path: str) -> DataFrame:
     """Runs, failures and failure rate per job."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs")
     return stats.job_failure_rates(t.history, t.jobs)
 
 
 def category_failure_summary(spark: SparkSession, path: str) -> DataFrame:
     """Runs, failures and jobs failing now per job category."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs")
     return stats.category_failure_summary(t.history, t.jobs)
 
 
 def daily_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
     """Completed runs per start day and status."""
-    return stats.daily_outcome_summary(tables(spark, path).history)
+    return stats.daily_outcome_summary(tables(spark, path, "job_history").history)
 
 
 def retry_summary(spark: SparkSession, path: str) -> DataFrame:
     """Steps that needed retries and how they ended."""
-    return stats.retry_summary(tables(spark, path).history)
+    return stats.retry_summary(tables(spark, path, "job_history").history)
 
 
 def step_duration_quantiles_approx(spark: SparkSession, path: str) -> DataFrame:
     """Sketched median and 95th percentile of successful step durations."""
-    return stats.step_duration_quantiles_approx(tables(spark, path).history)
+    return stats.step_duration_quantiles_approx(tables(spark, path, "job_history").history)
 
 
 def distinct_failing_jobs_approx(spark: SparkSession, path: str) -> DataFrame:
     """Sketched distinct failing jobs per day."""
-    return stats.distinct_failing_jobs_approx(tables(spark, path).history)
+    return stats.distinct_failing_jobs_approx(tables(spark, path, "job_history").history)
 
 
 def top_failing_steps(spark: SparkSession, path: str, k: int = 20) -> DataFrame:
     """The k steps with the most failed attempts."""
-    return stats.top_failing_steps(tables(spark, path).history, k)
+    return stats.top_failing_steps(tables(spark, path, "job_history").history, k)
 
 
 def retry_effectiveness(spark: SparkSession, path: str) -> DataFrame:
     """How each step's retries ended, beside its retry settings."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "job_steps")
     return stats.retry_effectiveness(t.history, t.steps)
 
 
 def step_failure_messages(spark: SparkSession, path: str) -> DataFrame:
     """Failed step attempts per job step and message pattern."""
-    return stats.step_failure_messages(tables(spark, path).history)
+    return stats.step_failure_messages(tables(spark, path, "job_history").history)
 
 
 def run_duration_drift(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Successful run durations per job, latest week against the week before."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs")
     return stats.run_duration_drift(t.history, t.jobs, as_of)
 
 
 # Consistency checks and estimates ---------------------------------------------
 
 
+def missed_scheduled_runs(
+    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT, grace_seconds: int = 60
+) -> DataFrame:
+    """Schedules whose latest due moments passed without a run."""
+    t = tables(spark, path, "jobs", "job_history", "job_activity", "live_state")
+    due = spark.read.parquet(table_path(path, "job_schedules"))
+    return schedules.missed_scheduled_runs(due, t.jobs, t.history, t.activity, t.live_state, as_of, grace_seconds)
+
+
 def stale_open_runs(spark: SparkSession, path: str) -> DataFrame:
     """Runs a restart left open in older sessions."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_activity", "agent_sessions", "jobs")
     return health.stale_open_runs(t.activity, t.sessions, t.jobs)
 
 
 def state_activity_mismatches(spark: SparkSession, path: str) -> DataFrame:
     """Live states that contradict the newest session's activity."""
-    t = tables(spark, path)
+    t = tables(spark, path, "live_state", "job_activity", "agent_sessions")
     return health.state_activity_mismatches(t.live_state, t.activity, t.sessions)
 
 
 def validate_history(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Checks the run log, writing its quarantine and clean copy; returns the check counts."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs", "job_steps")
     out_dir = out_dir or new_output_dir(spark, "validated-history")
     return health.validate_history(t.history, t.jobs, t.steps, out_dir)
 
 
 def step_flow_reachability(spark: SparkSession, path: str) -> DataFrame:
     """Steps reachable from step 1 and their distance."""
-    return health.step_flow_reachability(tables(spark, path).steps)
+    return health.step_flow_reachability(tables(spark, path, "job_steps").steps)
 
 
 def next_run_failure_risk(spark: SparkSession, path: str) -> DataFrame:
     """Learned chance that each job's next run fails."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "jobs")
     return risk.next_run_failure_risk(t.history, t.jobs)
 
 
 def run_duration_forecast(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Forecast total duration of each running job, with overrun flags."""
-    t = tables(spark, path)
+    t = tables(spark, path, "job_history", "job_activity", "agent_sessions", "live_state")
     return risk.run_duration_forecast(t.history, t.activity, t.sessions, t.live_state, as_of)

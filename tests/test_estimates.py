@@ -12,8 +12,11 @@ import math
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
-from jobwatch import tasks
+from jobwatch import schemas, tasks
+from jobwatch.plans.risk import remaining_forecast
+from jobwatch.plans.runs import run_durations
 from jobwatch.functions.sqltext import duration_sql, run_start_sql
 from jobwatch.plans import risk
 from tests.compare import duckdb_result
@@ -149,20 +152,39 @@ def test_failure_risk_beats_the_base_rate_on_held_out_runs(spark):
     assert learned_loss <= base_loss + 1e-9
 
 
+def _log(spark, durations: dict[str, list[int]]):
+    """Made-up successful outcomes with durations of under a minute, in order."""
+    rows = [(j, s) for j, lasted in durations.items() for s in lasted]
+    full = [(k, j, 0, "(Job outcome)", 0, 0, None, 1, 20260601, 0, s, 0, "made-up") for k, (j, s) in enumerate(rows)]
+    return spark.createDataFrame(full, schemas.JOB_HISTORY)
+
+
+def test_forecast_rests_on_runs_longer_than_the_time_gone(spark):
+    running = spark.createDataFrame([("a", 5), ("b", 30), ("c", 50), ("new", 7)], "_job_key string, elapsed_seconds long")
+    log = _log(spark, {"A": [1, 2, 3, 10, 20], "b": [10] * 18 + [40, 50], "c": [10, 20]})
+    got = {r[0]: tuple(r)[1:] for r in remaining_forecast(running, log).collect()}
+    assert got["a"] == (5, 5, 10, 20, pytest.approx(0.25))
+    # Eighteen of twenty runs were over by now: this one will be among the longest.
+    assert got["b"] == (30, 20, 40, 50, pytest.approx(1))
+    assert got["c"] == (50, 2, 50, 50, 1)
+    assert got["new"] == (7, 0, None, None, None)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_duration_forecast_is_a_past_duration(spark, folder):
-    path = data_dir(folder)
-    got = tasks.run_duration_forecast(spark, path).collect()
-    sql = f"""
-    SELECT lower(job_id) AS k, {duration_sql('run_duration')} AS secs
-    FROM (SELECT DISTINCT * FROM job_history) h WHERE step_id = 0 AND run_status = 1
-    """
-    past: dict[str, list[int]] = defaultdict(list)
-    for k, secs in duckdb_result(sql, path).itertuples(index=False, name=None):
-        past[k].append(int(secs))
-    for r in got:
-        values = sorted(past[r.job_id.lower()])
-        assert r.past_runs == len(values)
-        assert r.forecast_seconds in values and r.upper_seconds in values
-        assert r.forecast_seconds <= r.upper_seconds
-        assert r.overrunning <= r.past_usual_duration
+def test_no_forecast_is_below_the_time_gone(spark, folder):
+    for r in tasks.run_duration_forecast(spark, data_dir(folder)).collect():
+        assert r.past_runs == 0 or r.elapsed_seconds <= r.forecast_seconds <= r.upper_seconds
+
+
+def test_forecast_beats_the_plain_median_on_held_out_runs(spark):
+    """Each job's latest run is held out and forecast when two thirds of it are over."""
+    path = data_dir("sf0.1")
+    runs = run_durations(tasks.tables(spark, path, "job_history").history).where("run_status = 1 AND duration_seconds > 2")
+    last = runs.groupBy(F.lower("job_id").alias("_job_key")).agg(F.max("instance_id").alias("held"), F.max_by("duration_seconds", "instance_id").alias("lasted"))
+    running = last.withColumn("elapsed_seconds", F.floor(F.col("lasted") * 2 / 3))
+    log = tasks.tables(spark, path, "job_history").history.join(last.select("held"), F.col("instance_id") == F.col("held"), "left_anti")
+    plain = spark.createDataFrame([], running.schema) if running.isEmpty() else running.withColumn("elapsed_seconds", F.lit(-1).cast("long"))
+    errors = [
+        remaining_forecast(r, log).where("past_runs > 0").agg(F.avg(F.abs(F.col("forecast_seconds") - F.col("lasted")))).first()[0] for r in (running, plain)
+    ]
+    assert errors[0] < errors[1]

@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from jobwatch import schemas
-from jobwatch.sources.tables import SchemaMismatch, conform, load_job_tables, load_live_state, load_summary
+from jobwatch import schemas, tasks
+from jobwatch.sources.tables import FIELDS, SchemaMismatch, conform, load_job_tables, load_live_state, load_summary
 from tests.conftest import data_dir
 
 
@@ -65,3 +65,17 @@ def test_null_keys_are_quarantined(spark, scratch):
     assert summary["job_history"].rows_loaded == distinct
     assert t.quarantined["job_history"].count() == 2
     assert summary["jobs"].rows_quarantined == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loaded_rows_are_those_reported(spark, folder):
+    t = load_job_tables(spark, data_dir(folder))
+    reported = {r.table_name: r.rows_loaded for r in load_summary(t).collect()}
+    assert reported == {name: getattr(t, field).count() for name, field in FIELDS.items()}
+    live = t.live_state.select("job_key").join(t.jobs, "job_key", "left_semi")
+    assert live.count() > 0
+
+
+def test_a_query_opens_only_the_tables_it_reads(spark, scratch):
+    spark.read.parquet(f"{data_dir('odd')}/live_state.parquet").write.parquet(f"{scratch}/live_state.parquet")
+    assert tasks.active_jobs(spark, scratch).count() > 0

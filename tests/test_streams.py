@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobwatch import tasks
+from jobwatch import schemas, tasks
 from jobwatch.operators.sequence import with_previous
 from jobwatch.sources import publish
-from jobwatch.streaming import landing
+from jobwatch.sources.tables import JobTables
+from jobwatch.streaming import captures, landing
 from tests.compare import duckdb_result, rows_of
 from tests.conftest import data_dir
 
@@ -48,37 +50,72 @@ def test_landing_survives_restart_and_replay(spark, scratch):
     assert landed.where(F.col(landing.DAY) != F.to_date("captured_at")).count() == 0
 
 
-def test_publish_is_atomic_per_refresh(spark, scratch):
+@pytest.mark.parametrize("named", [False, True])
+def test_the_last_publication_wins(spark, scratch, named):
     path = data_dir("sf0.01")
-    target = os.path.join(scratch, "published")
+    target = f"published_{os.path.basename(scratch).replace('-', '_')}" if named else os.path.join(scratch, "published")
     assert publish.published_moment(spark, target) is None
-    assert publish.read_published(spark, target).count() == 0
-    rows = tasks.publish_attention_snapshot(spark, path, target=target).collect()
-    report = tasks.jobs_needing_attention(spark, path).collect()
-    assert len(rows) == len(report)
-    assert {r.refreshed_at for r in rows} == {dt.datetime.fromisoformat(tasks.REPORT_MOMENT)}
-    later = "2026-06-05 13:00:00"
-    tasks.publish_attention_snapshot(spark, path, as_of=later, target=target)
-    assert publish.published_moment(spark, target) == dt.datetime.fromisoformat(later)
-    assert {r.refreshed_at for r in publish.read_published(spark, target).collect()} == {
-        dt.datetime.fromisoformat(later)
-    }
-
-
-def test_refresh_publishes_the_newest_capture_once(spark, scratch):
-    path = data_dir("odd")
-    target = os.path.join(scratch, "live")
-    checkpoint = os.path.join(scratch, "live-ck")
-    rows = tasks.refresh_attention_stream(spark, path, target, checkpoint).collect()
-    newest = duckdb_result("SELECT max(captured_at) AS m FROM state_snapshots", path).m[0].to_pydatetime()
-    assert publish.published_moment(spark, target) == newest
-    assert all(r.refreshed_at == newest for r in rows)
-    log = os.path.join(target, "_refreshes")
-    entries = spark.read.json(log).count()
-    tasks.refresh_attention_stream(spark, path, target, checkpoint)
-    tasks.refresh_attention_stream(spark, path, target, os.path.join(scratch, "live-ck2"))
-    assert spark.read.json(log).count() == entries
-    assert sorted(publish.read_published(spark, target).collect()) == sorted(rows)
+    assert publish.read_published(spark, target).isEmpty()
+    report = tasks.jobs_needing_attention(spark, path)
+    for moment in ("2026-06-05 13:00:00", "2026-06-05 12:00:00", "2026-06-05 12:00:00"):
+        written = tasks.publish_attention_snapshot(spark, path, moment, target).collect()
+        assert publish.published_moment(spark, target) == dt.datetime.fromisoformat(moment)
+        assert {r.refreshed_at for r in written} == {dt.datetime.fromisoformat(moment)}
+    read = spark.sql(f"SELECT * FROM {target}") if named else publish.read_published(spark, target)
+    assert sorted(map(str, read.drop("refreshed_at").collect())) == sorted(map(str, report.collect()))
+    publish.publish_snapshot(report.limit(0), target, "2026-06-05 14:00:00")
+    assert publish.read_published(spark, target).isEmpty()
+    assert publish.published_moment(spark, target) == dt.datetime(2026, 6, 5, 14)
+
+
+def test_a_capture_in_two_files_is_published_whole(spark, scratch):
+    """The newest capture's second half arrives with the first, or after a restart."""
+    path = data_dir("sf0.01")
+    tables = {name: spark.read.parquet(f"{path}/{name}.parquet") for name in [*schemas.TABLES, "state_snapshots"]}
+    captures = tables.pop("state_snapshots").where("captured_at >= '2026-06-05 11:30:00'")
+    newest = captures.agg(F.max("captured_at")).first()[0]
+    second = (F.col("captured_at") == F.lit(newest)) & (F.crc32("job_id") % 2 == 0)
+    results = []
+    for name, steps in (("once", [F.lit(True)]), ("twice", [~second, second])):
+        folder = os.path.join(scratch, name)
+        for table, df in tables.items():
+            df.write.parquet(f"{folder}/{table}.parquet")
+        places = [os.path.join(scratch, name, x) for x in ("target", "checkpoint", "landed")]
+        sizes = []
+        for part in steps:
+            captures.where(part).coalesce(1).write.mode("append").parquet(f"{folder}/state_snapshots.parquet")
+            rows = tasks.refresh_attention_stream(spark, folder, *places).collect()
+            sizes.append(len(rows))
+        results.append(sorted(map(str, rows)))
+        log = spark.read.json(f"{places[0]}/_refreshes").count()
+        tasks.refresh_attention_stream(spark, folder, *places)
+        tasks.refresh_attention_stream(spark, folder, places[0], os.path.join(scratch, name, "again"), places[2])
+        assert spark.read.json(f"{places[0]}/_refreshes").count() == log
+        assert publish.published_moment(spark, places[0]) == newest
+    assert results[0] == results[1] and sizes[0] < sizes[1]
+
+
+def test_changes_between_captures(spark):
+    """A job starts, fails and recovers; another goes on failing. All rows are made up."""
+    at = lambda clock: dt.datetime.fromisoformat(f"2026-06-05 {clock}")
+    jobs = spark.createDataFrame([("A", "a", None, 1, None, None, at("00:00"), at("00:00")), ("B", "b", None, 1, None, None, at("00:00"), at("00:00"))], schemas.JOBS)
+    steps = spark.createDataFrame([(j, 1, "load", "TSQL", None, None, 1, 0, 2, 0, 0, 0, None) for j in "AB"], schemas.JOB_STEPS)
+    log = [(1, "B", 1, 0, 20260603, 80000, 100), (2, "B", 0, 0, 20260603, 80000, 100), (3, "A", 1, 0, 20260605, 100500, 1500), (4, "A", 0, 0, 20260605, 100500, 1500), (5, "A", 1, 1, 20260605, 103500, 500), (6, "A", 0, 1, 20260605, 103500, 500)]
+    history = spark.createDataFrame([(i, j, s, "load " if s else "(Job outcome)", 0, 0, None, status, day, time, lasted, 0, "made-up") for i, j, s, status, day, time, lasted in log], schemas.JOB_HISTORY)
+    states = {"10:00": 4, "10:15": 1, "10:30": 4, "10:45": 4}
+    rows = [(at(clock), job, 0, 0, 0, 0, 0, 0, 0, None, 0, int(state == 1), 0, state) for clock, state in states.items() for job, state in (("a", state), ("b", 4))]
+    captured = spark.createDataFrame(rows, schemas.STATE_SNAPSHOTS)
+    changes = captures.attention_changes(captured, JobTables(jobs, steps, history)).collect()
+    got = sorted((r.captured_at.strftime("%H:%M"), r.job_id, r.change, r.previous_status, r.status) for r in changes)
+    assert got == [("10:15", "a", "entered", None, "executing"), ("10:30", "a", "changed", "executing", "failed"), ("10:45", "a", "left", "failed", None)]
+
+
+def test_a_second_capture_query_lands_nothing_again(spark, scratch):
+    places = os.path.join(scratch, "landed"), os.path.join(scratch, "checkpoint")
+    first = tasks.executing_timeline(spark, data_dir("odd"), *places).count()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(places[0]).count()
+    assert tasks.snapshot_state_changes(spark, data_dir("odd"), *places).count() >= 0 and first
+    assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(places[0]).count() == files
 
 
 def test_views_and_table_functions_answer_like_the_reports(spark):
