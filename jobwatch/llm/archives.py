@@ -17,9 +17,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +39,21 @@ RECORD = "record_id string, url string, ip string, date string, mime string, htt
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # of URLs, as the UUID standard gives it
 
 
-def parse_arc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_arc(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and content of each record, but for the record that describes the file.
 
     Fields that a version lacks are absent. A damaged header or a record cut short is an error.
     """
-    at, version = 0, "1"
-    while at < len(data):
-        end = data.index(b"\n", at)
-        line = data[at:end].decode("utf-8", "surrogateescape").rstrip("\r")
+    version = "1"
+    for head in iter(file.readline, b""):
+        line = head.decode("utf-8", "surrogateescape").rstrip("\r\n")
         if not line:
-            at = end + 1
             continue
         values = line.split(" ")
         length = int(values[-1])
-        content = data[end + 1 : end + 1 + length]
+        content = file.read(length)
         if len(content) < length:
             raise ValueError(f"ARC record cut short: {line[:200]}")
-        at = end + 1 + length
         if line.startswith("filedesc://"):
             version = content.split(b" ", 1)[0].decode()
             continue
@@ -66,8 +64,9 @@ def parse_arc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield dict(zip(names, [" ".join(values[: spare + 1]), *values[spare + 1 :]], strict=True)), content
 
 
-def _unpacked(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+def _opened(data: bytes) -> BinaryIO:
+    """An archive's records as a stream, so that only the packed file and one record are in memory."""
+    return gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
 
 
 def _timestamp(date: str) -> str:
@@ -88,7 +87,7 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, packed in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 rows, size = [], 0
-                for k, (header, content) in enumerate(parse_arc(_unpacked(packed.as_py()))):
+                for k, (header, content) in enumerate(parse_arc(_opened(packed.as_py()))):
                     http, mark, payload = content.partition(b"\r\n\r\n") if content.startswith(b"HTTP/") else (b"", b"", content)
                     named = uuid.uuid5(NAMESPACE, f"{path.rsplit('/', 1)[-1]} {k} {header['date']} {ascii(header['url'])}")
                     url = header["url"].encode("utf-8", "surrogateescape").decode("utf-8", "replace")
@@ -166,15 +165,13 @@ def write_warc(records: DataFrame, folder: str, per_file: int = 20_000) -> None:
     made.write.option("lineSep", SEPARATOR).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(folder)
 
 
-def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_warc(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and content block of each record."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        header = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        start = end + 4
-        at = start + int(header["Content-Length"]) + 4
-        yield header, data[start : at - 4]
+    while file.readline():
+        lines = (line.decode().rstrip("\r\n") for line in iter(file.readline, b"\r\n"))
+        header = dict(line.split(": ", 1) for line in lines)
+        yield header, file.read(int(header["Content-Length"]))
+        file.read(len(SEPARATOR))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +186,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for packed in batch.column("content"):
                 rows, size = [], 0
-                for header, content in parse_warc(zlib.decompress(packed.as_py(), 47)):
+                for header, content in parse_warc(_opened(packed.as_py())):
                     sha1 = base64.b32decode(header["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                     http, mark, payload = content.partition(b"\r\n\r\n") if header["Content-Type"].startswith("application/http") else (b"", b"", content)
                     revisit = header["WARC-Type"] == "revisit"

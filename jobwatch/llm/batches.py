@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from jobwatch.session import new_output_dir
@@ -40,12 +41,13 @@ def by_size(items: list, sizes: list[int], limit: int) -> Iterator[list]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches with about ``limit`` characters of ``column``, and its texts (null as empty)."""
+    """Slices of the batches with about ``limit`` bytes of ``column``, and its texts (null as empty)."""
     for batch in batches:
-        texts = [x or "" for x in batch.column(column).to_pylist()]
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         at = 0
-        for part in by_size(texts, [len(x) for x in texts], limit):
-            yield batch.slice(at, len(part)), part
+        for part in by_size(sizes, sizes, limit):
+            held = batch.slice(at, len(part))
+            yield held, [x or "" for x in held.column(column).to_pylist()]
             at += len(part)
 
 

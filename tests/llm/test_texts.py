@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections import Counter
@@ -150,4 +151,4 @@ def test_archives_survive_conversion(spark, scratch):
 def test_damaged_archives_are_errors():
     whole = arc(1, [("http://a.example/", b"x" * 50)])
     with pytest.raises(ValueError, match="cut short"):
-        list(archives.parse_arc(whole[:-10]))
+        list(archives.parse_arc(io.BytesIO(whole[:-10])))
