@@ -35,6 +35,8 @@ ARC_FIELDS = {
 }
 #: What stands between two WARC records.
 SEPARATOR = "\r\n\r\n"
+#: Options of Spark's text writer for quick compression.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 RECORD = "record_id string, url string, ip string, date string, mime string, http binary, payload binary, payload_bytes long, sha1 string"
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # of URLs, as the UUID standard gives it
 
@@ -162,7 +164,7 @@ def write_warc(records: DataFrame, folder: str, per_file: int = 20_000) -> None:
                 yield pa.RecordBatch.from_pydict({"record": pa.array([warc_record(r) for r in batch.slice(a, 100).to_pylist()], pa.binary())})
 
     made = records.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    made.write.option("lineSep", SEPARATOR).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(folder)
+    made.write.options(**GZIP, lineSep=SEPARATOR, maxRecordsPerFile=per_file).text(folder)
 
 
 def parse_warc(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
