@@ -27,7 +27,7 @@ TITLES = {
     "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f", "Mme": "f", "Mlle": "f",
     "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f", "Don": "m", "Doña": "f",
     "господин": "m", "госпожа": "f", "Господин": "m", "Госпожа": "f",
-}
+}
 
 #: First names by script and gender, for both the gender of a name met and surrogates.
 FIRST_NAMES = {
@@ -54,7 +54,7 @@ KINDS = {
     "card": r"(?<![\d-])(?P<v>\d{4}([ -]?)\d{4}\2\d{4}\2\d{1,7})(?![\d-]*\d)",
     "social": r"(?<![\d-])(?P<v>\d{3}-\d{2}-\d{4})(?![\d-]*\d)",
     "phone": r"(?<![\w+])(?P<v>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-}
+}
 PATTERNS = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 #: A cheap first look: a text without any of these characters or words has no entity but names.
 HINT = re.compile(r"\d{3}|@|\d\.\d|AKIA|ASIA|gh[pousr]_|sk-|(?i:password|passwd|pwd|token|secret|key)")
