@@ -16,9 +16,15 @@ from jobwatch.llm.queries import surrogate_key, tokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier, learned from the labelled ones, scores below one half."""
+    """The documents that the classifier, learned from the labelled ones, scores below one half.
+
+    All documents, if the labels don't tell toxic texts from others: there
+    are none, they match no document or are all the same.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    if not model.weights.any():
+        return docs
     return toxicity.score_toxicity(docs, model).where("toxicity_score < 0.5").select(*docs.columns)
 
 
