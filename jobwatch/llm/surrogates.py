@@ -53,11 +53,12 @@ KINDS = {
     "address": r"(?<![\d.])(?P<v>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\d.]*\d)",
     "card": r"(?<![\d-])(?P<v>\d{4}([ -]?)\d{4}\2\d{4}\2\d{1,7})(?![\d-]*\d)",
     "social": r"(?<![\d-])(?P<v>\d{3}-\d{2}-\d{4})(?![\d-]*\d)",
-    "phone": r"(?<![\w+])(?P<v>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
+    # One-digit groups count in numbers of seven or more digits, but not a lone digit after the last space.
+    "phone": r"(?<![\w+])(?P<v>\+(?=[1-9](?:[ .()-]{0,3}\d){6})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{1,4}){1,5}(?<! \d)|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
 }
 PATTERNS = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 #: A cheap first look: a text without any of these characters or words has no entity but names.
-HINT = re.compile(r"\d{3}|@|\d\.\d|AKIA|ASIA|gh[pousr]_|sk-|(?i:password|passwd|pwd|token|secret|key)")
+HINT = re.compile(r"\d{3}|\+\d|@|\d\.\d|AKIA|ASIA|gh[pousr]_|sk-|(?i:password|passwd|pwd|token|secret|key)")
 NAMED = re.compile(rf"\b(?P<title>{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?")
 
 SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"

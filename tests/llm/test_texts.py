@@ -84,7 +84,15 @@ def test_different_entities_get_different_surrogates(spark):
     assert max(made.values()) == 1
 
 
+@pytest.mark.parametrize("number", ["+49 30 12 34 56", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+33.6.12.34.56.78", "+358 9 12 34 56", "+49 89 12 34-0", "+1 20 30"])
+def test_phone_numbers_in_short_groups(number):
+    """Made-up numbers, in texts without other digits."""
+    for text in (number, f"Call {number}, please", f"Call {number} 2 times"):
+        assert [s[2:] for s in find_entities(text)] == [("phone", number)]
+
+
 def test_ordinary_numbers_are_no_entities():
+    assert not find_entities("A change of +3 or +4 5 days, +0.5 1.2 3.4 5.6, and C++11")
     assert not find_entities("Version 2.0, in 2024 about 1,234,567 of 89% and 12:30 at 3.14159; sections 1.2.3 and 4-5")
 
 
