@@ -60,6 +60,11 @@ PATTERNS = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 #: A cheap first look: a text without any of these characters or words has no entity but names.
 HINT = re.compile(r"\d{3}|\+\d|@|\d\.\d|AKIA|ASIA|gh[pousr]_|sk-|(?i:password|passwd|pwd|token|secret|key)")
 NAMED = re.compile(rf"\b(?P<title>{'|'.join(sorted(TITLES, key=len, reverse=True))})\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?")
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
+_WORD = rf"{_CAPITAL}[^\W\d_]+(?:[-'][^\W\d_]+)*"
+_GIVEN = rf"(?:{'|'.join(GENDERS)})(?:-{_WORD})?"
+#: Known first names and a capitalised word. Begins with the names, as the search then skips to their first letters.
+UNTITLED = re.compile(rf"(?P<given>{_GIVEN}(?: {_GIVEN})*)(?: {_CAPITAL}\.)* (?P<last>{_WORD})")
 
 SPANS = "array<struct<start:int,end:int,kind:string,value:string>>"
 Span = tuple[int, int, str, str]
@@ -70,7 +75,7 @@ def _script(name: str) -> str:
 
 
 def _names(text: str) -> Iterator[Span]:
-    """Names after a title, and the same names wherever else they stand in the text."""
+    """Names after a title or begun by a known first name, and the same names wherever else they stand in the text."""
     known: dict[str, str] = {}
     for m in NAMED.finditer(text):
         first, last, gender = m["first"], m["last"], TITLES[m["title"]]
@@ -80,6 +85,12 @@ def _names(text: str) -> Iterator[Span]:
         known[first] = f"first-{GENDERS.get(first) or gender or 'm'}"
         if last:
             known.setdefault(last, "family")
+    for m in UNTITLED.finditer(text):
+        if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] == "_"):  # the end of another word
+            continue
+        for first in m["given"].split():
+            known[first] = f"first-{GENDERS[first.split('-')[0]]}"
+        known.setdefault(m["last"], "family")
     if known:
         for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(known, key=len, reverse=True)))})\b", text):
             yield m.start(), m.end(), known[m[0]], m[0]

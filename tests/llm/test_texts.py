@@ -84,6 +84,20 @@ def test_different_entities_get_different_surrogates(spark):
     assert max(made.values()) == 1
 
 
+def test_names_without_a_title():
+    """Made-up people."""
+    found = {
+        "Anna Schmidt lives in Bonn. Schmidt sings.": ["Anna", "Schmidt", "Schmidt"],
+        "Gestern sang Anna Maria K. Özil-Schmidt": ["Anna", "Maria", "Özil-Schmidt"],
+        "Dr Anna Maria Schmidt and Anna-Lena Weber": ["Anna", "Maria", "Schmidt", "Anna-Lena", "Weber"],
+        "Вчера Иван Петров пел": ["Иван", "Петров"],
+        "Anna über Bonn, Annabel Schmidt, JoAnna Schmidt, Paul. The end": [],
+    }
+    for text, names in found.items():
+        assert [s[3] for s in find_entities(text)] == names
+    assert [s[2] for s in find_entities("Anna Schmidt")] == ["first-f", "family"]
+
+
 @pytest.mark.parametrize("number", ["+49 30 12 34 56", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "+33.6.12.34.56.78", "+358 9 12 34 56", "+49 89 12 34-0", "+1 20 30"])
 def test_phone_numbers_in_short_groups(number):
     """Made-up numbers, in texts without other digits."""
