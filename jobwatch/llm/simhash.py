@@ -116,6 +116,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, bl
     return found.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group in ``grouped``."""
-    return docs.join(grouped.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def keep_first(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group of near copies, that with the smallest doc_id.
+
+    Rows are grouped by numbers of their own, so copies that share a doc_id
+    or have none go too, and different texts under one doc_id stay. A row
+    without doc_id stays only if its whole group has none.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    grouped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(grouped, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    copies = grouped.select("_row").join(first, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)

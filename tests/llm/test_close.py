@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -83,9 +84,16 @@ def test_near_duplicate_groups_equal_brute_force(spark):
 
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
-    kept = keep_first(docs, near_duplicates(docs))
+    kept = keep_first(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id is None, r.doc_id) for r in kept.collect() if r.doc_id is not None) == [(False, k) for k in (1, 3, 6, 7, 8, 9, 9)]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 3, 6, 7, 8, 9, None])
+
+
+def test_copies_with_equal_or_no_ids_go(spark):
+    one, two, three = ("a first made-up text", "quite another text, also made up", "and a third one")
+    rows = [(5, one), (5, one), (None, one), (4, one), (None, two), (None, two), (7, three), (7, two + three), (7, three)]
+    kept = keep_first(documents(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(4, one), (None, two), (7, three), (7, two + three)])
 
 
 def vectors(spark):
