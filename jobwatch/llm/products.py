@@ -6,7 +6,8 @@ cosine that a vector of the bucket needs at least. Above one the bucket is
 left out. If that cosine is low, only vectors too short to reach it are left
 out; if it is high, the query's largest coordinates bound the same
 coordinates of any vector that close, and vectors outside those bounds are
-left out. What remains is verified by its product, so the answer is exact.
+left out. What remains for any query of a block is multiplied, and the answer
+is exact.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ class LengthBuckets:
             found &= (theirs >= low[:, None] - SLACK) & (theirs <= top[:, None] + SLACK)
         return found
 
+    def _multiply(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Products of ``queries`` with the vectors at ``places``."""
+        return (queries @ self.vectors[places].astype(queries.dtype).T).astype(np.int64)
+
     def search(self, ids: np.ndarray, queries: np.ndarray) -> Best:
         best = Best(ids, self.k, np.int64)
         length = np.maximum(np.sqrt((queries**2).sum(1)), SLACK)
@@ -63,9 +68,12 @@ class LengthBuckets:
             may = length[asked, None] * self.length[rows] * (1 + SLACK) >= needed[asked, None]
             steep = cosine[asked] >= self.high
             may[steep] &= self._close(units[asked[steep]], np.minimum(cosine[asked[steep]], 1), rows)
-            product = (queries[asked].astype(whole) @ self.vectors[rows].astype(whole).T).astype(np.int64)
-            at, hit = np.nonzero(may & (-product <= best.limit()[asked, None]))
-            best.offer(asked[at], self.ids[rows][hit], -product[at, hit])
+            left = np.nonzero(may.any(0))[0]
+            if not len(left):
+                continue
+            product = self._multiply(queries[asked].astype(whole), start + left)
+            at, hit = np.nonzero(may[:, left] & (-product <= best.limit()[asked, None]))
+            best.offer(asked[at], self.ids[start + left[hit]], -product[at, hit])
         return best
 
 

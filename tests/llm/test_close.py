@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from jobwatch.llm.components import connected_components
 from jobwatch.llm.nearest import nearest
-from jobwatch.llm.products import largest_products
+from jobwatch.llm.products import LengthBuckets, largest_products
 from jobwatch.llm.simhash import keep_first, links, near_duplicates
 from tests.conftest import data_dir
 from tests.llm.rows import documents
@@ -141,6 +141,17 @@ def test_largest_products_are_exact(spark, high):
         assert [(-r.score, r.vec_id) for r in own] == best
 
 
+def test_pruned_vectors_are_not_multiplied(monkeypatch):
+    """Of vectors all as long as the query, those that point elsewhere are left out."""
+    angle = np.linspace(0, np.pi, 400)
+    matrix = np.floor(1000 * np.stack([np.cos(angle), np.sin(angle)], 1))
+    multiplied = []
+    plain = LengthBuckets._multiply
+    monkeypatch.setattr(LengthBuckets, "_multiply", lambda self, queries, places: multiplied.append(len(places)) or plain(self, queries, places))
+    LengthBuckets(np.arange(400), matrix, 5, 50, 0.7, 2).search(np.array([-1]), matrix[:1])
+    assert 50 <= sum(multiplied) < 300
+
+
 def test_search_without_vectors(spark):
     none = spark.createDataFrame([], "id long, vector array<float>")
     one = spark.createDataFrame([(1, [1.0])], "id long, vector array<float>")
