@@ -39,15 +39,6 @@ def elapsed_text_sql(s: str) -> str:
     return f"ltrim({' || \':\' || '.join(two)}, '0:')"
 
 
-def corrected_text_sql(s: str) -> str:
-    """Elapsed text ``d:hh:mm:ss`` with unbounded days; '0' for 0; NULL if negative."""
-    return (
-        f"CASE WHEN ({s}) IS NULL OR ({s}) < 0 THEN NULL WHEN ({s}) = 0 THEN '0' ELSE "
-        f"ltrim(printf('%02d:%02d:%02d:%02d', ({s}) // 86400, (({s}) // 3600) % 24, "
-        f"(({s}) // 60) % 60, ({s}) % 60), '0:') END"
-    )
-
-
 def recorded_text_sql(d: str) -> str:
     """The failed report's duration text: '0' for 0, else elapsed text of the raw value."""
     return f"CASE WHEN {d} = 0 THEN '0' ELSE {elapsed_text_sql(d)} END"
@@ -58,38 +49,6 @@ def description_sql(c: str) -> str:
     return f"CASE WHEN lower(rtrim({c})) = 'no description available.' THEN '' ELSE {c} END"
 
 
-def _after_last_backslash(text: str) -> str:
-    return f"reverse(split_part(reverse({text}), '\\', 1))"
-
-
-def running_command_sql(sub: str, cmd: str) -> str:
-    """Command as the executing report shows it."""
-    head = f"split_part({cmd}, '\\\"\"', 1)"
-    return (
-        f"CASE WHEN {cmd} IS NULL THEN '' "
-        f"WHEN lower(rtrim({sub})) = 'ssis' AND strpos({cmd}, '\\\"\"') > 0 "
-        f"AND strpos({head}, '\\') > 0 THEN {_after_last_backslash(head)} "
-        f"ELSE {cmd} END"
-    )
-
-
-def failed_command_sql(sub: str, cmd: str) -> str:
-    """Command as the failed report shows it."""
-    head = f"split_part({cmd}, '\\\"\"', 1)"
-    dtsx = f"strpos(lower({cmd}), 'dtsx')"
-    through = f"left({cmd}, {dtsx} + 3)"
-    return (
-        f"CASE lower(rtrim({sub})) WHEN 'tsql' THEN {cmd} WHEN 'ssis' THEN CASE "
-        f"WHEN lower(rtrim(left({cmd}, 10))) = '/isserver' THEN CASE "
-        f"WHEN strpos({cmd}, '\\\"\"') > 0 AND strpos({head}, '\\') > 0 "
-        f"THEN {_after_last_backslash(head)} || ' (isserver)' ELSE {cmd} END "
-        f"WHEN lower(rtrim(left({cmd}, 5))) = '/file' THEN CASE "
-        f"WHEN {dtsx} > 0 AND strpos({through}, '\\') > 0 "
-        f"THEN {_after_last_backslash(through)} || ' (file)' ELSE {cmd} END "
-        f"ELSE {cmd} END ELSE '' END"
-    )
-
-
 def exec_date_sql(d: str, t: str) -> str:
     """``MM/dd/yyyy HH:mm:ss`` spliced from the packed digits as text."""
     ds = f"CAST({d} AS VARCHAR)"

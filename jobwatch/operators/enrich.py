@@ -25,10 +25,8 @@ from jobwatch.functions.sqltext import (
     duration_sql,
     elapsed_text_sql,
     exec_date_sql,
-    failed_command_sql,
     recorded_text_sql,
     run_start_sql,
-    running_command_sql,
 )
 
 
@@ -135,11 +133,3 @@ SELECT *, CASE run_status WHEN 0 THEN 'Failed' WHEN 1 THEN 'Succeeded' WHEN 2 TH
        {exec_date_sql('run_date', 'run_time')} AS exec_date
 FROM job_history
 """
-SUMMARIZE_RUNNING_COMMANDS_SQL = (
-    f"SELECT job_id, step_id, {running_command_sql('subsystem', 'command')} AS command_summary "
-    "FROM job_steps"
-)
-SUMMARIZE_FAILED_COMMANDS_SQL = (
-    f"SELECT job_id, step_id, {failed_command_sql('subsystem', 'command')} AS command_summary "
-    "FROM job_steps"
-)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.functions import job_key
 from jobwatch.operators.filters import job_outcomes, step_failures
 
 
@@ -51,31 +50,33 @@ def _narrowed(rows: DataFrame, columns: list[str] | None) -> DataFrame:
     return rows if columns is None else rows.select(*columns)
 
 
-def last_failed_runs(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def last_failed_runs(history: DataFrame, columns: list[str] | None = None, key: Column | str = "job_id") -> DataFrame:
     """Each job's latest outcome row, kept only when that run failed.
 
     The reduction comes first and the status filter second: a later
     successful or cancelled outcome clears an earlier failure. ``columns``
     (which must include ``instance_id``, ``job_id`` and ``run_status``)
     narrows the rows before the reduction, so the scan reads only those.
+    ``key`` tells jobs apart; by default the id as it is stored.
     """
     rows = _narrowed(job_outcomes(history), columns)
-    return latest_row(rows, [job_key("job_id")]).where(F.col("run_status") == 0)
+    return latest_row(rows, [key]).where(F.col("run_status") == 0)
 
 
-def last_failed_steps(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def last_failed_steps(history: DataFrame, columns: list[str] | None = None, key: Column | str = "job_id") -> DataFrame:
     """Each job's latest failed step row anywhere in its log.
 
     Here the status filter comes first, so the row may belong to an older
     run than the job's latest. ``columns`` (which must include
     ``instance_id`` and ``job_id``) narrows the rows before the reduction.
+    ``key`` tells jobs apart; by default the id as it is stored.
     """
-    return latest_row(_narrowed(step_failures(history), columns), [job_key("job_id")])
+    return latest_row(_narrowed(step_failures(history), columns), [key])
 
 
 def still_failing_steps(history: DataFrame) -> DataFrame:
-    """Latest log row of every job step (step 0 included), kept if it failed."""
-    return latest_row(history, [job_key("job_id"), "step_id"]).where(F.col("run_status") == 0)
+    """Latest log row of every job step (job id as stored, step 0 included), kept if it failed."""
+    return latest_row(history, ["job_id", "step_id"]).where(F.col("run_status") == 0)
 
 
 # Reference SQL of each reduction, written as aggregate-then-join-back.

@@ -1,9 +1,10 @@
 """Each job's latest outcome and failed step, kept current as log rows arrive.
 
-Every micro-batch is reduced to one row per job and appended to the status
-table. Reading the table reduces these rows again. The highest
-``instance_id`` wins in both steps, so late rows, repeated rows, replayed
-batches and the division into batches change nothing.
+Every micro-batch is reduced to one row per job and merged with the status
+table, which then stands for the merged rows: one per job, whoever reads it.
+The highest ``instance_id`` wins, so late rows, repeated rows, replayed
+batches and the division into batches change nothing. A batch costs work in
+proportion to its rows and the number of jobs, not to the log so far.
 """
 
 from __future__ import annotations
@@ -14,39 +15,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobwatch.functions import job_key, run_start
 from jobwatch.schemas import JOB_HISTORY
+from jobwatch.sources.publish import replace_table
 
-LATEST = (
-    "job_id string, outcome struct<instance_id:bigint,run_status:int,run_start:timestamp_ntz>, "
-    "failed_step struct<instance_id:bigint,step_id:int,step_name:string,message:string>"
-)
+#: The status table's columns on each job's latest outcome and latest failed step, by what they are in a log row.
+OUTCOME = {"outcome_instance_id": "instance_id", "run_status": "run_status", "run_start": "run_start"}
+FAILED = {"failed_instance_id": "instance_id", "failed_step_id": "step_id", "failed_step_name": "step_name", "failed_message": "message"}
 
 
 def latest_rows(history: DataFrame) -> DataFrame:
     """Per job the outcome row and the failed step row with the highest ``instance_id``."""
-    outcome = F.struct("instance_id", "run_status", run_start("run_date", "run_time").alias("run_start"))
-    failed_step = F.struct("instance_id", "step_id", "step_name", "message")
-    return history.groupBy(job_key("job_id").alias("job_id")).agg(
-        F.max_by(outcome, F.when(F.col("step_id") == 0, F.col("instance_id"))).alias("outcome"),
-        F.max_by(failed_step, F.when((F.col("step_id") > 0) & (F.col("run_status") == 0), F.col("instance_id"))).alias("failed_step"),
-    )
+    rows = history.withColumn("run_start", run_start("run_date", "run_time"))
+    of = lambda columns, wanted: [F.when(wanted, F.col(source)).alias(name) for name, source in columns.items()]
+    outcome, failed = F.col("step_id") == 0, (F.col("step_id") > 0) & (F.col("run_status") == 0)
+    return _reduced(rows.select(job_key("job_id").alias("job_id"), *of(OUTCOME, outcome), *of(FAILED, failed)))
 
 
-def keep_status(spark: SparkSession, source: str, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start keeping the status table in ``target`` from the run-log files matching ``source``."""
-    stream = spark.readStream.schema(JOB_HISTORY).parquet(source).where("job_id IS NOT NULL")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: latest_rows(batch).write.mode("append").parquet(target))
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+def _reduced(status: DataFrame) -> DataFrame:
+    """One status row per job from several."""
+    halves = [F.max_by(F.struct(*half), F.col(next(iter(half)))).alias(name) for name, half in (("outcome", OUTCOME), ("failed", FAILED))]
+    return status.groupBy("job_id").agg(*halves).select("job_id", "outcome.*", "failed.*")
+
 
+def merge_status(batch: DataFrame, table: str) -> None:
+    """Bring the status table up to date with a batch of log rows."""
+    spark, found = batch.sparkSession, latest_rows(batch)
+    if spark.catalog.tableExists(table):
+        found = _reduced(spark.table(table).unionByName(found))
+    replace_table(found, table)
 
-def read_status(spark: SparkSession, target: str) -> DataFrame:
-    """One row per job: its latest outcome and its latest failed step, NULL where there is none."""
-    latest = (F.max_by(c, F.col(f"{c}.instance_id")).alias(c) for c in ("outcome", "failed_step"))
-    rows = spark.read.schema(LATEST).parquet(target).groupBy("job_id").agg(*latest)
-    return rows.select(
-        "job_id",
-        F.col("outcome.instance_id").alias("outcome_instance_id"),
-        "outcome.run_status",
-        "outcome.run_start",
-        *(F.col(f"failed_step.{c}").alias(f"failed_{c.removeprefix('failed_')}") for c in ("instance_id", "step_id", "step_name", "message")),
-    )
+
+def keep_status(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the status table named ``table`` from the run-log files matching ``source``."""
+    stream = spark.readStream.schema(JOB_HISTORY).parquet(source).where("job_id IS NOT NULL")
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge_status(batch, table)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

@@ -15,6 +15,7 @@ gives the same answer; pass ``as_of`` to report on another moment.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +55,12 @@ def tables(spark: SparkSession, path: str, *names: str) -> JobTables:
 
 def executing_jobs(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Jobs running at ``as_of``, with current step and elapsed times."""
-    return _executing(one_reading(tables(spark, path)), as_of)
+    return _executing(tables(spark, path), as_of)
 
 
 def executing_jobs_corrected(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Running jobs with elapsed text that stays right past one day."""
-    return _executing(one_reading(tables(spark, path)), as_of, corrected=True)
+    return _executing(tables(spark, path), as_of, corrected=True)
 
 
 def failed_jobs(spark: SparkSession, path: str) -> DataFrame:
@@ -381,13 +382,17 @@ def refresh_attention_stream(
 
 
 def job_status_from_log_stream(
-    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+    spark: SparkSession, path: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Runs the run log through the status stream until caught up; returns each job's latest outcome and failed step."""
-    made = new_output_dir(spark, "job-status")
-    target = target or f"{made}/status"
-    status.keep_status(spark, f"{path.rstrip('/')}/job_history.parque[t]", target, checkpoint or f"{made}/checkpoint").awaitTermination()
-    return status.read_status(spark, target)
+    """Runs the run log through the status stream until caught up; returns the status table.
+
+    It holds each job's latest outcome and failed step. To go on from an
+    earlier run, pass its ``table`` name and ``checkpoint``.
+    """
+    table = table or f"job_status_{uuid.uuid4().hex[:12]}"
+    checkpoint = checkpoint or new_output_dir(spark, "job-status")
+    status.keep_status(spark, f"{path.rstrip('/')}/job_history.parque[t]", table, checkpoint).awaitTermination()
+    return spark.table(table)
 
 
 def land_state_snapshots(

@@ -7,13 +7,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from jobwatch.operators import joins, latest, ranking
+from jobwatch.operators import enrich, joins, latest, ranking
 from jobwatch.plans import runs
 from jobwatch.plans.attention import jobs_needing_attention
 from jobwatch.plans.audit import failed_step_audit
 from jobwatch.plans.executing import executing_jobs
 from jobwatch.plans.failed import failed_jobs
-from tests.golden import AS_OF, EXPECTED_ATTENTION, EXPECTED_AUDIT, expected_rows, golden_tables
+from tests.golden import AS_OF, EXPECTED_ATTENTION, EXPECTED_AUDIT, expected_rows, golden_tables, ts
 
 
 def _sorted(rows):
@@ -92,6 +92,40 @@ def test_reductions_of_the_log(spark):
     assert [r.instance_id for r in ranked] == [22, 23, 16, 15, 14, 13, 12, 11, 10, 9, 8, 7, 1]
 
 
+def test_running_jobs_with_their_steps_and_times(spark):
+    t = golden_tables(spark)
+    assert sorted(r.job_id for r in joins.current_activity(t.activity, t.sessions).collect()) == ["j01", "j02", "j03", "j05", "j07", "j12", "j14", "j15"]
+    running = joins.running_jobs(t.jobs, t.activity, t.sessions, t.live_state)
+    assert sorted(r.job_id for r in running.collect()) == ["j01", "j02", "j03", "j07", "j12", "j14", "j15"]
+    steps = joins.with_current_step(running, t.steps).collect()
+    assert {r.job_id: r.step_name for r in steps} == {"j02": "load", "j03": "shell"} | {j: "extract" for j in ("j01", "j07", "j12", "j14", "j15")}
+    before = joins.with_previous_step(running, t.history)
+    found = enrich.with_step_elapsed(enrich.with_step_start(before), AS_OF).collect()
+    got = sorted((r.job_id, r.previous_instance_id, r.step_elapsed_seconds) for r in found if r.previous_instance_id)
+    # 12:00 on the next day less 11:00, the step's start, and its 1:30:05.
+    assert got == [("j02", 19, 84595), ("j02", 20, 84595)]
+    assert {r.job_id: r.step_elapsed_seconds for r in found if not r.previous_instance_id} == {"j01": 90, "j03": 0, "j07": 34200, "j12": None, "j14": 3600, "j15": None}
+
+
+def test_running_jobs_against_their_past_runs(spark):
+    """j02 has been going for 90,000 s; its successful runs took 20 s, 50 s and 90 s."""
+    t = golden_tables(spark)
+    past = t.history.where("instance_id = 18")
+    log = t.history.union(past.withColumns({"instance_id": F.lit(98).cast("long"), "run_duration": F.lit(130)})).union(past.withColumns({"instance_id": F.lit(99).cast("long"), "run_duration": F.lit(50), "job_id": F.lit("J02")}))
+    executing = executing_jobs(t, AS_OF)
+    assert [tuple(r) for r in runs.long_running_now(executing, log).collect()] == [("j02", "branched", 90000, 90, 3)]
+    finish = runs.expected_finish_of_running_jobs(executing, log, AS_OF).collect()
+    assert [tuple(r) for r in finish] == [("j02", ts("2024-03-09 11:00:00"), 3, 50, ts("2024-03-09 11:00:50"), True)]
+
+
+def test_latest_rows_tell_ids_apart_as_stored(spark):
+    log = golden_tables(spark).history
+    other = log.where("instance_id IN (5, 6)").withColumns({"job_id": F.lit("J05"), "instance_id": F.col("instance_id") + 100})
+    both = log.union(other)
+    for latest_of in (latest.last_failed_runs, latest.last_failed_steps, latest.still_failing_steps):
+        assert sorted(map(str, latest_of(both).collect())) == sorted(map(str, latest_of(log).collect()))
+
+
 def test_failures_meet_their_job_state_and_step(spark):
     t = golden_tables(spark)
     pairs = lambda df: sorted((r.run_instance_id, r.step_instance_id) for r in df.collect())

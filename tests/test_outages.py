@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
@@ -68,8 +69,10 @@ def test_missed_runs_by_hand(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_status_stream_equals_the_log(spark, folder, scratch):
     path = data_dir(folder)
-    first = tasks.job_status_from_log_stream(spark, path, f"{scratch}/status", f"{scratch}/one").collect()
-    again = tasks.job_status_from_log_stream(spark, path, f"{scratch}/status", f"{scratch}/two").collect()
+    table = f"status_{os.path.basename(scratch).replace('-', '_')}"
+    first = tasks.job_status_from_log_stream(spark, path, table, f"{scratch}/one").collect()
+    tasks.job_status_from_log_stream(spark, path, table, f"{scratch}/two")  # the whole log again
+    again = spark.sql(f"SELECT * FROM {table}").collect()
     assert sorted(map(str, first)) == sorted(map(str, again))
     log = tasks.tables(spark, path, "job_history").history
     expected = log.groupBy(F.lower("job_id")).agg(F.max(F.expr("IF(step_id = 0, instance_id, NULL)")), F.max(F.expr("IF(step_id > 0 AND run_status = 0, instance_id, NULL)")))

@@ -19,10 +19,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_executing_report_reads_the_live_state_once_and_bounds_the_log(spark):
+def test_executing_report_computes_the_running_jobs_once_and_bounds_the_log(spark):
     plan = _plan(tasks.executing_jobs(spark, data_dir("sf0.01")))
-    assert "live_state" not in plan  # the pinned reading stands for it
-    assert re.search(r"Filter .*run_date#\d+ >= (ReusedSubquery )?Subquery .*run_date#\d+ <= (ReusedSubquery )?Subquery", plan)
+    # The checkpointed running jobs stand for all tables but the log.
+    assert set(re.findall(r"(\w+)\.parquet", plan)) == {"job_history"}
+    assert re.search(r"run_date#\d+ >= 2026\d+\)+ AND \(run_date#\d+ <= 2026\d+", plan)
 
 
 def test_narrow_queries_read_narrow_columns(spark):

@@ -68,6 +68,18 @@ def test_the_last_publication_wins(spark, scratch, named):
     assert publish.published_moment(spark, target) == dt.datetime(2026, 6, 5, 14)
 
 
+def test_publishing_replaces_a_plain_table_and_keeps_its_rows(spark, scratch):
+    name = f"plain_{os.path.basename(scratch).replace('-', '_')}"
+    spark.range(3).write.saveAsTable(name)
+    report = tasks.jobs_needing_attention(spark, data_dir("odd"))
+    for moment in ("2026-06-05 12:00:00", "2026-06-05 13:00:00"):
+        publish.publish_snapshot(report, name, moment)
+        assert spark.sql(f"SELECT * FROM {name}").count() == report.count()
+    replaced = [r.tableName for r in spark.sql(f"SHOW TABLES LIKE '{name}_replaced_*'").collect()]
+    assert len(replaced) == 1 and spark.table(replaced[0]).count() == 3
+    assert len(publish.old_versions(spark, name)) == 1
+
+
 def test_a_capture_in_two_files_is_published_whole(spark, scratch):
     """The newest capture's second half arrives with the first, or after a restart."""
     path = data_dir("sf0.01")
