@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.llm import byte_pairs, hidden_markov, nearest, packing, products, simhash, surrogates, token_counts, toxicity
+from jobwatch.llm import byte_pairs, hidden_markov, languages, nearest, packing, products, simhash, surrogates, token_counts, toxicity
 
 
 def tokenizer(name: str) -> str:
@@ -89,3 +89,10 @@ def likely_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document, learned from those outside the third of seven folds."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", (fold(7) == 2).alias("held_out"))
     return hidden_markov.score_texts(docs)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the second of three folds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    told = languages.tell_languages(docs.select("doc_id", "text"), languages.train_languages(docs.where(fold(3) != 1)))
+    return told.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"), "language_rejected")
