@@ -1,4 +1,4 @@
-"""Maintaining an accumulated copy of the run log.
+"""Maintaining an accumulated copy of the run log, and archiving what reports no longer need.
 
 Schedulers purge their run log; keeping history means merging each new
 export into an accumulated table keyed by ``instance_id``. A row whose id is
@@ -14,10 +14,18 @@ skewed the jobs are.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobwatch.functions import as_timestamp, job_key, run_start
+from jobwatch.operators.filters import job_outcomes
+from jobwatch.operators.joins import KEY, keyed, running_jobs_keyed, with_previous_step
+from jobwatch.operators.latest import last_failed_steps
+from jobwatch.operators.sequence import spread_join
 from jobwatch.schemas import HISTORY_COLUMNS, JOB_HISTORY
+from jobwatch.session import cut_lineage
+from jobwatch.sources.publish import replace_table
+from jobwatch.sources.tables import JobTables
 
 
 def accumulated_log(spark: SparkSession, target: str) -> DataFrame:
@@ -39,3 +47,42 @@ def merge_history_export(export: DataFrame, target: str) -> DataFrame:
         fresh = export.select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"])
         fresh.join(known, "instance_id", "left_anti").select(*HISTORY_COLUMNS).write.mode("append").parquet(target)
     return accumulated_log(spark, target)
+
+
+def _still_needed(t: JobTables) -> DataFrame:
+    """Ids of single log rows that the reports read, however old they are."""
+    failed = last_failed_steps(t.history, ["instance_id", "job_id"], job_key("job_id")).select("instance_id")
+    latest = t.history.groupBy("job_id", "step_id").agg(F.max("instance_id").alias("instance_id")).select("instance_id")
+    running = with_previous_step(running_jobs_keyed(t.jobs, t.activity, t.sessions, t.live_state), t.history)
+    return failed.union(latest).union(running.select("previous_instance_id").where("previous_instance_id IS NOT NULL")).distinct()
+
+
+def needed_log(t: JobTables, as_of: str | Column | None = None, keep_days: int = 14) -> DataFrame:
+    """The run log with ``needed``: whether a row is recent or the reports still read it.
+
+    Recent rows start in the last ``keep_days`` days or have no valid start.
+    The reports need every job's rows since its last outcome but one, and the
+    single rows that :func:`_still_needed` lists.
+    """
+    outcomes = keyed(job_outcomes(t.history)).select(KEY, "instance_id")
+    latest = outcomes.groupBy(KEY).agg(F.max("instance_id").alias("_latest"))
+    since = spread_join(outcomes, latest, KEY, "instance_id").where("instance_id < _latest").groupBy(KEY).agg(F.max("instance_id").alias("_since"))
+    since, single = cut_lineage(since), cut_lineage(_still_needed(t)).withColumn("_single", F.lit(True))
+    started = run_start("run_date", "run_time")
+    recent = started.isNull() | (started >= F.timestamp_add("DAY", F.lit(-keep_days), as_timestamp(as_of)))
+    rows = spread_join(keyed(t.history), since, KEY, "instance_id", "left").join(single, "instance_id", "left")
+    needed = recent | F.col("_since").isNull() | (F.col("instance_id") >= F.col("_since")) | F.col("_single").isNotNull()
+    return rows.select(*HISTORY_COLUMNS, needed.alias("needed"))
+
+
+def archive_run_log(t: JobTables, archive: str, log: str, as_of: str | Column | None = None, keep_days: int = 14) -> DataFrame:
+    """Move old log rows to the folder ``archive``; the table named ``log`` then holds the rest, which is returned.
+
+    Rows are archived before the table is replaced, and a row already in the
+    archive isn't added again, so an interrupted or repeated run loses and
+    repeats none. The reports give the same from the remaining log.
+    """
+    rows = needed_log(t, as_of, keep_days)
+    merge_history_export(rows.where("NOT needed"), archive)
+    replace_table(rows.where("needed").select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"]), log)
+    return t.history.sparkSession.table(log)

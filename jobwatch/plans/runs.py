@@ -238,6 +238,19 @@ def _successful_runs(history: DataFrame) -> DataFrame:
     )
 
 
+def usual_durations(history: DataFrame) -> DataFrame:
+    """Each job's number of successful runs and their median duration (the lower middle one), by job key.
+
+    ``percentile_disc`` is exact; its buffer holds one count per distinct duration of the job.
+    """
+    return _successful_runs(history).groupBy(F.col("_r_key").alias(KEY)).agg(
+        F.count(F.lit(1)).cast("long").alias("successful_runs"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)")
+        .cast("long")
+        .alias("median_success_seconds"),
+    )
+
+
 def long_running_now(executing: DataFrame, history: DataFrame) -> DataFrame:
     """Running jobs that have already run longer than any past successful run."""
     running = _running_once(executing, "job_elapsed_seconds")
@@ -257,19 +270,11 @@ def expected_finish_of_running_jobs(
 ) -> DataFrame:
     """When each running job should finish, from the median of its successful runs.
 
-    The median is the lower middle value (position ceil(n/2) in ascending
-    order), computed exactly by ``percentile_disc``, whose buffer holds one
-    count per distinct duration of the job.
+    Jobs without any successful run drop out.
     """
-    running = _running_once(executing, "job_start_date")
-    past = _successful_runs(history).groupBy("_r_key").agg(
-        F.count(F.lit(1)).cast("long").alias("successful_runs"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)")
-        .cast("long")
-        .alias("median_success_seconds"),
-    )
+    running = keyed(_running_once(executing, "job_start_date"))
     finish = F.timestamp_add("SECOND", F.col("median_success_seconds"), F.col("job_start_date"))
-    return running.join(past, job_key("job_id") == F.col("_r_key")).select(
+    return running.join(usual_durations(history), KEY).select(
         "job_id",
         "job_start_date",
         "successful_runs",

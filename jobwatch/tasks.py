@@ -21,15 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import enrich, filters, joins, latest, ranking
-from jobwatch.plans import catalog, health, risk, runs, schedules, stats
+from jobwatch.plans import catalog, health, maintenance, overlap, past, rerun, risk, runs, schedules, stats
 from jobwatch.plans.attention import jobs_needing_attention as _attention
 from jobwatch.plans.attention import one_reading
 from jobwatch.plans.audit import failed_step_audit as _audit
 from jobwatch.plans.executing import executing_jobs as _executing
 from jobwatch.plans.failed import failed_jobs as _failed
+from jobwatch.plans.failed import unreported_failures as _unreported
 from jobwatch.session import new_output_dir
 from jobwatch.sources import publish
-from jobwatch.streaming import captures, landing, refresh, status
+from jobwatch.streaming import captures, landing, refresh, status, stuck
 from jobwatch.sources.tables import (
     FIELDS,
     JobTables,
@@ -73,6 +74,17 @@ def failed_jobs_corrected(spark: SparkSession, path: str) -> DataFrame:
     return _failed(tables(spark, path), corrected=True)
 
 
+def unreported_failures(spark: SparkSession, path: str) -> DataFrame:
+    """Jobs whose latest run failed but which the failed report leaves out, and why."""
+    return _unreported(tables(spark, path, "jobs", "job_steps", "job_history", "live_state"))
+
+
+def rerun_plan(spark: SparkSession, path: str) -> DataFrame:
+    """The steps that a rerun of each failed job would go through, with their usual durations."""
+    t = tables(spark, path)
+    return rerun.rerun_plan(_failed(t, corrected=True), t.steps, t.history)
+
+
 def jobs_needing_attention(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
     """Running and failed jobs in one table tagged by status."""
     return _attention(tables(spark, path), as_of)
@@ -423,6 +435,26 @@ def executing_timeline(
     return captures.executing_timeline(land_state_snapshots(spark, path, target, checkpoint))
 
 
+def stuck_step_alerts(
+    spark: SparkSession, path: str, table: str | None = None, checkpoint: str | None = None, landed: str | None = None, stuck_minutes: int = 120
+) -> DataFrame:
+    """Runs the captures through the alert stream until caught up; returns the alert table.
+
+    To go on from an earlier run, pass its ``table`` name, ``checkpoint`` and ``landed`` captures.
+    """
+    table, made = table or f"stuck_steps_{uuid.uuid4().hex[:12]}", new_output_dir(spark, "stuck-steps")
+    stuck.watch_stuck_steps(spark, captures_source(path), table, checkpoint or f"{made}/checkpoint", landed or f"{made}/captures", stuck_minutes).awaitTermination()
+    return spark.table(table)
+
+
+def attention_at_each_capture(
+    spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The attention report as of every capture."""
+    landed = land_state_snapshots(spark, path, target, checkpoint)
+    return past.attention_at_each_capture(landed, tables(spark, path, "jobs", "job_steps", "job_history", "job_activity", "agent_sessions"))
+
+
 def attention_changes_stream(
     spark: SparkSession, path: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -550,6 +582,39 @@ def missed_scheduled_runs(
     return schedules.missed_scheduled_runs(due, t.jobs, t.history, t.activity, t.live_state, as_of, grace_seconds)
 
 
+def planned_load_next_day(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
+    """Runs that will start and be in progress in each of the next 24 clock hours."""
+    t = tables(spark, path)
+    expected = runs.expected_finish_of_running_jobs(_executing(t, as_of), t.history, as_of)
+    return schedules.planned_load_next_day(spark.read.parquet(table_path(path, "job_schedules")), t.jobs, t.history, expected, as_of)
+
+
+def inferred_schedules(spark: SparkSession, path: str, as_of: str = REPORT_MOMENT) -> DataFrame:
+    """How often each job runs, judged by the log alone, and whether it is overdue."""
+    t = tables(spark, path, "job_history", "job_activity", "jobs")
+    return schedules.inferred_schedules(t.history, t.activity, spark.read.parquet(table_path(path, "job_schedules")), t.jobs, as_of)
+
+
+def jobs_slowed_by_overlap(spark: SparkSession, path: str) -> DataFrame:
+    """Jobs whose successful runs take longer when more other runs are in progress."""
+    t = tables(spark, path, "job_history", "jobs")
+    return overlap.jobs_slowed_by_overlap(t.history, t.jobs)
+
+
+def failure_cascades(spark: SparkSession, path: str, window_minutes: int = 60, min_failures: int = 3) -> DataFrame:
+    """Failing jobs and the other jobs after whose failures they fail more often than usual."""
+    t = tables(spark, path, "job_history", "jobs")
+    return overlap.failure_cascades(t.history, t.jobs, window_minutes, min_failures)
+
+
+def archive_run_log(
+    spark: SparkSession, path: str, as_of: str = REPORT_MOMENT, keep_days: int = 14, archive: str | None = None, log: str | None = None
+) -> DataFrame:
+    """Moves old run-log rows to an archive folder; returns the log table of those that reports still need."""
+    archive, log = archive or new_output_dir(spark, "archived-log"), log or f"run_log_{uuid.uuid4().hex[:12]}"
+    return maintenance.archive_run_log(tables(spark, path), archive, log, as_of, keep_days)
+
+
 def stale_open_runs(spark: SparkSession, path: str) -> DataFrame:
     """Runs a restart left open in older sessions."""
     t = tables(spark, path, "job_activity", "agent_sessions", "jobs")
