@@ -26,6 +26,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def by_size(items: list, sizes: list[int], limit: int) -> Iterator[list]:
     """``items`` in order, in lists whose sizes sum to at most ``limit`` (or hold one item)."""
     held: list = []

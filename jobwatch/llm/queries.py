@@ -8,6 +8,7 @@ of its result. Tokenizer files are looked up in ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,8 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key() -> str:
-    """The secret that makes surrogates; set SURROGATE_KEY to one of your own."""
-    return os.environ.get("SURROGATE_KEY", "jobwatch")
+    """The secret that makes surrogates: SURROGATE_KEY, or one drawn for this call, so that nobody can make them again."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def likely_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Replacing personal data by surrogates that read alike.
 
 Detected entities get a replacement drawn from a keyed hash: digits for
-digits, letters for letters of the same case and script, names for names of
-the same gender, with separators and prefixes as they were. The same entity
-gets the same surrogate in every text, so references still match. Surrogates
-of all different entities are compared across the corpus; where two agree,
-or one equals a real entity, another is drawn, so different entities stay
-different.
+digits, letters for letters of the same script, names for names of the same
+gender. It is drawn for what the entity is, whatever its format or case, and
+then written like the original. So the same number or name keeps one identity
+in every text, and references still match.
+
+Surrogates of all different entities are compared across the corpus; where
+two agree, or one equals a real entity, another is drawn, longer after a few
+attempts. So different entities stay different, however many share a format.
 """
 
 from __future__ import annotations
@@ -16,10 +18,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobwatch.llm.batches import materialize, slices
+from jobwatch.llm.batches import materialize, slices, spare_name
 
 #: Titles before names, and the gender they tell. English, German, French, Spanish, Russian.
 TITLES = {
@@ -29,12 +31,20 @@ TITLES = {
     "господин": "m", "госпожа": "f", "Господин": "m", "Госпожа": "f",
 }
 
-#: First names by script and gender, for both the gender of a name met and surrogates.
+#: Common first names by script and gender, for finding names, their gender, and surrogates.
 FIRST_NAMES = {
-    ("latin", "m"): "James John Robert Michael David Thomas Daniel Peter Paul Martin Lukas Felix Jonas Pierre Louis Carlos Miguel Pablo Antonio Luis".split(),
-    ("latin", "f"): "Mary Anna Laura Sarah Emma Julia Lisa Maria Helen Alice Sophie Clara Marie Claire Camille Carmen Lucia Elena Rosa Isabel".split(),
-    ("cyrillic", "m"): "Иван Пётр Алексей Дмитрий Сергей Михаил Николай Андрей Павел Олег".split(),
-    ("cyrillic", "f"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Вера Нина".split(),
+    ("latin", "m"): (
+        "Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Diego Edward Felix Fernando Francisco "
+        "George Hans Hiroshi James Javier Jean John Jonas Joseph Joshua Juan Kenneth Kevin Klaus Louis Luis Lukas Mark Martin Matthew Michael "
+        "Miguel Mohammed Nicolas Oliver Pablo Patrick Paul Peter Philippe Pierre Rajesh Richard Robert Stefan Steven Thomas William Wolfgang"
+    ).split(),
+    ("latin", "f"): (
+        "Alice Amanda Angela Anna Barbara Camille Carmen Catherine Charlotte Christine Clara Claire Deborah Elena Elizabeth Emily Emma Fatima "
+        "Hannah Helen Isabel Jennifer Jessica Julia Karen Katharina Kimberly Laura Linda Lisa Lucia Margaret Maria Marie Martina Mary Michelle "
+        "Monika Nancy Nathalie Olivia Patricia Petra Priya Rosa Sabine Sandra Sarah Sofia Sophie Stephanie Susan Ursula Valentina Wei Yuki"
+    ).split(),
+    ("cyrillic", "m"): "Алексей Андрей Дмитрий Иван Михаил Николай Олег Павел Пётр Сергей".split(),
+    ("cyrillic", "f"): "Анна Вера Елена Ирина Мария Наталья Нина Ольга Светлана Татьяна".split(),
 }
 GENDERS = {name: gender for (_, gender), names in FIRST_NAMES.items() for name in names}
 #: Syllables that make family names.
@@ -46,7 +56,8 @@ PLACE = {c: a for a in ALPHABETS for c in a}
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:[-'][^\W\d_]+)*"
 #: What is detected, tried in this order at each place. The group named v is replaced, the rest kept.
 KINDS = {
-    "secret": r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s?[=:]\s?[\"']?(?P<v>[\w+/.~-]{8,})",
+    # After a colon a plain word counts only in quotes: "Password: required" holds no secret.
+    "secret": r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s?(?:=\s?[\"']?|:\s?[\"']|:\s?(?=[\w+/.~-]*\d))(?P<v>[\w+/.~-]{8,})",
     "key": r"\b(?P<v>(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,})\b",
     "email": r"(?<![\w.+-])(?P<v>[\w.+-]{1,64}@(?:[\w-]{1,63}\.)+[^\W\d_]{2,24})\b",
     "iban": r"\b(?P<v>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
@@ -82,7 +93,7 @@ def _names(text: str) -> Iterator[Span]:
         if last is None and first not in GENDERS:  # a title and a family name
             known.setdefault(first, "family")
             continue
-        known[first] = f"first-{GENDERS.get(first) or gender or 'm'}"
+        known[first] = f"first-{GENDERS.get(first.capitalize()) or gender or 'm'}"
         if last:
             known.setdefault(last, "family")
     for m in UNTITLED.finditer(text):
@@ -122,72 +133,120 @@ def _digits(key: bytes, *parts: object) -> Iterator[int]:
         block += 1
 
 
-def _kept_part(kind: str, value: str) -> int:
+#: Kinds whose separators don't matter.
+NUMBERS = {"phone", "card", "iban", "social"}
+#: Calling codes of countries: one, two or three digits.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
+#: Attempts before surrogates grow longer.
+PATIENCE = 2
+
+
+def identity(kind: str, value: str) -> str:
+    """What ``value`` is, whatever its separators and case: equal for the same number, address or name."""
+    if kind in NUMBERS:
+        return re.sub(r"[^0-9A-Za-z+]", "", value).upper()
+    return value if kind in ("secret", "key") else value.lower()
+
+
+def _kept_part(kind: str, name: str) -> int:
     """How many first characters stay: the country of a phone or account, the marker of a key."""
-    if kind == "phone" and value[0] == "+":
-        return re.match(r"\+\d{1,3}(?=\D)|\+", value).end()
+    if kind == "phone":
+        return COUNTRY.match(name).end()
     if kind == "key":
-        return 4 if value[0] in "Ags" else 0
-    return 2 if kind == "iban" else 0
+        return 4 if name[0] in "Ags" else 0
+    return 4 if kind == "iban" else 0
+
 
+def _luhn(digits: str) -> int:
+    """What a card number's last digit must be, given those before it."""
+    doubled = (int(c) * (2 - k % 2) for k, c in enumerate(reversed(digits)))
+    return -sum(d // 10 + d % 10 for d in doubled) % 10
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """What stands for ``value``: the same for the same key, kind, value and attempt."""
-    draw = _digits(key, kind, value, attempt)
-    if kind.startswith("first-"):
-        names = FIRST_NAMES[_script(value), kind[-1]]
-        made = names[next(draw) % len(names)]
+
+def _account_check(account: str) -> str:
+    """The two check digits of an international account number whose own are left out of account."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account[4:] + account[:2] + '00')) % 97:02}"
+
+
+def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
+    """The identity that stands for the identity ``name``: the same for the same key, kind, name and attempt."""
+    draw = _digits(key, kind, name, attempt)
+    longer = max(0, attempt - PATIENCE)
+    if kind.startswith("first-") or kind == "family":
+        syllables = SYLLABLES[_script(name)]
+        if kind == "family":
+            return "".join(syllables[next(draw) % len(syllables)] for _ in range(3 + attempt))
+        names = FIRST_NAMES[_script(name), kind[-1]]
         # There are more names than first names: later attempts join two, then add syllables.
-        for k in range(attempt):
-            made += ("-" + names[next(draw) % len(names)]) if k == 0 else SYLLABLES[_script(value)][next(draw) % len(SYLLABLES[_script(value)])]
-        return made.upper() if value.isupper() else made
-    if kind == "family":
-        syllables = SYLLABLES[_script(value)]
-        made = "".join(syllables[next(draw) % len(syllables)] for _ in range(3 + attempt)).capitalize()
-        return made.upper() if value.isupper() else made
+        made = "-".join(names[next(draw) % len(names)] for _ in range(min(attempt, 1) + 1)).lower()
+        return made + "".join(syllables[next(draw) % len(syllables)] for _ in range(attempt - 1))
     if kind == "address":
+        if longer:  # addresses of version 6 for documentation don't run out
+            return "2001:db8:" + ":".join(f"{next(draw):x}" for _ in range(6))
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
-    kept = _kept_part(kind, value)
-    end = value.rindex(".") if kind == "email" else len(value)
-    replaced = "".join(PLACE[c][next(draw) % len(PLACE[c])] if c in PLACE else c for c in value[kept:end])
-    return value[:kept] + replaced + value[end:]
+    kept, end = _kept_part(kind, name), name.rindex(".") if kind == "email" else len(name)
+    made = "".join(PLACE[c][next(draw) % len(PLACE[c])] if c in PLACE else c for c in name[kept:end])
+    more = "".join((ALPHABETS[0] if kind in NUMBERS else ALPHABETS[1])[next(draw) % 10] for _ in range(longer))
+    made = name[:kept] + (made + more if kind in NUMBERS else more + made) + name[end:]
+    if kind == "card" and name[-1] == str(_luhn(name[:-1])):
+        made = made[:-1] + str(_luhn(made[:-1]))
+    if kind == "iban":
+        made = made[:2] + _account_check(made) + made[4:]
+    return made
+
+
+def written_like(kind: str, value: str, made: str) -> str:
+    """The identity ``made`` with the separators and case of ``value``."""
+    if kind.startswith("first-") or kind == "family":
+        return made.upper() if value.isupper() else made.title()
+    if kind in NUMBERS:
+        left = iter(made)
+        dressed = "".join((next(left).lower() if c.islower() else next(left)) if c.isalnum() or c == "+" else c for c in value)
+        return dressed + "".join(left)
+    if kind == "email":
+        longer = len(made) - len(value)
+        return made[:longer] + "".join(m.upper() if v.isupper() else m for v, m in zip(value, made[longer:], strict=True))
+    return made
 
 
 def _entities(docs: DataFrame) -> DataFrame:
-    """doc_id, kind and value of the different entities of each text."""
+    """doc_id, kind and name (the identity) of the different entities of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text", 4_000_000):
             ids = batch.column("doc_id").to_pylist()
-            rows = [(i, *e) for i, t in zip(ids, texts, strict=True) for e in {s[2:] for s in find_entities(t)}]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))], ["doc_id", "kind", "value"])
+            rows = [(i, *e) for i, t in zip(ids, texts, strict=True) for e in {(kind, identity(kind, value)) for _, _, kind, value in find_entities(t)}]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))], ["doc_id", "kind", "name"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, kind string, value string")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, kind string, name string")
 
 
 def redrawn(entities: DataFrame, key: bytes) -> DataFrame:
-    """Entities (kind, value) whose first surrogates collide, and the ``attempt`` that doesn't.
+    """Entities (kind, name) whose first surrogates collide, and the ``attempt`` that doesn't.
 
-    Of entities with equal surrogates the first by value keeps it. A
-    surrogate that equals a real entity of its kind is drawn again too.
+    A surrogate is taken if a real entity of its kind or an earlier surrogate
+    equals it; of several entities that draw it at once the first by name has
+    it. Only the others draw again, and as later surrogates are longer, they
+    soon find free ones.
     """
 
     @F.arrow_udf("string")
-    def drawn(kind: pa.Array, value: pa.Array, attempt: pa.Array) -> pa.Array:
-        return pa.array([surrogate(key, *x) for x in zip(kind.to_pylist(), value.to_pylist(), attempt.to_pylist(), strict=True)])
-
-    real = materialize(entities.select("kind", "value").distinct(), "entities")
-    now = real.withColumn("attempt", F.lit(0))
-    while True:
-        made = materialize(now.withColumn("made", drawn("kind", "value", "attempt")), "surrogates")
-        # Earlier attempts come first, so a surrogate that was free stays with its entity.
-        rank = F.row_number().over(Window.partitionBy("kind", "made").orderBy("attempt", "value"))
-        taken = real.select("kind", F.col("value").alias("made"), F.lit(1).alias("real"))
-        judged = made.withColumn("rank", rank).join(taken, ["kind", "made"], "left").withColumn("again", (F.col("rank") > 1) | F.col("real").isNotNull())
-        now = materialize(judged.select("kind", "value", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"), "again"), "surrogates")
-        if now.where("again").isEmpty():
-            return now.where("attempt > 0").select("kind", "value", "attempt")
-        now = now.drop("again")
+    def drawn(kind: pa.Array, name: pa.Array, attempt: pa.Array) -> pa.Array:
+        return pa.array([surrogate(key, *x) for x in zip(kind.to_pylist(), name.to_pylist(), attempt.to_pylist(), strict=True)])
+
+    left = materialize(entities.select("kind", "name").distinct(), "entities")
+    taken = left.select("kind", F.col("name").alias("made"))
+    settled, attempt = left.select("kind", "name", F.lit(0).alias("attempt")).limit(0), 0
+    while not left.isEmpty():
+        made = materialize(left.withColumn("made", drawn("kind", "name", F.lit(attempt))), "surrogates")
+        first = made.groupBy("kind", "made").agg(F.min("name").alias("name")).join(taken, ["kind", "made"], "left_anti")
+        free = materialize(first, "surrogates")
+        left = materialize(made.join(free, ["kind", "name"], "left_anti").select("kind", "name"), "entities")
+        taken = taken.union(free.select("kind", "made"))
+        if attempt:
+            settled = settled.union(free.select("kind", "name", F.lit(attempt).alias("attempt")))
+        attempt += 1
+    return settled
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -196,28 +255,31 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ``key`` makes the surrogates: with another key they differ. All rows and
     columns are kept; a column named entities is replaced. Null texts stay
     null; texts without personal data, the empty one included, stay as they
-    are. Repeated rows and null ids are treated alike.
+    are, and an empty table stays empty. Repeated rows and null ids are
+    treated alike.
     """
     secret = key.encode()
     found = materialize(_entities(docs), "personal-data")
     again = redrawn(found, secret)
-    changes = F.collect_set(F.struct("kind", "value", "attempt")).alias("_redrawn")
-    special = materialize(found.join(again, ["kind", "value"]).groupBy(F.col("doc_id").alias("_id")).agg(changes), "redrawn")
-    joined = docs.join(special, docs["doc_id"].eqNullSafe(special["_id"]), "left")
+    extra, made = spare_name(docs, "redrawn"), spare_name(docs, "made")
+    changes = F.collect_set(F.struct("kind", "name", "attempt")).alias(extra)
+    special = materialize(found.join(again, ["kind", "name"]).groupBy(F.col("doc_id").alias("_id")).agg(changes), "redrawn")
+    joined = docs.join(special, docs["doc_id"].eqNullSafe(special["_id"]), "left").select(*(docs[c] for c in docs.columns), extra)
     result = "struct<text:string,entities:array<struct<start:int,end:int,kind:string>>>"
 
     @F.arrow_udf(result)
     def replaced(texts: pa.Array, redrawn: pa.Array) -> pa.Array:
         rows = []
         for text, special in zip(texts.to_pylist(), redrawn.to_pylist(), strict=True):
-            attempts = {(x["kind"], x["value"]): x["attempt"] for x in special or []}
+            attempts = {(x["kind"], x["name"]): x["attempt"] for x in special or []}
             parts, spans, at = [], find_entities(text or ""), 0
             for start, end, kind, value in spans:
-                parts += [text[at:start], surrogate(secret, kind, value, attempts.get((kind, value), 0))]
+                name = identity(kind, value)
+                parts += [text[at:start], written_like(kind, value, surrogate(secret, kind, name, attempts.get((kind, name), 0)))]
                 at = end
             rows.append({"text": None if text is None else "".join([*parts, text[at:]]), "entities": [dict(zip(("start", "end", "kind"), s, strict=False)) for s in spans]})
         return pa.array(rows, pa.struct([("text", pa.string()), ("entities", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])))]))
 
-    made = joined.withColumn("_made", replaced("text", "_redrawn"))
-    columns = [F.col("_made.text").alias("text") if c == "text" else docs[c] for c in docs.columns if c != "entities"]
-    return made.select(*columns, F.col("_made.entities").alias("entities"))
+    changed = joined.withColumn(made, replaced("text", extra))
+    columns = [F.col(f"{made}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "entities"]
+    return changed.select(*columns, F.col(f"{made}.entities").alias("entities"))

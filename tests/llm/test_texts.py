@@ -78,12 +78,48 @@ def test_different_entities_get_different_surrogates(spark):
     firsts = {(r.doc_id // 3): r.text.split()[1] for r in found if r.doc_id < 100}
     assert len(set(firsts.values())) == 5 and not set(firsts.values()) & {"John", "James", "Paul", "Peter", "Louis"}
     assert len({r.text for r in found}) == len(found)
-    entities = spark.createDataFrame([("address", f"1.2.{k // 250}.{k % 250}") for k in range(400)] + [("first-m", n) for n in ("John", "Paul", "Felix")], "kind string, value string")
-    attempts = {(r.kind, r.value): r.attempt for r in redrawn(entities, b"key").collect()}
-    made = Counter((r.kind, surrogate(b"key", r.kind, r.value, attempts.get((r.kind, r.value), 0))) for r in entities.collect())
+    entities = spark.createDataFrame([("address", f"1.2.{k // 250}.{k % 250}") for k in range(400)] + [("first-m", n) for n in ("john", "paul", "felix")], "kind string, name string")
+    attempts = {(r.kind, r.name): r.attempt for r in redrawn(entities, b"key").collect()}
+    made = Counter((r.kind, surrogate(b"key", r.kind, r.name, attempts.get((r.kind, r.name), 0))) for r in entities.collect())
     assert max(made.values()) == 1
 
 
+def test_used_up_formats_get_longer_surrogates(spark):
+    """All 676 addresses of the form a@b.com, so that no surrogate of that length is free. All are made up."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(k, f"{letters[k // 26]}@{letters[k % 26]}.com") for k in range(676)]
+    found = {r.text for r in replace_personal_data(documents(spark, rows), "key").collect()}
+    assert len(found) == 676 and not found & {t for _, t in rows} and all(re.fullmatch(r"[a-z]+@[a-z]\.com", t) for t in found)
+
+
+def test_an_entity_keeps_its_identity_in_every_format(spark):
+    """Made-up numbers and people, each written in several ways."""
+    ways = ["+49 30 1234567", "+49-30-1234567", "+49301234567", "Mr John Smith", "Mr JOHN SMITH", "Ann.Lee@Mail.example.com", "ann.lee@mail.example.com", "4000 1234 5678 9017", "4000-1234-5678-9017", "DE89 3704 0044 0532 0130 00", "DE89370400440532013000"]
+    made = [r.text for r in replace_personal_data(documents(spark, list(enumerate(ways))), "key").orderBy("doc_id").collect()]
+    plain = [re.sub(r"[ -]", "", t).lower() for t in made]
+    assert len({*plain[:3]}) == len({*plain[3:5]}) == len({*plain[5:7]}) == len({*plain[7:9]}) == len({*plain[9:]}) == 1
+    assert made[1][:7] == "+49-" + made[0][4:6] + "-" and made[4][3:].isupper() and not set(made) & set(ways)
+    digits = [int(c) for c in plain[7]]
+    assert (sum(digits[1::2]) + sum(d // 10 + d % 10 for d in (2 * x for x in digits[::2]))) % 10 == 0
+    account = plain[9].upper()
+    assert account[:2] == "DE" and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_columns_with_the_operators_own_names(spark):
+    rows = documents(spark, [(1, "Mr John Smith"), (2, None)]).withColumns({"redrawn": F.lit(5), "MADE": F.lit("x")})
+    found = replace_personal_data(rows, "key")
+    assert found.columns == [c for c in rows.columns if c != "entities"] + ["entities"]
+    assert {(r.redrawn, r.MADE) for r in found.collect()} == {(5, "x")}
+
+
+def test_what_is_a_secret():
+    """Made-up credentials."""
+    assert not find_entities("Password: required. Your token: something")
+    for text in ("Password: hunter2hunter2", "token='correcthorse'", "secret = correcthorse"):
+        assert [s[2] for s in find_entities(text)] == ["secret"]
+    assert [s[3] for s in find_entities("Kevin Miller, Olivia Brown and Wei Zhang")] == ["Kevin", "Miller", "Olivia", "Brown", "Wei", "Zhang"]
+
+
 def test_names_without_a_title():
     """Made-up people."""
     found = {
