@@ -29,8 +29,10 @@ from jobwatch.llm.batches import by_size, materialize, slices
 BLOCK = 16_000_000
 #: The end of a text, counted as a token; no word holds a line feed.
 END = b"\n"
-#: Tokens per piece when states are trained; scoring never cuts a text.
+#: Tokens of a text that are counted at once when states are trained.
 WINDOW = 1024
+#: Tokens before and after these that are read with them, without being counted, so that the states there are as in the whole text.
+AROUND = 48
 #: Tokens times texts that are scored or counted at once, to bound memory.
 CELLS = 400_000
 
@@ -72,32 +74,49 @@ def _forward(states: States, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def log_likelihoods(states: States, texts: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of each sequence of classes."""
+    """Log10 probability of each sequence of classes. Only the current state of each is held."""
     found = np.zeros(len(texts))
     for held, matrix in _groups(texts):
-        found[held] = np.log10(_forward(states, matrix)[1]).sum(0)
+        now, total = np.broadcast_to(states.start, (len(held), len(states.start))), np.zeros(len(held))
+        for t, classes in enumerate(matrix):
+            if classes[-1] < 0:  # texts come longest first
+                alive = int((classes >= 0).sum())
+                now, classes = now[:alive], classes[:alive]
+            now = (now if t == 0 else now @ states.move) * states.emit[classes]
+            scale = now.sum(1)
+            total[: len(now)] += np.log10(scale)
+            now = now / scale[:, None]
+        found[held] = total
     return found
 
 
-def expected_counts(states: States, texts: list[np.ndarray]) -> States:
-    """How often each start, move and emission is expected to have made ``texts``."""
-    total = States(np.zeros_like(states.start), np.zeros_like(states.move), np.zeros_like(states.emit))
-    for _, matrix in _groups([t[a : a + WINDOW] for t in texts for a in range(0, len(t), WINDOW)]):
+def expected_counts(states: States, texts: list[np.ndarray]) -> tuple[States, float]:
+    """How often each start, move and emission is expected to have made ``texts``, and their log probability.
+
+    Long texts are read in windows that overlap. Each token and each move is
+    counted in one of them, and a start only at the beginning of a text.
+    """
+    total, likely = States(np.zeros_like(states.start), np.zeros_like(states.move), np.zeros_like(states.emit)), 0.0
+    windows = [(t, a) for t in texts for a in range(0, len(t), WINDOW)]
+    parts = [t[max(0, a - AROUND) : a + WINDOW + AROUND] for t, a in windows]
+    begins = np.array([min(a, AROUND) for _, a in windows])
+    for held, matrix in _groups(parts):
+        place, begin = np.arange(len(matrix))[:, None], begins[held]
+        counted = (matrix >= 0) & (place >= begin) & (place < begin + WINDOW)
         alpha, scale = _forward(states, matrix)
+        likely += float(np.log(scale[counted]).sum())
         beta = np.ones_like(alpha[0])
         for t in range(len(matrix) - 1, -1, -1):
             alive = (matrix[t] >= 0)[:, None]
             alpha[t] *= beta * alive
             if t:
                 seen = np.where(alive, states.emit[matrix[t]] * beta / scale[t][:, None], 0)
-                before = alpha[t - 1]
-                total.move += states.move * (before.T @ seen)
+                total.move += states.move * (alpha[t - 1].T @ (seen * counted[t][:, None]))
                 beta = np.where(alive, seen @ states.move.T, 1)
-        total.start += alpha[0].sum(0)
-        inside = matrix >= 0
-        cell = matrix[inside][:, None] * len(states.start) + np.arange(len(states.start))
-        total.emit += np.bincount(cell.ravel(), alpha[inside].ravel(), states.emit.size).reshape(states.emit.shape)
-    return total
+        total.start += alpha[0][begin == 0].sum(0)
+        cell = matrix[counted][:, None] * len(states.start) + np.arange(len(states.start))
+        total.emit += np.bincount(cell.ravel(), alpha[counted].ravel(), states.emit.size).reshape(states.emit.shape)
+    return total, likely
 
 
 def estimate(counts: States, add: float = 0.01) -> States:
@@ -182,50 +201,61 @@ def _resolve(found: DataFrame, words: DataFrame, sizes: np.ndarray, frequent: in
             }
         )
 
-    texts = found.where("tokens IS NOT NULL").select("block", "doc_id", "held_out", "tokens")
-    return texts.groupBy("block").cogroup(words.withColumnRenamed("block", "listed_in").groupBy("listed_in")).applyInArrow(run, schema)
+    # As many partitions as blocks, so that a task's input doesn't grow with the corpus.
+    blocks = max(found.where("words IS NOT NULL").count(), found.sparkSession.sparkContext.defaultParallelism)
+    texts = found.where("tokens IS NOT NULL").select("block", "doc_id", "held_out", "tokens").repartition(blocks, "block")
+    words = words.withColumnRenamed("block", "listed_in").repartition(blocks, "listed_in")
+    return texts.groupBy("block").cogroup(words.groupBy("listed_in")).applyInArrow(run, schema)
 
 
-def _counts(texts: DataFrame, states: States) -> States:
-    """Baum-Welch counts of all ``texts``, summed over partitions: a row per class, move and start."""
+def _counts(texts: DataFrame, states: States) -> tuple[States, float]:
+    """Baum-Welch counts of all ``texts`` and their log probability, summed over partitions."""
     k, classes = len(states.start), len(states.emit)
     names = [f"state{j}" for j in range(k)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((classes + k + 1, k))
+        # A row per class, one per state's moves, the starts and the log probability.
+        total = np.zeros((classes + k + 2, k))
         for batch in batches:
             read = _classes(batch.column("classes"))
             for held in by_size(read, [len(x) for x in read], 4 * CELLS):
-                found = expected_counts(states, held)
-                total += np.concatenate([found.emit, found.move, found.start[None]])
-        used = np.nonzero(total.sum(1))[0]
+                found, likely = expected_counts(states, held)
+                total[:-1] += np.concatenate([found.emit, found.move, found.start[None]])
+                total[-1, 0] += likely
+        used = np.nonzero(total.any(1))[0]
         yield pa.RecordBatch.from_pydict({"row": pa.array(used, pa.int32())} | {n: total[used, j] for j, n in enumerate(names)})
 
     summed = texts.select("classes").mapInArrow(run, "row int, " + ", ".join(f"{n} double" for n in names)).groupBy("row").agg(*(F.sum(n).alias(n) for n in names))
-    total = np.zeros((classes + k + 1, k))
+    total = np.zeros((classes + k + 2, k))
     for row in summed.collect():
         total[row.row] = row[1:]
-    return States(total[-1], total[classes:-1], total[:classes])
+    return States(total[-2], total[classes:-2], total[:classes]), total[-1, 0]
 
 
-def train_states(texts: DataFrame, classes: int, states: int, rounds: int, seed_texts: int) -> States:
-    """Latent states fitted to the ``classes`` of all ``texts`` by ``rounds`` of Baum-Welch.
+def train_states(texts: DataFrame, classes: int, states: int, rounds: int, gain: float, seed_texts: int) -> States:
+    """Latent states fitted to the ``classes`` of all ``texts`` by Baum-Welch.
 
-    They start from a fit to ``seed_texts`` whole texts, which only saves
-    rounds: the parameters come from counts over every text.
+    Every round counts every text. They end when the log probability of the
+    texts rises by less than the share ``gain``, or after ``rounds``. They
+    start from a fit to ``seed_texts`` texts, which saves a few of them.
     """
     random = np.random.default_rng(0)
     ids = [r.doc_id for r in texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(seed_texts).collect()]
     sample = [np.frombuffer(r.classes, "<u2") for r in texts.where(F.col("doc_id").isin(ids)).select("classes").limit(seed_texts).collect()]
     found = estimate(States(np.ones(states), np.ones((states, states)) + 20 * np.eye(states), random.random((classes, states))))
-    for _ in range(20 if sample else 0):
-        found = estimate(expected_counts(found, sample))
+    for _ in range(10 if sample else 0):
+        found = estimate(expected_counts(found, sample)[0])
+    before = -np.inf
     for _ in range(rounds if sample else 0):
-        found = estimate(_counts(texts, found))
+        counts, likely = _counts(texts, found)
+        found = estimate(counts)
+        if likely - before < gain * abs(likely):
+            break
+        before = likely
     return found
 
 
-def score_texts(docs: DataFrame, states: int = 8, frequent: int = 2000, endings: int = 1000, rounds: int = 3, seed_texts: int = 500) -> DataFrame:
+def score_texts(docs: DataFrame, states: int = 8, frequent: int = 2000, endings: int = 1000, rounds: int = 12, gain: float = 0.001, seed_texts: int = 500) -> DataFrame:
     """Log10 probabilities of all ``docs`` (doc_id, text, held_out), learned from those not held out.
 
     Tokens are runs of anything but ASCII white space, A-Z in lower case,
@@ -241,7 +271,7 @@ def score_texts(docs: DataFrame, states: int = 8, frequent: int = 2000, endings:
     found = materialize(_read(docs), "blocks")
     words, sizes = _vocabulary(found.where("words IS NOT NULL"), frequent, endings)
     texts = materialize(_resolve(found, words, sizes, frequent), "word-classes")
-    model = train_states(texts.where("NOT held_out"), frequent + endings, states, rounds, seed_texts)
+    model = train_states(texts.where("NOT held_out"), frequent + endings, states, rounds, gain, seed_texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobwatch.llm import archives
+from jobwatch.llm import archives, hidden_markov
 from jobwatch.llm.hidden_markov import States, estimate, expected_counts, log_likelihoods, score_texts
 from jobwatch.llm.queries import toxic_documents
 from jobwatch.llm.surrogates import find_entities, redrawn, replace_personal_data, surrogate
@@ -158,11 +158,25 @@ def test_forward_recursion_equals_all_paths():
                 p *= states.move[path[t - 1], path[t]] * states.emit[text[t], path[t]]
             total += p
         assert found == pytest.approx(math.log10(total))
-    counts = expected_counts(states, texts)
+    counts, likely = expected_counts(states, texts)
+    assert likely == pytest.approx(log_likelihoods(states, texts).sum() * math.log(10))
     assert counts.emit.sum() == pytest.approx(9) and counts.move.sum() == pytest.approx(6) and counts.start.sum() == pytest.approx(3)
     assert counts.emit.sum(1) == pytest.approx(np.bincount(np.concatenate(texts)))
 
 
+def test_windows_count_like_the_whole_text(monkeypatch):
+    """A long text has one start, and all its moves count."""
+    random = np.random.default_rng(3)
+    states = estimate(States(random.random(3), random.random((3, 3)) + 3 * np.eye(3), random.random((5, 3))))
+    texts = [random.integers(0, 5, n) for n in (400, 7, 1)]
+    whole, likely = expected_counts(states, texts)
+    monkeypatch.setattr(hidden_markov, "WINDOW", 60)
+    parts, same = expected_counts(states, texts)
+    assert parts.start.sum() == pytest.approx(3) and parts.move.sum() == pytest.approx(405) and same == pytest.approx(likely)
+    for name in ("start", "move", "emit"):
+        assert np.allclose(getattr(parts, name), getattr(whole, name), atol=1e-6)
+
+
 def test_text_scores(spark):
     docs = documents(spark).withColumn("held_out", F.expr("doc_id = 2"))
     rows = score_texts(docs, states=2, frequent=5, endings=7).collect()
