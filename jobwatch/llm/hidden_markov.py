@@ -255,7 +255,7 @@ def train_states(texts: DataFrame, classes: int, states: int, rounds: int, gain:
     return found
 
 
-def score_texts(docs: DataFrame, states: int = 8, frequent: int = 2000, endings: int = 1000, rounds: int = 12, gain: float = 0.001, seed_texts: int = 500) -> DataFrame:
+def score_texts(docs: DataFrame, states: int = 8, frequent: int = 2000, endings: int = 1000, rounds: int = 12, gain: float = 0.0003, seed_texts: int = 500) -> DataFrame:
     """Log10 probabilities of all ``docs`` (doc_id, text, held_out), learned from those not held out.
 
     Tokens are runs of anything but ASCII white space, A-Z in lower case,

@@ -22,6 +22,19 @@ def _squares(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.maximum((queries**2).sum(1)[:, None] + (vectors**2).sum(1) - 2 * queries @ vectors.T, 0)
 
 
+class Distances:
+    """Euclidean distances, with bounds relaxed by the factor ``relax``."""
+
+    def __init__(self, relax: float) -> None:
+        self.relax = relax
+
+    def of(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return np.sqrt(_squares(queries, vectors)) * (1 + 1e-7) + 1e-7 * np.sqrt((queries**2).sum(1))[:, None]
+
+    def least(self, queries: np.ndarray, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        return (np.sqrt(_squares(queries, centres)) * (1 - 1e-7) - radius) * self.relax
+
+
 class VantagePointTree:
     """Vectors in leaves under vantage points; ``search`` gives the ``k`` nearest."""
 
@@ -81,5 +94,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, relax: float =
     """
     nonzero = F.exists("vector", lambda x: x != 0)
     held, asked = (x.select("id", F.col("vector").cast("array<double>").alias("vector")).where(usable("vector") & nonzero) for x in (vectors, queries))
-    found = search_shards(held, asked, lambda ids, matrix: VantagePointTree(ids, matrix, k, relax, leaf), k, "double", shard_rows)
+    found = search_shards(held, asked, lambda ids, matrix: VantagePointTree(ids, matrix, k, relax, leaf), Distances(relax), k, "double", shard_rows)
     return found.withColumnRenamed("cost", "score")

@@ -24,6 +24,20 @@ EXACT = 2.0**53
 SLACK = 1e-9
 
 
+class Products:
+    """Inner products as costs: the largest are the least. Bounds allow for rounding."""
+
+    def of(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return -(queries @ vectors.T) + SLACK * self._most(queries, vectors, 0)
+
+    def least(self, queries: np.ndarray, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        length = np.sqrt((queries**2).sum(1))[:, None]
+        return -(queries @ centres.T) - length * radius - SLACK * self._most(queries, centres, radius)
+
+    def _most(self, queries: np.ndarray, vectors: np.ndarray, radius: np.ndarray | int) -> np.ndarray:
+        return np.sqrt((queries**2).sum(1))[:, None] * (np.sqrt((vectors**2).sum(1)) + np.maximum(radius, 0))
+
+
 class LengthBuckets:
     """Integer vectors in buckets of about equal length; ``search`` gives the ``k`` largest products."""
 
@@ -93,5 +107,5 @@ def largest_products(
     """
     held, asked = (x.select("id", F.col("vector").cast("array<double>").alias("vector")).where(usable("vector")) for x in (vectors, queries))
     held, asked = (x.withColumn("vector", F.transform("vector", lambda v: F.floor(v * scale).cast("double"))) for x in (held, asked))
-    found = search_shards(held, asked, lambda ids, matrix: LengthBuckets(ids, matrix, k, bucket, high, focus), k, "long", shard_rows)
+    found = search_shards(held, asked, lambda ids, matrix: LengthBuckets(ids, matrix, k, bucket, high, focus), Products(), k, "long", shard_rows)
     return found.select("query_id", "rank", "vec_id", (-F.col("cost")).alias("score"))

@@ -11,8 +11,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from jobwatch.llm.components import connected_components
-from jobwatch.llm.nearest import nearest
-from jobwatch.llm.products import LengthBuckets, largest_products
+from jobwatch.llm.nearest import Distances, nearest
+from jobwatch.llm.products import LengthBuckets, Products, largest_products
+from jobwatch.llm.shards import Dealt
 from jobwatch.llm.simhash import keep_first, links, near_duplicates
 from tests.conftest import data_dir
 from tests.llm.rows import documents
@@ -152,6 +153,24 @@ def test_pruned_vectors_are_not_multiplied(monkeypatch):
     assert 50 <= sum(multiplied) < 300
 
 
+def test_queries_skip_shards_that_hold_no_answer():
+    """Twenty far apart clusters, each a shard of its own."""
+    random = np.random.default_rng(6)
+    centres = 100 * random.normal(size=(20, 8))
+    vectors = np.concatenate([centres, centres.repeat(30, axis=0) + random.normal(size=(600, 8))])
+    for costs in (Distances(1.0), Products()):
+        dealt = Dealt(np.arange(len(vectors)), vectors, 20, costs, 5)
+        shard, distance = dealt.nearest(vectors)
+        dealt.parts[:] = 1
+        np.maximum.at(dealt.radius, shard, distance)
+        visited = dealt.visited(np.arange(len(vectors)), vectors)
+        assert visited.sum(1).mean() < 4
+        exact = costs.of(vectors, vectors)
+        np.fill_diagonal(exact, np.inf)
+        best = np.argsort(exact, axis=1)[:, :5]
+        assert np.take_along_axis(visited, shard[best], axis=1).all()
+
+
 def test_search_without_vectors(spark):
     none = spark.createDataFrame([], "id long, vector array<float>")
     one = spark.createDataFrame([(1, [1.0])], "id long, vector array<float>")
