@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from jobwatch.session import new_output_dir
 
-#: A single space between two ASCII letters or digits: no tokenizer here joins text across it.
-SAFE_SPACE = re.compile(r"(?<=[A-Za-z0-9]) (?=[A-Za-z0-9])")
+_PLAIN = "A-Za-z0-9À-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯא-תء-غف-يऄ-हก-ฮა-ჰ"
+#: A single space between two letters or digits of scripts with spaces: no tokenizer here joins text across it.
+SAFE_SPACE = re.compile(rf"(?<=[{_PLAIN}]) (?=[{_PLAIN}])")
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from jobwatch.llm.batches import materialize, slices
+from jobwatch.llm.batches import materialize, slices, spare_name
 from jobwatch.llm.components import connected_components
 
 SEED = 42
@@ -123,9 +123,10 @@ def keep_first(docs: DataFrame) -> DataFrame:
     or have none go too, and different texts under one doc_id stay. A row
     without doc_id stays only if its whole group has none.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    grouped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(grouped, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    copies = grouped.select("_row").join(first, "_row", "left_anti")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    row = spare_name(docs, "row")
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    grouped = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = rows.select(row, "doc_id").join(grouped, row).groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{row}")
+    copies = grouped.select(row).join(first, row, "left_anti")
+    return rows.join(copies, row, "left_anti").select(*docs.columns)

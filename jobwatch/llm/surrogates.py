@@ -249,11 +249,11 @@ def redrawn(entities: DataFrame, key: bytes) -> DataFrame:
     return settled
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and ``entities``: where what kind was replaced in the old text.
+def replace_personal_data(docs: DataFrame, key: str, into: str = "entities") -> DataFrame:
+    """``docs`` with surrogates in ``text``, and in the column ``into`` where what kind was replaced in the old text.
 
     ``key`` makes the surrogates: with another key they differ. All rows and
-    columns are kept; a column named entities is replaced. Null texts stay
+    columns are kept, but for one named ``into``. Null texts stay
     null; texts without personal data, the empty one included, stay as they
     are, and an empty table stays empty. Repeated rows and null ids are
     treated alike.
@@ -281,5 +281,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return pa.array(rows, pa.struct([("text", pa.string()), ("entities", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])))]))
 
     changed = joined.withColumn(made, replaced("text", extra))
-    columns = [F.col(f"{made}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "entities"]
-    return changed.select(*columns, F.col(f"{made}.entities").alias("entities"))
+    columns = [F.col(f"{made}.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != into]
+    return changed.select(*columns, F.col(f"{made}.entities").alias(into))

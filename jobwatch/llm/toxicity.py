@@ -140,8 +140,8 @@ def train_toxicity(labelled: DataFrame, most: int = 10_000, fairness: float = 10
     return fit(read, np.array(rows["toxic"], int), pairs, fairness)
 
 
-def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
-    """``docs`` with toxicity_score (0 to 1); all rows and columns are kept.
+def score_toxicity(docs: DataFrame, model: Toxicity, into: str = "toxicity_score") -> DataFrame:
+    """``docs`` with a score from 0 to 1 in the column ``into``; all rows and other columns are kept.
 
     The whole text counts. A null or empty text gets the model's bias alone.
     """
@@ -152,4 +152,4 @@ def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(features(t or "")) for t in texts.to_pylist()], pa.float64())
 
-    return docs.withColumn("toxicity_score", score("text"))
+    return docs.withColumn(into, score("text"))

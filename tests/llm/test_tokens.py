@@ -11,6 +11,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
+from jobwatch.llm.batches import safe_parts
 from jobwatch.llm.byte_pairs import WORDS, encode_and_decode, read_ranks
 from jobwatch.llm.packing import OpenSequences, pack_documents
 from jobwatch.llm.token_counts import count_tokens
@@ -99,3 +100,16 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark):
             ids = library.encode_ordinary(r.text or "")
             expected[r.doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256((r.text or "").encode()).hexdigest()] += 1
         assert Counter(map(tuple, encode_and_decode(docs, path).collect())) == expected
+
+
+def test_long_texts_of_other_scripts_are_cut_without_changing_tokens():
+    """Made-up words in Russian, Greek, Hebrew, Arabic and Hindi letters."""
+    pieces = sentencepiece.SentencePieceProcessor(model_file=file("piece_bpe_32k.model"))
+    byte_level = Tokenizer.from_file(file("byte_bpe_50k.json"))
+    for words in ("привет новый мир", "καλη μερα κοσμε", "שלום עולם טוב", "سلام عليكم كتاب", "नमक कलम घर", "größer çà là"):
+        text = " ".join([words] * 200)
+        parts = [text[a:b] for a, b in safe_parts(text, 300)]
+        assert len(parts) > 5 and "".join(parts) == text
+        assert sum(len(byte_level.encode(x, add_special_tokens=False).ids) for x in parts) == len(byte_level.encode(text, add_special_tokens=False).ids)
+        # This library puts the dropped space in front again.
+        assert [i for k, x in enumerate(parts) for i in pieces.encode(x[k > 0 :])] == pieces.encode(text)
