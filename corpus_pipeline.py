@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobwatch.llm import packing, simhash, surrogates, toxicity
-from jobwatch.llm.batches import materialize
+from jobwatch.llm.batches import materialize, spare_name
 from jobwatch.llm.queries import surrogate_key, tokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the classifier, learned from the labelled ones, scores below one half.
 
-    All documents, if the labels don't tell toxic texts from others: there
+    Those without text stay, and all documents if the labels don't tell toxic texts from others: there
     are none, they match no document or are all the same.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
     if not model.weights.any():
         return docs
-    return toxicity.score_toxicity(docs, model).where("toxicity_score < 0.5").select(*docs.columns)
+    score, wordless = spare_name(docs, "score"), F.coalesce(F.trim("text"), F.lit("")) == ""
+    return toxicity.score_toxicity(docs, model, score).where((F.col(score) < 0.5) | wordless).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data."""
-    replaced = surrogates.replace_personal_data(docs, surrogate_key()).withColumn("n_chars", F.length("text").cast("long"))
+    replaced = surrogates.replace_personal_data(docs, surrogate_key(), spare_name(docs, "entities")).withColumn("n_chars", F.length("text").cast("long"))
     return replaced.select(*docs.columns)
 
 
