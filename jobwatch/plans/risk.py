@@ -11,9 +11,8 @@ black boxes:
   log and judged by log loss on the newest part, and the best pair is
   refitted on the whole log.
 * :func:`run_duration_forecast` forecasts each running job's total duration
-  from the distribution of its past successful runs (median and 90th
-  percentile from a mergeable quantile sketch) and warns when the run has
-  already passed the median or the upper bound.
+  from those of its past successful runs that lasted longer than the time
+  already gone, and warns before a run is likely to overrun.
 """
 
 from __future__ import annotations
