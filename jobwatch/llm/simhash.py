@@ -17,7 +17,7 @@ linked to one member. That finds the same groups with work in proportion.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
