@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jobwatch.operators import enrich, filters, joins, latest, ranking
-from jobwatch.plans import catalog, health, maintenance, overlap, past, rerun, risk, runs, schedules, stats
+from jobwatch.plans import catalog, health, maintenance, overlap, past, rerun, risk, runs, schedules, stats, twins
 from jobwatch.plans.attention import jobs_needing_attention as _attention
 from jobwatch.plans.attention import one_reading
 from jobwatch.plans.audit import failed_step_audit as _audit
@@ -607,6 +607,12 @@ def failure_cascades(spark: SparkSession, path: str, window_minutes: int = 60, m
     return overlap.failure_cascades(t.history, t.jobs, window_minutes, min_failures)
 
 
+def jobs_repeating_work(spark: SparkSession, path: str, min_similarity: float = 0.8) -> DataFrame:
+    """Jobs whose step commands are almost those of another job, with that job."""
+    t = tables(spark, path, "job_steps", "jobs")
+    return twins.jobs_repeating_work(t.steps, t.jobs, min_similarity)
+
+
 def archive_run_log(
     spark: SparkSession, path: str, as_of: str = REPORT_MOMENT, keep_days: int = 14, archive: str | None = None, log: str | None = None
 ) -> DataFrame:
