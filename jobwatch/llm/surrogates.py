@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -141,8 +143,20 @@ COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9
 PATIENCE = 2
 
 
+@cache
+def _alike(c: str) -> str:
+    """What ``c`` may become: its class in ALPHABETS, otherwise nearby characters of its script and case; others stay."""
+    if c in PLACE or not c.isalnum():
+        return PLACE.get(c, c)
+    near = map(chr, range(ord(c) & ~31, (ord(c) | 31) + 1))
+    # Letters that change when their case does and back, like ß, would get lost.
+    return "".join(x for x in near if unicodedata.category(x) == unicodedata.category(c) and x in (x.upper().lower(), x.lower().upper())) or c
+
+
 def identity(kind: str, value: str) -> str:
-    """What ``value`` is, whatever its separators and case: equal for the same number, address or name."""
+    """What ``value`` is, whatever its separators, case and script of digits: equal for the same number, address or name."""
+    if kind in NUMBERS or kind == "address":
+        value = "".join(str(int(c)) if c.isdecimal() else c for c in value)
     if kind in NUMBERS:
         return re.sub(r"[^0-9A-Za-z+]", "", value).upper()
     return value if kind in ("secret", "key") else value.lower()
@@ -185,7 +199,7 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
             return "2001:db8:" + ":".join(f"{next(draw):x}" for _ in range(6))
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     kept, end = _kept_part(kind, name), name.rindex(".") if kind == "email" else len(name)
-    made = "".join(PLACE[c][next(draw) % len(PLACE[c])] if c in PLACE else c for c in name[kept:end])
+    made = "".join(_alike(c)[next(draw) % len(_alike(c))] if c.isalnum() else c for c in name[kept:end])
     more = "".join((ALPHABETS[0] if kind in NUMBERS else ALPHABETS[1])[next(draw) % 10] for _ in range(longer))
     made = name[:kept] + (made + more if kind in NUMBERS else more + made) + name[end:]
     if kind == "card" and name[-1] == str(_luhn(name[:-1])):
@@ -196,11 +210,12 @@ def surrogate(key: bytes, kind: str, name: str, attempt: int = 0) -> str:
 
 
 def written_like(kind: str, value: str, made: str) -> str:
-    """The identity ``made`` with the separators and case of ``value``."""
+    """The identity ``made`` with the separators, case and digits of ``value``."""
     if kind.startswith("first-") or kind == "family":
         return made.upper() if value.isupper() else made.title()
     if kind in NUMBERS:
-        left = iter(made)
+        zero = next(ord(c) - int(c) for c in value if c.isdecimal())
+        left = iter(made.translate({ord("0") + k: zero + k for k in range(10)}))
         dressed = "".join((next(left).lower() if c.islower() else next(left)) if c.isalnum() or c == "+" else c for c in value)
         return dressed + "".join(left)
     if kind == "email":

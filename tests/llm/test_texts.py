@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,20 @@ def test_an_entity_keeps_its_identity_in_every_format(spark):
     assert account[:2] == "DE" and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def test_other_scripts(spark):
+    """Digits and letters beyond ASCII are replaced within their script. All data are made up."""
+    texts = ["٠١٢-٣٤٥-٦٧٨٩", "012-345-6789", "١٢٣-٤٥-٦٧٨٩", "١٢٣٤ ١٢٣٤ ١٢٣٤ ١٢٣٤", "+٩٧١ ٥٠ ١٢٣ ٤٥٦٧", "张伟李娜@例子例子.公司", "ΝΊΚΟΣ@παράδειγμα.gr", "müßig@web.de"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    made = [r.text for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    for old, new in zip(texts, made, strict=True):
+        assert new != old and len(new) == len(old)
+        assert [unicodedata.name(c).split()[0] for c in new] == [unicodedata.name(c).split()[0] for c in old]
+        assert [c.isupper() for c in new] == [c.isupper() for c in old]
+    assert "".join(str(int(c)) if c.isdecimal() else c for c in made[0]) == made[1]  # the same number
+    assert made[4].startswith("+٩٧١ ")
+    assert not set("张伟李娜") <= set(made[5])
+
+
 def test_columns_with_the_operators_own_names(spark):
     rows = documents(spark, [(1, "Mr John Smith"), (2, None)]).withColumns({"redrawn": F.lit(5), "MADE": F.lit("x")})
     found = replace_personal_data(rows, "key")
