@@ -7,6 +7,10 @@ their signatures, similar jobs come to stand together; 32 sortings, each with
 the signature's places in another order, make it nearly certain for some.
 Only neighbours are compared, so a large family of copied jobs costs as much
 as any other jobs, and phrases that every job has bring nobody together.
+
+Every join names its strategy. Spark judges the phrases and sortings by the
+size of the stored steps, which are a hundred times smaller, and would
+otherwise send them whole to every machine through the driver.
 """
 
 from __future__ import annotations
@@ -62,7 +66,7 @@ def _neighbours(sets: DataFrame, min_similarity: float) -> DataFrame:
     other = placed.select("sorting", "place", *(F.col(c).alias(f"twin_{c}") for c in ("job", "size", "signature")))
     agreeing = F.size(F.filter(F.zip_with("signature", "twin_signature", lambda a, b: a == b), lambda same: same))
     possible = F.least("size", "twin_size") >= min_similarity * F.greatest("size", "twin_size")
-    met = one.join(other, ["sorting", "place"]).where(possible & (agreeing >= PLACES * (min_similarity - SLACK)))
+    met = one.join(other.hint("merge"), ["sorting", "place"]).where(possible & (agreeing >= PLACES * (min_similarity - SLACK)))
     ends = [F.struct("job", "size"), F.struct(F.col("twin_job").alias("job"), F.col("twin_size").alias("size"))]
     return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
@@ -78,14 +82,14 @@ def jobs_repeating_work(steps: DataFrame, jobs: DataFrame, min_similarity: float
     signed = cut_lineage(_signed(held))
     sets = signed.groupBy(*SET).agg(F.min("job").alias("job"), F.max("job").alias("last"), F.min("signature").alias("signature"))
     copied = sets.where("job <> last").withColumnRenamed("job", "first")
-    same = signed.join(copied.drop("signature"), SET).selectExpr("job", "if(job = first, last, first) AS twin", "1D AS similarity")
+    same = signed.join(copied.drop("signature").hint("merge"), SET).selectExpr("job", "if(job = first, last, first) AS twin", "1D AS similarity")
 
     one, other = held.toDF("one", "phrase"), held.toDF("other", "phrase")
-    shared = _neighbours(sets, min_similarity).withColumn("other", F.col("b.job")).join(one, F.col("a.job") == F.col("one"))
-    both = shared.join(other, ["other", "phrase"]).groupBy("a", "b").agg(F.count("*").alias("both"))
+    shared = _neighbours(sets, min_similarity).withColumn("other", F.col("b.job")).join(one.hint("merge"), F.col("a.job") == F.col("one"))
+    both = shared.join(other.hint("merge"), ["other", "phrase"]).groupBy("a", "b").agg(F.count("*").alias("both"))
     both = both.selectExpr("a.job AS a", "b.job AS b", "both / (a.size + b.size - both) AS similarity").where(F.col("similarity") >= min_similarity)
 
     found = same.union(both).union(both.select("b", "a", "similarity"))
     best = found.groupBy("job").agg(F.max(F.struct("similarity", "twin")).alias("best"))
     names = keyed(jobs).groupBy(F.col(KEY).alias("job")).agg(F.min("name").alias("job_name"))
-    return best.join(names, "job", "left").select(F.col("job").alias("job_id"), "job_name", F.col("best.twin").alias("twin_job_id"), "best.similarity")
+    return best.join(names.hint("merge"), "job", "left").select(F.col("job").alias("job_id"), "job_name", F.col("best.twin").alias("twin_job_id"), "best.similarity")

@@ -95,3 +95,10 @@ def test_words_and_odd_rows(spark):
 
 def test_no_steps(spark):
     assert not twins.jobs_repeating_work(_steps(spark, []), _jobs(spark, [("a", "Load")])).collect()
+
+
+def test_no_side_of_a_join_is_sent_whole(spark):
+    """Phrases outgrow the stored steps that Spark judges them by, so no join may broadcast them."""
+    found = twins.jobs_repeating_work(_steps(spark, [("a", "run it now"), ("b", "run it now")]), _jobs(spark, [("a", "Load")]))
+    assert {r.job_id for r in found.collect()} == {"a", "b"}
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
