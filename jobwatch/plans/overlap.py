@@ -4,7 +4,8 @@ How many runs are in progress at a moment is the number of starts up to then
 less that of ends, a running total over all seconds with a start or an end.
 It is taken within days and carried from day to day, so no run is compared
 with any other. Runs that follow a failure meet it by time slot, for the jobs
-and causes that the latest failures suggest only.
+and causes that the latest failures suggest only; a cause's failures in one
+slot count as one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from jobwatch.operators.joins import KEY, keyed
 from jobwatch.operators.latest import latest_row
 from jobwatch.operators.sequence import spread_join
 from jobwatch.plans.runs import run_durations
+from jobwatch.session import cut_lineage
 
 
 def runs_in_progress(runs: DataFrame) -> DataFrame:
@@ -58,33 +60,50 @@ def jobs_slowed_by_overlap(history: DataFrame, jobs: DataFrame) -> DataFrame:
     return named.select(F.col(KEY).alias("job_id"), "job_name", "typical_load", "quiet_runs", "busy_runs", "quiet_mean_seconds", "busy_mean_seconds", slower.alias("slowdown"))
 
 
+def after_failures(failures: DataFrame, width: int) -> DataFrame:
+    """When a run follows a failure, as one row per job and slot of ``width`` + 1 seconds, however many runs failed.
+
+    ``failures`` has the job key and the second ``ended``. A run that starts
+    in the slot follows one if it starts at ``since`` or later, or at
+    ``until`` or earlier: failures of the same slot are never too old for it,
+    and those of the slot before never too new.
+    """
+    slot = F.floor(F.col("ended") / F.lit(width + 1))
+    here = F.struct(slot.alias("slot"), F.col("ended").alias("since"), F.lit(None).cast("long").alias("until"))
+    later = F.struct((slot + 1).alias("slot"), F.lit(None).cast("long").alias("since"), (F.col("ended") + width).alias("until"))
+    return failures.select(KEY, F.inline(F.array(here, later))).groupBy(KEY, "slot").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
 def failure_cascades(history: DataFrame, jobs: DataFrame, window_minutes: int = 60, min_failures: int = 3) -> DataFrame:
     """For jobs whose latest run failed, the other jobs after whose failures they fail more often than usual.
 
     A run follows a failure if it starts when the failed run ends or up to
     ``window_minutes`` later. Only causes that the latest run follows count,
-    with ``min_failures`` failures after them at least.
+    with ``min_failures`` failures after them at least. Pairs of jobs are far
+    more than jobs, so they hold short numbers in place of ids.
     """
     width = window_minutes * 60
     runs = keyed(run_durations(history)).select(KEY, "instance_id", "run_status", epoch_seconds("run_start").alias("started"), epoch_seconds("run_end").alias("ended"))
-    latest = latest_row(runs, [KEY]).where("run_status = 0 AND started IS NOT NULL")
-    runs = runs.where("started IS NOT NULL")
-    slot = lambda moment: F.floor(F.col(moment) / F.lit(width + 1))
-    failures = runs.where("run_status = 0").select(F.col(KEY).alias("cause"), "ended", slot("ended").alias("_slot")).distinct()
-    slots = F.explode(F.array(slot("started") - 1, slot("started")))
-    follows = (F.col("ended") <= F.col("started")) & (F.col("started") <= F.col("ended") + width)
-
-    suspects = latest.select(KEY, "started", slots.alias("_slot")).join(failures, "_slot").where(follows & (F.col(KEY) != F.col("cause"))).select(KEY, "cause").distinct()
-    candidates = runs.join(suspects.select(KEY).distinct(), KEY, "left_semi")
-    usual = candidates.groupBy(KEY).agg(F.avg((F.col("run_status") == 0).cast("int")).alias("usual_rate"))
-    pairs = spread_join(candidates, suspects, KEY, "instance_id").select(KEY, "cause", "instance_id", "run_status", "started", slots.alias("_slot"))
-    after = pairs.join(failures, ["cause", "_slot"]).where(follows).select(KEY, "cause", "instance_id", "run_status").distinct()
-    counts = after.groupBy(KEY, "cause").agg(F.count("*").alias("runs_after"), F.count(F.when(F.col("run_status") == 0, 1)).alias("failed_after"))
-    rated = counts.withColumn("rate_after", F.col("failed_after") / F.col("runs_after")).join(usual, KEY)
-    rated = rated.where((F.col("failed_after") >= min_failures) & (F.col("rate_after") > F.col("usual_rate")))
+    latest = cut_lineage(latest_row(runs, [KEY]).select(KEY, "run_status", "started", F.monotonically_increasing_id().alias("job")))
+    runs = runs.where("started IS NOT NULL").withColumn("slot", F.floor(F.col("started") / F.lit(width + 1)))
+    windows = after_failures(runs.where("run_status = 0"), width).join(latest.select(KEY, F.col("job").alias("cause")), KEY).drop(KEY)
+    follows = (F.col("started") >= F.col("since")) | (F.col("started") <= F.col("until"))
+
+    failing = latest.where("run_status = 0 AND started IS NOT NULL").select(KEY, "job", F.col("started").alias("last_started"))
+    failed = F.count_if(F.col("run_status") == 0)
+    candidates = spread_join(runs, failing, KEY, "instance_id").select("job", "slot", "started", "last_started", "run_status")
+    usual = candidates.groupBy("job", "last_started").agg(F.avg((F.col("run_status") == 0).cast("int")).alias("usual_rate"), failed.alias("failures"))
+    usual = cut_lineage(usual.where(F.col("failures") >= min_failures))
+
+    last = usual.select("job", F.col("last_started").alias("started"), F.floor(F.col("last_started") / F.lit(width + 1)).alias("slot"))
+    suspects = last.join(windows, "slot").where(follows & (F.col("job") != F.col("cause"))).select("job", "cause")
+    after = suspects.join(windows, "cause").join(candidates.drop("last_started"), ["job", "slot"]).where(follows)
+    counts = after.groupBy("job", "cause").agg(F.count("*").alias("runs_after"), failed.alias("failed_after")).where(F.col("failed_after") >= min_failures)
+    rated = counts.withColumn("rate_after", F.col("failed_after") / F.col("runs_after")).join(usual, "job").where("rate_after > usual_rate")
+    rated = rated.join(latest.select("job", KEY), "job").join(latest.select(F.col("job").alias("cause"), F.col(KEY).alias("cause_job_id")), "cause")
     names = keyed(jobs).select(KEY, F.col("name").alias("job_name"))
-    named = rated.join(names, KEY, "left").join(names.select(F.col(KEY).alias("cause"), F.col("job_name").alias("cause_job_name")), "cause", "left")
-    return named.select(F.col(KEY).alias("job_id"), F.col("cause").alias("cause_job_id"), "job_name", "cause_job_name", "runs_after", "failed_after", "rate_after", "usual_rate")
+    named = rated.join(names, KEY, "left").join(names.select(F.col(KEY).alias("cause_job_id"), F.col("job_name").alias("cause_job_name")), "cause_job_id", "left")
+    return named.select(F.col(KEY).alias("job_id"), "cause_job_id", "job_name", "cause_job_name", "runs_after", "failed_after", "rate_after", "usual_rate")
 
 
 _RUNS_SQL = f"""
