@@ -35,6 +35,8 @@ from jobwatch.operators.sequence import spread_join, with_next
 # Ids are sparse (they rise with the write moment, not by one per row), so the
 # range width is derived from the observed id span and row count.
 ROWS_PER_RANGE = 1 << 20
+# Rows of the log that one task should hold on average while runs are rebuilt.
+ROWS_PER_TASK = 1 << 19
 
 
 def range_width(history: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> int:
@@ -73,10 +75,14 @@ def history_runs(history: DataFrame, bucket_ids: int | None = None) -> DataFrame
     # One hash partitioning on (job, id range) serves the de-duplication, the
     # window inside each range and the join with the carried answers, so the
     # log crosses the network once; a hot job still spreads over its ranges.
+    # The number of partitions follows the rows: log columns shrink so well when
+    # compressed that partitions sized by bytes would hold many millions.
+    usual = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, -(-history.count() // ROWS_PER_TASK))
     rows = (
         history.select("instance_id", "job_id", "step_id", "run_status", "run_date", "run_time")
         .withColumn("_bucket", idiv(F.col("instance_id"), bucket_ids))
-        .repartition("job_id", "_bucket")
+        .repartition(parts, "job_id", "_bucket")
         .distinct()
     )
     rows = with_next(rows, "job_id", F.when(F.col("step_id") == 0, F.col("instance_id"))).withColumnRenamed("_next", "_run")

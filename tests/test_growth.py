@@ -3,7 +3,20 @@
 from __future__ import annotations
 
 from jobwatch.operators.joins import KEY
-from jobwatch.plans import overlap
+from jobwatch.plans import overlap, runs
+from jobwatch.schemas import JOB_HISTORY
+
+
+def _log(spark, rows):
+    """Log rows of (instance_id, job_id, step_id, run_status), all else alike."""
+    fixed = {"step_name": "s", "sql_message_id": 0, "sql_severity": 0, "message": "m", "run_date": 20260601, "run_time": 0, "run_duration": 1, "retries_attempted": 0, "server": "x"}
+    names = ("instance_id", "job_id", "step_id", "run_status")
+    return spark.createDataFrame([tuple((fixed | dict(zip(names, r)))[f.name] for f in JOB_HISTORY.fields) for r in rows], JOB_HISTORY)
+
+
+def _plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_failures_in_one_slot_are_one_row(spark):
@@ -11,3 +24,11 @@ def test_failures_in_one_slot_are_one_row(spark):
     ends = [7200 + s for s in range(10, 60)]
     found = overlap.after_failures(spark.createDataFrame([("a", e) for e in ends], f"{KEY} string, ended long"), 3599)
     assert {tuple(r) for r in found.collect()} == {("a", 2, 7210, None), ("a", 3, None, 7259 + 3599)}
+
+
+def test_tasks_that_rebuild_runs_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(runs, "ROWS_PER_TASK", 2)
+    log = _log(spark, [(i, "a", i % 2, 1) for i in range(1, 41)])
+    found = runs.history_runs(log)
+    assert "REPARTITION_BY_NUM" in _plan(found) and ", 20), REPARTITION" in _plan(found)
+    assert found.count() == 20
