@@ -8,8 +8,8 @@ December sorts ahead of the following January), or by the real start time
 with ``corrected=True``. Retired jobs (names ``ZZ_%``/``ZZZ_%``, ``_`` any
 character) are left out.
 
-Plan shape: one ``max_by`` reduction of the log per (job, step) with a
-map-side partial aggregate, two joins against the catalog, and the
+Plan shape: one reduction of the log's ids and statuses per (job, step) with a
+map-side partial aggregate, a join that fetches the failed rows, two joins against the catalog, and the
 distributed numbering of :func:`jobwatch.operators.ranking.number_rows`.
 """
 

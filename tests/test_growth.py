@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from jobwatch.operators.joins import KEY
+from jobwatch.operators.latest import still_failing_steps
 from jobwatch.plans import overlap, runs
 from jobwatch.schemas import JOB_HISTORY
 
@@ -26,6 +27,14 @@ def test_failures_in_one_slot_are_one_row(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 2, 7210, None), ("a", 3, None, 7259 + 3599)}
 
 
+def test_failing_steps_are_found_without_sorting_whole_rows(spark):
+    log = _log(spark, [(1, "a", 1, 0), (2, "a", 1, 1), (3, "a", 2, 1), (4, "a", 2, 0), (4, "a", 2, 0), (5, "b", 1, 0)])
+    found = still_failing_steps(log)
+    assert sorted(r.instance_id for r in found.collect()) == [4, 5]
+    narrow = _plan(found.select("instance_id", "message"))
+    assert "max_by(struct" not in narrow and "max_by(named_struct" not in narrow
+
+
 def test_tasks_that_rebuild_runs_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(runs, "ROWS_PER_TASK", 2)
     log = _log(spark, [(i, "a", i % 2, 1) for i in range(1, 41)])
