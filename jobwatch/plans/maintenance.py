@@ -17,10 +17,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobwatch.functions import as_timestamp, job_key, run_start
-from jobwatch.operators.filters import job_outcomes
+from jobwatch.functions import as_timestamp, run_start
+from jobwatch.operators.filters import job_outcomes, step_failures
+from jobwatch.operators.ids import one_per_id, split_by_ids
 from jobwatch.operators.joins import KEY, keyed, running_jobs_keyed, with_previous_step
-from jobwatch.operators.latest import last_failed_steps
 from jobwatch.operators.sequence import spread_join
 from jobwatch.schemas import HISTORY_COLUMNS, JOB_HISTORY
 from jobwatch.session import cut_lineage
@@ -44,17 +44,16 @@ def merge_history_export(export: DataFrame, target: str) -> DataFrame:
     first, last = export.agg(F.min("instance_id"), F.max("instance_id")).first()
     if first is not None:
         known = accumulated_log(spark, target).where(F.col("instance_id").between(first, last)).select("instance_id")
-        fresh = export.select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"])
-        fresh.join(known, "instance_id", "left_anti").select(*HISTORY_COLUMNS).write.mode("append").parquet(target)
+        one_per_id(export.select(*HISTORY_COLUMNS), known).write.mode("append").parquet(target)
     return accumulated_log(spark, target)
 
 
 def _still_needed(t: JobTables) -> DataFrame:
     """Ids of single log rows that the reports read, however old they are."""
-    failed = last_failed_steps(t.history, ["instance_id", "job_id"], job_key("job_id")).select("instance_id")
+    failed = keyed(step_failures(t.history)).groupBy(KEY).agg(F.max("instance_id").alias("instance_id")).select("instance_id")
     latest = t.history.groupBy("job_id", "step_id").agg(F.max("instance_id").alias("instance_id")).select("instance_id")
     running = with_previous_step(running_jobs_keyed(t.jobs, t.activity, t.sessions, t.live_state), t.history)
-    return failed.union(latest).union(running.select("previous_instance_id").where("previous_instance_id IS NOT NULL")).distinct()
+    return failed.union(latest).union(running.select("previous_instance_id").where("previous_instance_id IS NOT NULL"))
 
 
 def needed_log(t: JobTables, as_of: str | Column | None = None, keep_days: int = 14) -> DataFrame:
@@ -62,17 +61,24 @@ def needed_log(t: JobTables, as_of: str | Column | None = None, keep_days: int =
 
     Recent rows start in the last ``keep_days`` days or have no valid start.
     The reports need every job's rows since its last outcome but one, and the
-    single rows that :func:`_still_needed` lists.
+    single rows that :func:`_still_needed` lists. Few old rows are needed, so
+    their ids are found first; no other row is shuffled.
     """
     outcomes = keyed(job_outcomes(t.history)).select(KEY, "instance_id")
     latest = outcomes.groupBy(KEY).agg(F.max("instance_id").alias("_latest"))
     since = spread_join(outcomes, latest, KEY, "instance_id").where("instance_id < _latest").groupBy(KEY).agg(F.max("instance_id").alias("_since"))
-    since, single = cut_lineage(since), cut_lineage(_still_needed(t)).withColumn("_single", F.lit(True))
+    # The moment is fixed here, as the rows are read several times.
+    first = F.timestamp_add("DAY", F.lit(-keep_days), as_timestamp(as_of)).cast("string")
+    first = F.lit(t.history.sparkSession.range(1).select(first).first()[0]).cast("timestamp_ntz")
     started = run_start("run_date", "run_time")
-    recent = started.isNull() | (started >= F.timestamp_add("DAY", F.lit(-keep_days), as_timestamp(as_of)))
-    rows = spread_join(keyed(t.history), since, KEY, "instance_id", "left").join(single, "instance_id", "left")
-    needed = recent | F.col("_since").isNull() | (F.col("instance_id") >= F.col("_since")) | F.col("_single").isNotNull()
-    return rows.select(*HISTORY_COLUMNS, needed.alias("needed"))
+    recent = started.isNull() | (started >= first)
+    old = keyed(t.history.where(~recent)).select(KEY, "instance_id")
+    runs = spread_join(old, cut_lineage(since), KEY, "instance_id", "left").where("_since IS NULL OR instance_id >= _since")
+    ids = cut_lineage(runs.select("instance_id").union(_still_needed(t)).distinct())
+    rows = t.history.select(*HISTORY_COLUMNS, recent.alias("needed"))
+    others, maybe = split_by_ids(rows, ids)
+    found = maybe.join(ids.withColumn("_found", F.lit(True)), "instance_id", "left")
+    return others.union(found.select(*HISTORY_COLUMNS, (F.col("needed") | F.col("_found").isNotNull()).alias("needed")))
 
 
 def archive_run_log(t: JobTables, archive: str, log: str, as_of: str | Column | None = None, keep_days: int = 14) -> DataFrame:
@@ -84,5 +90,5 @@ def archive_run_log(t: JobTables, archive: str, log: str, as_of: str | Column |
     """
     rows = needed_log(t, as_of, keep_days)
     merge_history_export(rows.where("NOT needed"), archive)
-    replace_table(rows.where("needed").select(*HISTORY_COLUMNS).dropDuplicates(["instance_id"]), log)
+    replace_table(one_per_id(rows.where("needed").select(*HISTORY_COLUMNS)), log)
     return t.history.sparkSession.table(log)

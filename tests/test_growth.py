@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
+from jobwatch.operators import ids
 from jobwatch.operators.joins import KEY
 from jobwatch.operators.latest import still_failing_steps
-from jobwatch.plans import overlap, runs
+from jobwatch.plans import maintenance, overlap, runs
 from jobwatch.schemas import JOB_HISTORY
+from tests.golden import golden_tables
 
 
 def _log(spark, rows):
@@ -41,3 +45,20 @@ def test_tasks_that_rebuild_runs_follow_the_rows(spark, monkeypatch):
     found = runs.history_runs(log)
     assert "REPARTITION_BY_NUM" in _plan(found) and ", 20), REPARTITION" in _plan(found)
     assert found.count() == 20
+
+
+@pytest.mark.parametrize("slots", [64, ids.SLOTS])
+def test_ids_are_told_apart_exactly(spark, monkeypatch, slots):
+    """With few slots nearly every row is marked in vain, which changes no result."""
+    monkeypatch.setattr(ids, "SLOTS", slots)
+    log = _log(spark, [(i, "a", 1, 1) for i in [*range(1000), 7, 7, 8]])
+    known = spark.createDataFrame([(8,), (9,), (5000,), (5000,)], "instance_id long")
+    assert sorted(r.instance_id for r in ids.one_per_id(log).collect()) == list(range(1000))
+    assert sorted(r.instance_id for r in ids.one_per_id(log, known).collect()) == [i for i in range(1000) if i not in (8, 9)]
+    others, maybe = (df.count() for df in ids.split_by_ids(log, known))
+    assert others + maybe == 1003 and (maybe < 10) == (slots > 64)
+
+
+def test_archiving_does_not_shuffle_whole_rows_by_job(spark):
+    plan = _plan(maintenance.needed_log(golden_tables(spark), "2030-01-01 00:00:00"))
+    assert f"hashpartitioning({KEY}" not in plan
