@@ -6,7 +6,7 @@ import pytest
 
 from jobwatch.operators import ids
 from jobwatch.operators.joins import KEY
-from jobwatch.operators.latest import still_failing_steps
+from jobwatch.operators.latest import last_failed_runs, still_failing_steps
 from jobwatch.plans import maintenance, overlap, runs
 from jobwatch.schemas import JOB_HISTORY
 from tests.golden import golden_tables
@@ -39,6 +39,13 @@ def test_failing_steps_are_found_without_sorting_whole_rows(spark):
     assert "max_by(struct" not in narrow and "max_by(named_struct" not in narrow
 
 
+def test_failed_runs_are_found_without_sorting_outcomes(spark):
+    log = _log(spark, [(1, "a", 0, 0), (2, "a", 0, 1), (3, "b", 0, 1), (4, "b", 0, 0), (4, "b", 0, 0), (5, "b", 1, 1)])
+    found = last_failed_runs(log)
+    assert [(r.instance_id, r.job_id, r.message) for r in found.collect()] == [(4, "b", "m")]
+    assert "struct(" not in _plan(found)
+
+
 def test_tasks_that_rebuild_runs_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(runs, "ROWS_PER_TASK", 2)
     log = _log(spark, [(i, "a", i % 2, 1) for i in range(1, 41)])
