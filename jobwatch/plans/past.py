@@ -12,20 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobwatch.functions import duration_seconds, epoch_seconds, run_start
+from jobwatch.functions import duration_seconds, run_start
 from jobwatch.operators.filters import active_jobs, idle_jobs, job_outcomes
 from jobwatch.operators.joins import KEY, current_activity, keyed, with_current_step, with_step_definition
 from jobwatch.plans.executing import executing_report
 from jobwatch.plans.failed import failed_report
 from jobwatch.schemas import ATTENTION_COLUMNS
+from jobwatch.session import cut_lineage
 from jobwatch.sources.tables import JobTables
 from jobwatch.streaming.captures import failures_at, normalize_captures
 
 
-def _hours(first: Column, last: Column) -> Column:
-    """One row for every clock hour from ``first`` to ``last``."""
-    hour = lambda moment: F.floor(epoch_seconds(moment) / 3600)
-    return F.explode(F.sequence(hour(first), hour(last)))
+def _hour(moment: Column) -> Column:
+    """The clock hour of a moment, as a number that is never NULL.
+
+    Else the join by hours would decode every log row's packed start once more for each use, to look for NULLs.
+    """
+    return F.coalesce(F.datediff(F.to_date(moment), F.lit("1970-01-01").cast("date")) * 24 + F.hour(moment), F.lit(-(2**31)))
+
+
+def _hours(first: Column, last: Column, among: Column | None = None) -> Column:
+    """One row for every clock hour from ``first`` to ``last``; one with NULL if ``among`` is false."""
+    hours = F.sequence(_hour(first), _hour(last))
+    return F.explode_outer(hours if among is None else F.when(among, hours))
 
 
 def _timed(history: DataFrame) -> DataFrame:
@@ -45,9 +54,9 @@ def open_run_starts(moments: DataFrame, runs: DataFrame) -> DataFrame:
     if first is None:
         return moments.withColumn("job_start_date", F.lit(None).cast("timestamp_ntz"))
     first, last = F.lit(first), F.lit(last)
-    seen = runs.where((F.col("started") <= last) & (F.col("ended").isNull() | (F.col("ended") > first)))
-    seen = seen.withColumn("_hour", _hours(F.greatest("started", first), F.least(F.coalesce("ended", last), last)))
-    met = moments.withColumn("_hour", _hours(F.col("captured_at"), F.col("captured_at"))).join(seen, [KEY, "_hour"])
+    seen = (F.col("started") <= last) & (F.col("ended").isNull() | (F.col("ended") > first))
+    seen = runs.withColumn("_hour", _hours(F.greatest("started", first), F.least(F.coalesce("ended", last), last), seen))
+    met = moments.withColumn("_hour", _hour(F.col("captured_at"))).join(seen, [KEY, "_hour"])
     met = met.where((F.col("started") <= F.col("captured_at")) & (F.col("ended").isNull() | (F.col("ended") > F.col("captured_at"))))
     return moments.join(met.groupBy(KEY, "captured_at").agg(F.max("started").alias("job_start_date")), [KEY, "captured_at"], "left")
 
@@ -56,11 +65,15 @@ def step_starts(running: DataFrame, history: DataFrame) -> DataFrame:
     """``running`` (job key, captured_at, job_start_date) with ``step_start_date``.
 
     That is when the last step that had ended by the capture ended, of those
-    that started in the run, else the run's start.
+    that started in the run, else the run's start. Only the log's days from
+    the first of these runs to the last capture are read.
     """
+    running = cut_lineage(running)
+    day = lambda moment: F.date_format(moment, "yyyyMMdd").cast("int")
+    first, last = running.agg(F.min(day("job_start_date")), F.max(day("captured_at"))).first()
     runs = running.groupBy(KEY, "job_start_date").agg(F.max("captured_at").alias("_last")).where("job_start_date IS NOT NULL")
     spans = runs.withColumn("_hour", _hours(F.col("job_start_date"), F.col("_last")))
-    steps = _timed(history.where("step_id > 0")).select(KEY, "started", "ended").withColumn("_hour", F.floor(epoch_seconds("started") / 3600))
+    steps = _timed(history.where((F.col("step_id") > 0) & F.col("run_date").between(first, last))).select(KEY, "started", "ended").withColumn("_hour", _hour(F.col("started")))
     ended = spans.join(steps, [KEY, "_hour"]).where("started >= job_start_date AND ended <= _last").select(KEY, "job_start_date", "ended").distinct()
     moments = running.select(KEY, "job_start_date", "captured_at", F.col("captured_at").alias("_at"))
     both = moments.unionByName(ended.withColumn("_at", F.col("ended")), allowMissingColumns=True)
@@ -105,6 +118,7 @@ def attention_at_each_capture(captures: DataFrame, t: JobTables) -> DataFrame:
     latest start of its runs open at the capture, from the log and the newest
     session's activity, and NULL if there is none.
     """
-    rows = keyed(normalize_captures(captures)).select(KEY, "captured_at", "state", "current_step", "request_source_id")
+    # Both halves read the captures several times; repeated ones are dropped once.
+    rows = cut_lineage(keyed(normalize_captures(captures)).select(KEY, "captured_at", "state", "current_step", "request_source_id"))
     halves = [half(rows, t).withColumn("status", F.lit(status)) for status, half in (("executing", _executing), ("failed", _failed))]
     return halves[0].unionByName(halves[1]).select("captured_at", *ATTENTION_COLUMNS)

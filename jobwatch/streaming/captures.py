@@ -64,7 +64,9 @@ def failures_at(captures: DataFrame, history: DataFrame) -> DataFrame:
     failed_step = F.when(F.col("step_id") > 0, F.struct("instance_id", "step_id", "step_name"))
     latest = {"outcome": outcome, "failed_step": failed_step}
     log = log.select(KEY, ended.alias("at"), *(c.alias(n) for n, c in latest.items())).where(F.col("at").isNotNull())
-    rows = captures.withColumn("at", F.col("captured_at")).unionByName(log, allowMissingColumns=True).withColumn("_day", F.to_date("at"))
+    rows = captures.withColumn("at", F.col("captured_at")).unionByName(log, allowMissingColumns=True)
+    # A day that can't be NULL spares the join a search for NULLs, which would decode every log row's packed start again.
+    rows = rows.withColumn("_day", F.coalesce(F.to_date("at"), F.lit("1970-01-01").cast("date")))
     # The default frame takes in rows of the same moment: a run that ended just then is known.
     today, before = Window.partitionBy(KEY, "_day").orderBy("at"), Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy(KEY, "_day").agg(*(F.max(n).alias(n) for n in latest))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from jobwatch.operators import ids
 from jobwatch.operators.joins import KEY
 from jobwatch.operators.latest import last_failed_runs, still_failing_steps
-from jobwatch.plans import maintenance, overlap, runs
+from jobwatch.plans import maintenance, overlap, past, runs
 from jobwatch.schemas import JOB_HISTORY
 from tests.golden import golden_tables
 
@@ -69,3 +71,11 @@ def test_ids_are_told_apart_exactly(spark, monkeypatch, slots):
 def test_archiving_does_not_shuffle_whole_rows_by_job(spark):
     plan = _plan(maintenance.needed_log(golden_tables(spark), "2030-01-01 00:00:00"))
     assert f"hashpartitioning({KEY}" not in plan
+
+
+def test_step_starts_read_only_the_days_of_the_runs(spark):
+    day = dt.datetime(2026, 6, 1)
+    running = spark.createDataFrame([("a", day + dt.timedelta(hours=1), day)], f"{KEY} string, captured_at timestamp_ntz, job_start_date timestamp_ntz")
+    found = past.step_starts(running, _log(spark, [(1, "a", 1, 1)]))
+    assert found.first().step_start_date == day + dt.timedelta(seconds=1)
+    assert ">= 20260601" in _plan(found)
