@@ -35,7 +35,11 @@ def one_per_id(rows: DataFrame, known: DataFrame | None = None, column: str = "i
     """One of the ``rows`` for each id, none for ids that ``known`` has; only ids are compared across the whole table."""
     ids = rows.select(column)
     seen = ids if known is None else ids.union(known.select(column))
-    repeated = cut_lineage(seen.groupBy(column).count().where("count > 1").select(column))
+    repeated = cut_lineage(seen.groupBy(column).agg(F.count("*").alias("_seen")).where("_seen > 1"))
     single, others = split_by_ids(rows, repeated, column)
-    others = others.dropDuplicates([column])
-    return single.union(others if known is None else others.join(known, column, "left_anti").select(*rows.columns))
+    if known is None:
+        return single.union(others.dropDuplicates([column]))
+    # An id seen more often than it is among the rows is known, so the known ids are read once.
+    values = (F.first(c).alias(c) for c in rows.columns if c != column)
+    counted = others.groupBy(column).agg(*values, F.count("*").alias("_here")).join(repeated, column, "left")
+    return single.union(counted.where("_seen IS NULL OR _seen = _here").select(*rows.columns))

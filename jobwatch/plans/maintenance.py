@@ -41,9 +41,13 @@ def accumulated_log(spark: SparkSession, target: str) -> DataFrame:
 def merge_history_export(export: DataFrame, target: str) -> DataFrame:
     """Append the rows of ``export`` that the log in ``target`` lacks, once each; returns the log."""
     spark = export.sparkSession
-    first, last = export.agg(F.min("instance_id"), F.max("instance_id")).first()
-    if first is not None:
-        known = accumulated_log(spark, target).where(F.col("instance_id").between(first, last)).select("instance_id")
+    ids, known = export.where("instance_id IS NOT NULL").select("instance_id"), accumulated_log(spark, target).select("instance_id")
+    if known.isEmpty():  # there is nothing to compare ids with, so their range isn't looked up
+        known, any_id = None, not ids.isEmpty()
+    else:
+        first, last = ids.agg(F.min("instance_id"), F.max("instance_id")).first()
+        known, any_id = known.where(F.col("instance_id").between(first, last)), first is not None
+    if any_id:
         one_per_id(export.select(*HISTORY_COLUMNS), known).write.mode("append").parquet(target)
     return accumulated_log(spark, target)
 

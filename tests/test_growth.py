@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -68,6 +69,25 @@ def test_ids_are_told_apart_exactly(spark, monkeypatch, slots):
     assert others + maybe == 1003 and (maybe < 10) == (slots > 64)
 
 
+def test_known_ids_are_read_once(spark, scratch):
+    """They are compared when repeated ids are looked for; fetching the new rows needs no second look."""
+    log = _log(spark, [(i, "a", 1, 1) for i in [*range(10), 3, 4, 4, None]])
+    log.where("instance_id IN (4, 5)").select("instance_id").write.parquet(f"{scratch}/known")
+    found = ids.one_per_id(log, spark.read.parquet(f"{scratch}/known"))
+    assert {r.instance_id for r in found.collect()} == {0, 1, 2, 3, 6, 7, 8, 9, None} and found.count() == 9
+    assert "parquet" not in _plan(found)
+
+
+def test_an_export_without_ids_starts_no_log(spark, scratch):
+    target = f"{scratch}/log"
+    for export in (_log(spark, []), _log(spark, [(None, "a", 1, 1)])):
+        assert maintenance.merge_history_export(export, target).count() == 0
+    assert not os.path.exists(target)
+    for _ in range(2):
+        merged = maintenance.merge_history_export(_log(spark, [(1, "a", 1, 1), (2, "a", 1, 1), (2, "a", 1, 1)]), target)
+        assert sorted(r.instance_id for r in merged.collect()) == [1, 2]
+
+
 def test_archiving_does_not_shuffle_whole_rows_by_job(spark):
     plan = _plan(maintenance.needed_log(golden_tables(spark), "2030-01-01 00:00:00"))
     assert f"hashpartitioning({KEY}" not in plan
