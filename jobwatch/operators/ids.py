archive_run_log: tell old, repeated and needed log rows apart once

Symptom: Archiving read the run log about 18 times, because the archive and the remaining log each looked anew for repeated ids and for rows that reports still need.
Evidence: Over a run log of 4.2M rows it read 73.2M rows, took 1006 CPU seconds per GB and shuffled 191 MB; the event log showed 18 stages that each read a million rows or more.
Fix: Repeated ids are found once, and the few rows that need comparing are kept for both places. Each job's last outcome but one comes from one pass, and scans for old rows skip later days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1920 -> 1162 s, shuffle 1.90 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 4.13 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 311 -> 311 MB; at 6 GB of input CPU 7488 -> 4436 s, shuffle 16.14 -> 12.24 GB, spill 0.00 -> 0.00 GB, read 49.93 -> 25.12 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 671 -> 404 MB; with hot keys, at 1 GB of input CPU 1730 -> 1006 s, shuffle 1.81 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 4.08 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 344 -> 311 MB.

@@ -31,11 +31,20 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, column: str = "instance_id") -
     return marked.where(~among).select(*rows.columns), marked.where(among).select(*rows.columns)
 
 
-def one_per_id(rows: DataFrame, known: DataFrame | None = None, column: str = "instance_id") -> DataFrame:
-    """One of the ``rows`` for each id, none for ids that ``known`` has; only ids are compared across the whole table."""
+def repeated_ids(ids: DataFrame, column: str = "instance_id") -> DataFrame:
+    """The ids that occur more than once, and how often (``_seen``)."""
+    return cut_lineage(ids.groupBy(column).agg(F.count("*").alias("_seen")).where("_seen > 1"))
+
+
+def one_per_id(rows: DataFrame, known: DataFrame | None = None, column: str = "instance_id", unique: bool = False) -> DataFrame:
+    """One of the ``rows`` for each id, none for ids that ``known`` has; only ids are compared across the whole table.
+
+    ``unique`` tells that no two of the ``rows`` share an id.
+    """
+    if unique and known is None:
+        return rows
     ids = rows.select(column)
-    seen = ids if known is None else ids.union(known.select(column))
-    repeated = cut_lineage(seen.groupBy(column).agg(F.count("*").alias("_seen")).where("_seen > 1"))
+    repeated = repeated_ids(ids if known is None else ids.union(known.select(column)), column)
     single, others = split_by_ids(rows, repeated, column)
     if known is None:
         return single.union(others.dropDuplicates([column]))

@@ -14,12 +14,12 @@ skewed the jobs are.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobwatch.functions import as_timestamp, run_start
 from jobwatch.operators.filters import job_outcomes, step_failures
-from jobwatch.operators.ids import one_per_id, split_by_ids
+from jobwatch.operators.ids import one_per_id, repeated_ids, split_by_ids
 from jobwatch.operators.joins import KEY, keyed, running_jobs_keyed, with_previous_step
 from jobwatch.operators.sequence import spread_join
 from jobwatch.schemas import HISTORY_COLUMNS, JOB_HISTORY
@@ -38,8 +38,11 @@ def accumulated_log(spark: SparkSession, target: str) -> DataFrame:
         raise
 
 
-def merge_history_export(export: DataFrame, target: str) -> DataFrame:
-    """Append the rows of ``export`` that the log in ``target`` lacks, once each; returns the log."""
+def merge_history_export(export: DataFrame, target: str, unique: bool = False) -> DataFrame:
+    """Append the rows of ``export`` that the log in ``target`` lacks, once each; returns the log.
+
+    ``unique`` tells that no two rows of the export share an id.
+    """
     spark = export.sparkSession
     ids, known = export.where("instance_id IS NOT NULL").select("instance_id"), accumulated_log(spark, target).select("instance_id")
     if known.isEmpty():  # there is nothing to compare ids with, so their range isn't looked up
@@ -48,41 +51,48 @@ def merge_history_export(export: DataFrame, target: str) -> DataFrame:
         first, last = ids.agg(F.min("instance_id"), F.max("instance_id")).first()
         known, any_id = known.where(F.col("instance_id").between(first, last)), first is not None
     if any_id:
-        one_per_id(export.select(*HISTORY_COLUMNS), known).write.mode("append").parquet(target)
+        one_per_id(export.select(*HISTORY_COLUMNS), known, unique=unique).write.mode("append").parquet(target)
     return accumulated_log(spark, target)
 
 
+def _outcomes_but_last(history: DataFrame) -> DataFrame:
+    """Each job's latest outcome row but one (``_since``); no row for jobs with fewer than two."""
+    outcomes = keyed(job_outcomes(history)).select(KEY, "instance_id")
+    place = F.dense_rank().over(Window.partitionBy(KEY).orderBy(F.desc("instance_id")))
+    return outcomes.withColumn("_place", place).where("_place = 2").groupBy(KEY).agg(F.max("instance_id").alias("_since"))
+
+
 def _still_needed(t: JobTables) -> DataFrame:
     """Ids of single log rows that the reports read, however old they are."""
-    failed = keyed(step_failures(t.history)).groupBy(KEY).agg(F.max("instance_id").alias("instance_id")).select("instance_id")
-    latest = t.history.groupBy("job_id", "step_id").agg(F.max("instance_id").alias("instance_id")).select("instance_id")
+    newest = F.max("instance_id").alias("instance_id")
+    log = cut_lineage(t.history.groupBy("job_id", "step_id", "run_status").agg(newest))
+    failed = keyed(step_failures(log)).groupBy(KEY).agg(newest).select("instance_id")
+    latest = log.groupBy("job_id", "step_id").agg(newest).select("instance_id")
     running = with_previous_step(running_jobs_keyed(t.jobs, t.activity, t.sessions, t.live_state), t.history)
     return failed.union(latest).union(running.select("previous_instance_id").where("previous_instance_id IS NOT NULL"))
 
 
 def needed_log(t: JobTables, as_of: str | Column | None = None, keep_days: int = 14) -> DataFrame:
-    """The run log with ``needed``: whether a row is recent or the reports still read it.
+    """The run log, one row per id, with ``needed``: whether a row is recent or the reports still read it.
 
     Recent rows start in the last ``keep_days`` days or have no valid start.
     The reports need every job's rows since its last outcome but one, and the
-    single rows that :func:`_still_needed` lists. Few old rows are needed, so
-    their ids are found first; no other row is shuffled.
+    single rows that :func:`_still_needed` lists. Few old rows are needed and
+    few ids repeat, so these ids are found first; no other row is shuffled.
     """
-    outcomes = keyed(job_outcomes(t.history)).select(KEY, "instance_id")
-    latest = outcomes.groupBy(KEY).agg(F.max("instance_id").alias("_latest"))
-    since = spread_join(outcomes, latest, KEY, "instance_id").where("instance_id < _latest").groupBy(KEY).agg(F.max("instance_id").alias("_since"))
     # The moment is fixed here, as the rows are read several times.
-    first = F.timestamp_add("DAY", F.lit(-keep_days), as_timestamp(as_of)).cast("string")
-    first = F.lit(t.history.sparkSession.range(1).select(first).first()[0]).cast("timestamp_ntz")
-    started = run_start("run_date", "run_time")
-    recent = started.isNull() | (started >= first)
+    first = F.timestamp_add("DAY", F.lit(-keep_days), as_timestamp(as_of))
+    first, day = t.history.sparkSession.range(1).select(first.cast("string"), F.date_format(first, "yyyyMMdd").cast("int")).first()
+    # No row of a later day is old, which lets scans for old rows skip the newer log.
+    recent = (F.col("run_date") > day) | F.coalesce(run_start("run_date", "run_time") >= F.lit(first).cast("timestamp_ntz"), F.lit(True))
     old = keyed(t.history.where(~recent)).select(KEY, "instance_id")
-    runs = spread_join(old, cut_lineage(since), KEY, "instance_id", "left").where("_since IS NULL OR instance_id >= _since")
+    runs = spread_join(old, cut_lineage(_outcomes_but_last(t.history)), KEY, "instance_id", "left").where("_since IS NULL OR instance_id >= _since")
     ids = cut_lineage(runs.select("instance_id").union(_still_needed(t)).distinct())
-    rows = t.history.select(*HISTORY_COLUMNS, recent.alias("needed"))
-    others, maybe = split_by_ids(rows, ids)
-    found = maybe.join(ids.withColumn("_found", F.lit(True)), "instance_id", "left")
-    return others.union(found.select(*HISTORY_COLUMNS, (F.col("needed") | F.col("_found").isNotNull()).alias("needed")))
+    repeated = repeated_ids(t.history.select("instance_id")).select("instance_id")
+    others, compared = split_by_ids(t.history.select(*HISTORY_COLUMNS, recent.alias("needed")), ids.union(repeated))
+    compared = compared.join(ids.withColumn("_found", F.lit(True)), "instance_id", "left")
+    compared = compared.select(*HISTORY_COLUMNS, (F.col("needed") | F.col("_found").isNotNull()).alias("needed"))
+    return others.union(cut_lineage(compared.dropDuplicates(["instance_id", "needed"])))
 
 
 def archive_run_log(t: JobTables, archive: str, log: str, as_of: str | Column | None = None, keep_days: int = 14) -> DataFrame:
@@ -93,6 +103,6 @@ def archive_run_log(t: JobTables, archive: str, log: str, as_of: str | Column |
     repeats none. The reports give the same from the remaining log.
     """
     rows = needed_log(t, as_of, keep_days)
-    merge_history_export(rows.where("NOT needed"), archive)
-    replace_table(one_per_id(rows.where("needed").select(*HISTORY_COLUMNS)), log)
+    merge_history_export(rows.where("NOT needed"), archive, unique=True)
+    replace_table(rows.where("needed").select(*HISTORY_COLUMNS), log)
     return t.history.sparkSession.table(log)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobwatch.operators import ids
 from jobwatch.operators.joins import KEY
@@ -93,6 +95,27 @@ def test_archiving_does_not_shuffle_whole_rows_by_job(spark):
     assert f"hashpartitioning({KEY}" not in plan
 
 
+def test_archiving_scans_the_log_once_for_each_place_it_writes_to(spark, scratch):
+    """Rows that need comparing are kept, so that neither the archive nor the remaining log fetches them again."""
+    t = golden_tables(spark)
+    t.history.union(t.history.where("instance_id < 9")).write.parquet(f"{scratch}/log")
+    found = maintenance.needed_log(replace(t, history=spark.read.parquet(f"{scratch}/log")), "2030-01-01 00:00:00")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(r.instance_id for r in found.collect()) == sorted(r.instance_id for r in t.history.collect())
+
+
+def test_odd_log_rows_are_archived_or_kept_once(spark, scratch):
+    """Rows without a valid start stay; of rows that share an id but not a start, the old one goes."""
+    old, new = F.lit(20200101), F.lit(20291231)
+    rows = _log(spark, [(i, "a", i % 2, 1) for i in range(1, 9)]).withColumn("run_date", old)
+    odd = rows.where("instance_id = 1").withColumn("run_date", F.lit(None).cast("int")).withColumn("instance_id", F.lit(0).cast("long"))
+    twice = rows.where("instance_id IN (2, 3)").union(rows.where("instance_id = 3").withColumn("run_date", new))
+    t = replace(golden_tables(spark), history=rows.union(odd).union(twice))
+    left = maintenance.archive_run_log(t, f"{scratch}/archive", f"log_{os.path.basename(scratch).replace('-', '_')}", "2030-01-01 00:00:00")
+    assert sorted((r.instance_id, r.run_date) for r in left.collect()) == [(0, None), (3, 20291231), (6, 20200101), (7, 20200101), (8, 20200101)]
+    assert sorted(r.instance_id for r in spark.read.parquet(f"{scratch}/archive").collect()) == [1, 2, 3, 4, 5]
+
+
 def test_step_starts_read_only_the_days_of_the_runs(spark):
     day = dt.datetime(2026, 6, 1)
     running = spark.createDataFrame([("a", day + dt.timedelta(hours=1), day)], f"{KEY} string, captured_at timestamp_ntz, job_start_date timestamp_ntz")
