jobs_slowed_by_overlap: read the log and drop its copies once

Symptom: Over a run log of 0.08 GB the query shuffled 243 MB, as successful runs and all runs were each read and freed of copies on their own.
Evidence: The event log showed two scans of the log, two shuffles of its runs (48 and 46 MB) and two of the starts and ends by second. Filters on status and on NULLs kept Spark from sharing them.
Fix: Successful runs are now told apart while runs are counted, and starts and days can't be NULL, so both uses share one scan and one shuffle.
Effect: at 1 GB of input CPU 931 -> 655 s, shuffle 2.54 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 277 -> 336 MB; at 6 GB of input CPU 4010 -> 2145 s, shuffle 15.94 -> 12.51 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.11 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1043 -> 594 s, shuffle 2.29 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.34 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -22,6 +22,10 @@ from jobwatch.plans.runs import run_durations
 from jobwatch.session import cut_lineage
 
 
+#: Stands for the day of runs without a known end; no date is as early.
+BEFORE_ALL_DAYS = -1_000_000
+
+
 def runs_in_progress(runs: DataFrame) -> DataFrame:
     """For each second ``at`` in which a run started or ended, how many were in progress (``load``).
 
@@ -29,7 +33,9 @@ def runs_in_progress(runs: DataFrame) -> DataFrame:
     from its start until before its end.
     """
     steps = runs.select(F.inline(F.array(F.struct(F.col("started").alias("at"), F.lit(1).alias("step")), F.struct(F.col("ended").alias("at"), F.lit(-1).alias("step")))))
-    steps = steps.groupBy("at").agg(F.sum("step").alias("step")).withColumn("_day", F.floor(F.col("at") / 86400))
+    # A day is never NULL, so the join by day needs no search for NULLs and both its sides share one sum by second.
+    day = F.coalesce(F.floor(F.col("at") / 86400), F.lit(BEFORE_ALL_DAYS))
+    steps = steps.groupBy("at").agg(F.sum("step").alias("step")).withColumn("_day", day)
     before = F.sum("_total").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))  # one row a day
     days = steps.groupBy("_day").agg(F.sum("step").alias("_total")).select("_day", F.coalesce(before, F.lit(0)).alias("_carried"))
     today = F.sum("step").over(Window.partitionBy("_day").orderBy("at"))
@@ -44,10 +50,13 @@ def jobs_slowed_by_overlap(history: DataFrame, jobs: DataFrame) -> DataFrame:
     compared, so a job with a third of the log is no heavier than others.
     """
     runs = keyed(run_durations(history)).where("run_start IS NOT NULL")
-    runs = runs.select(KEY, "run_status", epoch_seconds("run_start").alias("started"), epoch_seconds("run_end").alias("ended"), "duration_seconds")
-    good = runs.where("run_status = 1").groupBy(KEY, F.col("started").alias("at"), (F.col("ended") > F.col("started")).cast("int").alias("_itself"))
-    good = good.agg(F.count("*").alias("n"), F.sum("duration_seconds").alias("seconds"))
-    loads = good.join(runs_in_progress(runs), "at").groupBy(KEY, (F.col("load") - F.col("_itself")).alias("load")).agg(F.sum("n").alias("n"), F.sum("seconds").alias("seconds"))
+    # Known starts and runs of any status in both places below let Spark read the log and drop its copies only once.
+    started = F.coalesce(epoch_seconds("run_start"), F.lit(0))
+    runs = runs.select(KEY, "run_status", started.alias("started"), epoch_seconds("run_end").alias("ended"), "duration_seconds")
+    good = F.col("run_status") == 1
+    starts = runs.groupBy(KEY, F.col("started").alias("at"), (F.col("ended") > F.col("started")).cast("int").alias("_itself"))
+    starts = starts.agg(F.count_if(good).alias("n"), F.sum(F.when(good, F.col("duration_seconds"))).alias("seconds")).where("n > 0")
+    loads = starts.join(runs_in_progress(runs), "at").groupBy(KEY, (F.col("load") - F.col("_itself")).alias("load")).agg(F.sum("n").alias("n"), F.sum("seconds").alias("seconds"))
     job = Window.partitionBy(KEY)
     ranked = loads.withColumn("_upto", F.sum("n").over(job.orderBy("load"))).withColumn("_all", F.sum("n").over(job))
     ranked = ranked.withColumn("typical_load", F.min(F.when(2 * F.col("_upto") >= F.col("_all"), F.col("load"))).over(job))

@@ -36,6 +36,24 @@ def test_failures_in_one_slot_are_one_row(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 2, 7210, None), ("a", 3, None, 7259 + 3599)}
 
 
+def _overlapping(spark):
+    """Runs of job a that last longer when job b runs too; some lack a duration, start or status, and all rows come twice."""
+    rows = [(2 * i + 1, "A", 10000 * i, 5 + i % 3 * 20) for i in range(12)] + [(2 * i + 2, "b", 10000 * i, 30) for i in range(12) if i % 3 == 2]
+    rows += [(50, "b", 30000, None), (51, "a", 40000, None), (52, "a", None, 10), (53, "c", 50000, 20)]
+    log = _log(spark, [(i, job, 0, None if job == "c" else 1) for i, job, *_ in rows])
+    times = spark.createDataFrame([(i, at, lasts) for i, _, at, lasts in rows], "instance_id long, run_time int, run_duration int")
+    log = log.drop("run_time", "run_duration").join(times, "instance_id").select(*log.columns)
+    return log.union(log)
+
+
+def test_slowed_jobs_read_the_log_once(spark, scratch):
+    _overlapping(spark).write.parquet(f"{scratch}/log")
+    jobs = spark.createDataFrame([("a", "first")], "job_id string, name string")
+    found = overlap.jobs_slowed_by_overlap(spark.read.parquet(f"{scratch}/log"), jobs)
+    assert [tuple(r) for r in found.collect()] == [("a", "first", 0, 9, 3, 55 / 3, 45.0, 45 / (55 / 3))]
+    assert _plan(found).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
 def test_failing_steps_are_found_without_sorting_whole_rows(spark):
     log = _log(spark, [(1, "a", 1, 0), (2, "a", 1, 1), (3, "a", 2, 1), (4, "a", 2, 0), (4, "a", 2, 0), (5, "b", 1, 0)])
     found = still_failing_steps(log)
