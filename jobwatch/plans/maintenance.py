archive_run_log: let the tasks that compare ids follow the log's rows

Symptom: Since repeated ids are looked for in the whole log at once, the largest task took 67 MB of memory instead of 61, and more as the log grows.
Evidence: In the event log this was the task that counts ids; partitions are merged by their bytes, and ids shrink well when compressed.
Fix: The number of tasks for this step comes from the log's row count, with about 131,000 ids in each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1920 -> 1162 s, shuffle 1.90 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 4.13 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 311 -> 311 MB; at 6 GB of input CPU 7488 -> 4436 s, shuffle 16.14 -> 12.24 GB, spill 0.00 -> 0.00 GB, read 49.93 -> 25.12 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 671 -> 404 MB; with hot keys, at 1 GB of input CPU 1730 -> 1006 s, shuffle 1.81 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 4.08 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 344 -> 311 MB.

@@ -27,6 +27,9 @@ from jobwatch.session import cut_lineage
 from jobwatch.sources.publish import replace_table
 from jobwatch.sources.tables import JobTables
 
+#: Ids of the whole log that one task should hold on average while it looks for repeated ones.
+IDS_PER_TASK = 1 << 17
+
 
 def accumulated_log(spark: SparkSession, target: str) -> DataFrame:
     """The accumulated log in the folder ``target``; no rows if it is new."""
@@ -88,7 +91,9 @@ def needed_log(t: JobTables, as_of: str | Column | None = None, keep_days: int =
     old = keyed(t.history.where(~recent)).select(KEY, "instance_id")
     runs = spread_join(old, cut_lineage(_outcomes_but_last(t.history)), KEY, "instance_id", "left").where("_since IS NULL OR instance_id >= _since")
     ids = cut_lineage(runs.select("instance_id").union(_still_needed(t)).distinct())
-    repeated = repeated_ids(t.history.select("instance_id")).select("instance_id")
+    # Each task holds the ids it compares, so the number of tasks follows the log.
+    parts = max(int(t.history.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-t.history.count() // IDS_PER_TASK))
+    repeated = repeated_ids(t.history.select("instance_id").repartition(parts, "instance_id")).select("instance_id")
     others, compared = split_by_ids(t.history.select(*HISTORY_COLUMNS, recent.alias("needed")), ids.union(repeated))
     compared = compared.join(ids.withColumn("_found", F.lit(True)), "instance_id", "left")
     compared = compared.select(*HISTORY_COLUMNS, (F.col("needed") | F.col("_found").isNotNull()).alias("needed"))

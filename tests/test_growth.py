@@ -122,6 +122,14 @@ def test_archiving_scans_the_log_once_for_each_place_it_writes_to(spark, scratch
     assert sorted(r.instance_id for r in found.collect()) == sorted(r.instance_id for r in t.history.collect())
 
 
+def test_tasks_that_compare_log_ids_follow_the_rows(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(maintenance, "IDS_PER_TASK", 1)
+    monkeypatch.setattr(maintenance, "repeated_ids", lambda rows: compared.append(rows) or ids.repeated_ids(rows))
+    maintenance.needed_log(golden_tables(spark), "2030-01-01 00:00:00")
+    assert ", 23), REPARTITION_BY_NUM" in _plan(compared[0])
+
+
 def test_odd_log_rows_are_archived_or_kept_once(spark, scratch):
     """Rows without a valid start stay; of rows that share an id but not a start, the old one goes."""
     old, new = F.lit(20200101), F.lit(20291231)
